@@ -82,9 +82,20 @@ def kept_posts(posts: DataFrame, min_tokens: int = DEFAULT_MIN_TOKENS) -> DataFr
     return with_min_tokens(post_tokens(posts, extra=()), min_tokens)
 
 
+def token_rows(tokens: DataFrame, name: str = "term") -> DataFrame:
+    """``(post_id, name)``: one row per token occurrence.
+
+    ``explode_outer`` plus a null filter gives the same rows as ``explode``
+    (tokens are never null) but stops the optimizer from inferring a
+    ``size(tokens) > 0`` filter, which would run the tokenizer a second time.
+    """
+    rows = tokens.select("post_id", F.explode_outer("tokens").alias(name))
+    return rows.where(F.col(name).isNotNull())
+
+
 def hashed_term_counts(tokens: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``(post_id, bucket, count)``: tokens per hash bucket; collisions add up."""
-    rows = tokens.select("post_id", F.explode("tokens").alias("token"))
+    rows = token_rows(tokens, "token")
     per_token = rows.groupBy("post_id", "token").agg(F.count(F.lit(1)).alias("c"))
     return (
         per_token.withColumn("bucket", hash_bucket("token", buckets))
@@ -99,7 +110,7 @@ def token_document_counts(tokens: DataFrame) -> DataFrame:
     Counting (term, post) pairs first keeps a very common token spread over
     many tasks; the per-term merge then sees one partial count per task.
     """
-    rows = tokens.select("post_id", F.explode("tokens").alias("term"))
+    rows = token_rows(tokens)
     per_post = rows.groupBy("term", "post_id").agg(F.count(F.lit(1)).alias("c"))
     return per_post.groupBy("term").agg(
         F.sum("c").cast("bigint").alias("total_count"),
@@ -123,6 +134,16 @@ def vocabulary(tokens: DataFrame, size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     )
 
 
+def local_vocabulary(vocab: DataFrame) -> DataFrame:
+    """The vocabulary collected once and rebuilt as a local table.
+
+    It holds at most the vocabulary size in rows, so every later join
+    broadcasts it without recomputing the corpus counts behind it.
+    """
+    rows = vocab.collect()
+    return vocab.sparkSession.createDataFrame(rows, vocab.schema)
+
+
 def vocabulary_terms(vocab: DataFrame) -> list[str]:
     """The vocabulary as a list ordered by index (bounded by the vocabulary size)."""
     return [r.term for r in vocab.orderBy("term_index").select("term").collect()]
@@ -130,7 +151,7 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
 
 def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(post_id, term_index, count)`` for vocabulary terms; other tokens are ignored."""
-    rows = tokens.select("post_id", F.explode("tokens").alias("term"))
+    rows = token_rows(tokens)
     known = rows.join(F.broadcast(vocab.select("term", "term_index")), "term")
     return known.groupBy("post_id", "term_index").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 

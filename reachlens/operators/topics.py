@@ -56,7 +56,7 @@ def fit_topics(
     """
     tokens = tx.topic_tokens(posts).select("post_id", "tokens")
     tokens = tokens.repartition("post_id").sortWithinPartitions("post_id")
-    vocab = config.checkpoint(tx.vocabulary(tokens, vocab_size))
+    vocab = tx.local_vocabulary(tx.vocabulary(tokens, vocab_size))
     terms = tx.vocabulary_terms(vocab)
     stages = [CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts")]
     vectors = stages[0].transform(tokens)
