@@ -361,3 +361,17 @@ WHERE list_contains(interests, 'Technology') AND list_contains(languages, 'en')
 PREVIEW_INFLUENCERS_SQL = """
 SELECT * FROM influencers ORDER BY influencer_id LIMIT 20
 """
+
+APPROX_N_POSTS_QUANTILES_SQL = INTEREST_PAIRS_CTE + """,
+cum AS (
+  SELECT interest, n_posts,
+         sum(count) OVER (PARTITION BY interest ORDER BY n_posts
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(count) OVER (PARTITION BY interest) AS n
+  FROM pairs
+)
+SELECT interest, CAST(max(n) AS BIGINT) AS n_rows,
+       min(n_posts) FILTER (WHERE cum >= ceil(0.5 * n)) AS p50,
+       min(n_posts) FILTER (WHERE cum >= ceil(0.9 * n)) AS p90
+FROM cum GROUP BY interest
+"""

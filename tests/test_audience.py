@@ -24,6 +24,7 @@ CASES = [
     (plans.influencer_interest_pairs, aud.INFLUENCER_INTEREST_PAIRS_SQL),
     (plans.influencers_with_tags, aud.INFLUENCERS_WITH_TAGS_SQL),
     (plans.preview_influencers, aud.PREVIEW_INFLUENCERS_SQL),
+    (plans.approx_n_posts_quantiles, aud.APPROX_N_POSTS_QUANTILES_SQL),
 ]
 
 
