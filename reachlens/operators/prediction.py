@@ -101,27 +101,38 @@ def evaluator(score_col: str = "probability") -> BinaryClassificationEvaluator:
 
 
 def auc(scored: DataFrame, score_col: str = "probability", label: str = "label") -> float | None:
-    """AUC of ``score_col`` against ``label``; None when only one class is present."""
-    counts = scored.agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("neg"),
-    ).first()
-    if not counts["pos"] or not counts["neg"]:
-        return None
+    """AUC of ``score_col`` against ``label``; None when only one class is present.
+
+    The two needed columns are persisted for the class count and the
+    evaluator's passes, so the lineage behind the scores runs once.
+    """
     rows = scored.select(
         F.col(score_col).cast("double").alias("score"), F.col(label).cast("double").alias("label")
-    )
-    return float(evaluator("score").evaluate(rows))
+    ).persist()
+    try:
+        counts = rows.agg(
+            F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"),
+            F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("neg"),
+        ).first()
+        if not counts["pos"] or not counts["neg"]:
+            return None
+        return float(evaluator("score").evaluate(rows))
+    finally:
+        rows.unpersist()
 
 
 def auc_table(scored: DataFrame, score_col: str, label: str = "label") -> DataFrame:
     """One row ``(auc, n_pos, n_neg)``."""
     spark = scored.sparkSession
-    counts = scored.agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("n_pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("n_neg"),
-    ).first()
-    value = auc(scored, score_col, label)
+    rows = scored.select(score_col, label).persist()
+    try:
+        counts = rows.agg(
+            F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("n_pos"),
+            F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("n_neg"),
+        ).first()
+        value = auc(rows, score_col, label)
+    finally:
+        rows.unpersist()
     return spark.createDataFrame(
         [(value, int(counts["n_pos"] or 0), int(counts["n_neg"] or 0))],
         "auc double, n_pos bigint, n_neg bigint",
@@ -163,7 +174,7 @@ def grid_search(
     trees=TREES_GRID,
     folds: int = 3,
     seed: int = FOREST_SEED,
-    parallelism: int = 3,
+    parallelism: int = 4,
 ) -> tuple[PipelineModel, DataFrame]:
     """Cross-validates every (depth, trees) point and refits the best on all train rows.
 
