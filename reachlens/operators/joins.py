@@ -1,0 +1,18 @@
+"""Join helpers that broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by these helpers.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if ``n_rows`` (its known row count) is within ``limit``.
+
+    Beyond the limit the side is left to Spark's planner: a shuffle join,
+    or a broadcast if adaptive execution measures it small at run time.
+    """
+    return F.broadcast(df) if n_rows <= limit else df

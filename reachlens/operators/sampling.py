@@ -41,7 +41,7 @@ def global_rank(
     an unpartitioned window would.
     """
     spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ordered = config.checkpoint(
         ordered.withColumn("_part", F.spark_partition_id()).withColumn(

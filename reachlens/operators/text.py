@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.text import clean_punctuation, hash_bucket, split_spaces
+from reachlens.operators.joins import bounded_broadcast
 
 DEFAULT_MIN_TOKENS = 10
 DEFAULT_BUCKETS = 1000
@@ -149,20 +150,29 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
     return [r.term for r in vocab.orderBy("term_index").select("term").collect()]
 
 
-def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(post_id, term_index, count)`` for vocabulary terms; other tokens are ignored."""
+def term_counts(
+    tokens: DataFrame, vocab: DataFrame, max_terms: int = DEFAULT_VOCAB_SIZE
+) -> DataFrame:
+    """``(post_id, term_index, count)`` for vocabulary terms; other tokens are ignored.
+
+    ``max_terms`` is the vocabulary's size bound (its ``size`` when built by
+    :func:`vocabulary`); within the broadcast limit the vocabulary is broadcast.
+    """
     rows = token_rows(tokens)
-    known = rows.join(F.broadcast(vocab.select("term", "term_index")), "term")
+    small = vocab.select("term", "term_index")
+    known = rows.join(bounded_broadcast(small, max_terms), "term")
     return known.groupBy("post_id", "term_index").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
-def tf_idf(counts: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
+def tf_idf(
+    counts: DataFrame, vocab: DataFrame, n_docs: int, max_terms: int = DEFAULT_VOCAB_SIZE
+) -> DataFrame:
     """``(post_id, term_index, weight)`` with weight = count * ln((N + 1) / (df + 1))."""
     idf = vocab.select(
         "term_index",
         F.log((F.lit(n_docs) + 1) / (F.col("doc_count") + 1)).alias("idf"),
     )
-    return counts.join(F.broadcast(idf), "term_index").select(
+    return counts.join(bounded_broadcast(idf, max_terms), "term_index").select(
         "post_id", "term_index", (F.col("count") * F.col("idf")).alias("weight")
     )
 

@@ -90,7 +90,7 @@ def topic_words(model: LocalLDAModel, vocab: DataFrame, n: int = 10) -> DataFram
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
     )
     return rows.join(
-        F.broadcast(vocab.select("term", "term_index")),
+        F.broadcast(vocab.select("term", "term_index")),  # at most the vocabulary size
         F.col("tw.termIndices") == F.col("term_index"),
         "left",
     ).select(

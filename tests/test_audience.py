@@ -1,7 +1,10 @@
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reachlens.operators import audience as aud
 from reachlens.plans import audience as plans
@@ -129,3 +132,46 @@ def test_quantiles_within_bounds(spark):
             target = math.ceil(q * len(v))
             ok = [i + 1 for i, x in enumerate(v) if x == got]
             assert any(abs(pos - target) <= 0.01 * len(v) + 1 for pos in ok)
+
+
+def test_entropy_equals_grouped_pandas_route(spark):
+    d = data_dir("odd")
+    rows = aud.element_rows(plans.influencer_post_counts(spark, d), "interests", "interest", "n_posts")
+
+    def group_entropy(pdf: pd.DataFrame) -> pd.DataFrame:
+        shares = pdf["n_posts"].value_counts(normalize=True)
+        e = float(-(shares * np.log(shares)).sum())
+        return pd.DataFrame({"interest": [pdf["interest"].iloc[0]], "entropy": [e + 0.0]})
+
+    routed = rows.groupBy("interest").applyInPandas(group_entropy, "interest string, entropy double")
+    want = {r.interest: r.entropy for r in routed.collect()}
+    got = {r.interest: r.entropy for r in plans.interest_entropy(spark, d).collect()}
+    assert set(got) == set(want)
+    for k in got:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_cohort_equals_join_and_anti_join_route(spark):
+    d = data_dir("odd")
+    infl = spark.read.parquet(f"{d}/influencers.parquet")
+    hist = spark.read.parquet(f"{d}/posting_history.parquet")
+    tagged = aud.tagged(infl, plans.COHORT_TAGS)
+    joined = tagged.join(hist, "influencer_id")
+    july = joined.where(F.col("post_date").between(dt.date(2018, 7, 1), dt.date(2018, 7, 31)))
+    june = joined.where(F.col("post_date").between(dt.date(2018, 6, 1), dt.date(2018, 6, 30)))
+    route = july.join(june, "influencer_id", "left_anti").dropDuplicates(["influencer_id"]).count()
+    assert plans.july_not_june_cohort(spark, d).first()[0] == route
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    d = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = plans.interest_entropy(spark, d).collect()
+            results.append(sorted((repr(r.interest), round(r.entropy, 9)) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
