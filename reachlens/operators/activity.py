@@ -143,6 +143,41 @@ def page_post_counts(pages: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def weekday_profile(history: DataFrame) -> DataFrame:
+    """``(weekday, n_posts, n_influencers)`` with weekday 1 = Monday … 7 = Sunday.
+
+    Distinct posts with a date; per (weekday, influencer) counts first, so a
+    very active account adds one row per task to the final merge.
+    """
+    posts = distinct_posts(history.where(F.col("post_date").isNotNull()))
+    weekday = ((F.dayofweek("post_date") + 5) % 7 + 1).alias("weekday")
+    per_author = posts.groupBy(weekday, "influencer_id").agg(F.count(F.lit(1)).alias("c"))
+    return (
+        per_author.groupBy("weekday")
+        .agg(
+            F.sum("c").cast("bigint").alias("n_posts"),
+            F.count(F.lit(1)).cast("bigint").alias("n_influencers"),
+        )
+        .select(F.col("weekday").cast("int"), "n_posts", "n_influencers")
+        .orderBy("weekday")
+    )
+
+
+def ingestion_lag(history: DataFrame) -> DataFrame:
+    """``(lag_days, n_posts)``: distinct posts by whole days from post_date (00:00 UTC) to arrival.
+
+    Computed from epoch seconds, so the session time zone plays no part.
+    """
+    posts = distinct_posts(history.where(F.col("post_date").isNotNull()))
+    seconds = F.unix_seconds("ingested_at") - F.unix_date("post_date").cast("bigint") * 86400
+    lag = F.floor(seconds / 86400).cast("int").alias("lag_days")
+    return (
+        posts.groupBy(lag)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_posts"))
+        .orderBy("lag_days")
+    )
+
+
 # Reference SQL (DuckDB, over views named after the input tables).
 
 POSTS_IN_DATE_RANGE_SQL = """
@@ -195,3 +230,20 @@ POSTS_OF_PAGES_SQL = """
 SELECT * FROM fb_posts
 WHERE page_id IN (SELECT page_id FROM fb_pages ORDER BY page_id LIMIT 10)
 """
+
+WEEKDAY_POSTING_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT post_id, influencer_id, post_date FROM posting_history
+           WHERE post_date IS NOT NULL)
+SELECT CAST(isodow(post_date) AS INTEGER) AS weekday, count(*) AS n_posts,
+       count(DISTINCT influencer_id) AS n_influencers
+FROM p GROUP BY 1
+"""
+
+INGESTION_LAG_HISTOGRAM_SQL = """
+WITH p AS (SELECT DISTINCT post_id, post_date, ingested_at FROM posting_history
+           WHERE post_date IS NOT NULL)
+SELECT CAST(floor((epoch(ingested_at) - epoch(CAST(post_date AS TIMESTAMP))) / 86400) AS INTEGER)
+         AS lag_days,
+       count(*) AS n_posts
+FROM p GROUP BY 1
+"""

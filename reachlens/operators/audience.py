@@ -243,6 +243,28 @@ def cooccurrence(df: DataFrame, array_col: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("bigint").alias("n_influencers"))
 
 
+def top_tags_per_group(
+    df: DataFrame, group_col: str, group: str, tag_col: str, tag: str, k: int = 3
+) -> DataFrame:
+    """``(group, rank, tag, n_influencers)``: each group's k most declared tags.
+
+    Per (group, tag) influencer counts come from distinct (influencer, group,
+    tag) triples; ranking uses ``row_number() <= k``, which Spark plans with a
+    per-task limit before the shuffle, so a popular group sends at most k rows
+    per task. Ties go to the smaller tag; null groups and tags are left out.
+    """
+    rows = (
+        df.select("influencer_id", F.explode(group_col).alias(group), tag_col)
+        .select("influencer_id", group, F.explode(tag_col).alias(tag))
+        .where(F.col(group).isNotNull() & F.col(tag).isNotNull())
+        .distinct()
+    )
+    counts = rows.groupBy(group, tag).agg(F.count(F.lit(1)).cast("bigint").alias("n_influencers"))
+    order = Window.partitionBy(group).orderBy(F.col("n_influencers").desc(), F.col(tag).asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(group, "rank", tag, "n_influencers")
+
+
 # Reference SQL (DuckDB, over views named after the input tables) stating what
 # the queries above return.
 
@@ -375,3 +397,20 @@ SELECT interest, CAST(max(n) AS BIGINT) AS n_rows,
        min(n_posts) FILTER (WHERE cum >= ceil(0.9 * n)) AS p90
 FROM cum GROUP BY interest
 """
+
+TOP_INTERESTS_PER_LANGUAGE_SQL = """
+WITH d AS (
+  SELECT DISTINCT influencer_id, l, t FROM (
+    SELECT influencer_id, unnest(languages) AS l, interests FROM influencers
+  ) x, unnest(x.interests) AS u(t)
+  WHERE l IS NOT NULL AND t IS NOT NULL
+), c AS (SELECT l AS language, t AS interest, count(*) AS n_influencers FROM d GROUP BY 1, 2),
+r AS (
+  SELECT language,
+         CAST(row_number() OVER (PARTITION BY language ORDER BY n_influencers DESC, interest)
+              AS INTEGER) AS rank,
+         interest, n_influencers
+  FROM c
+)
+SELECT * FROM r WHERE rank <= 3
+"""

@@ -85,6 +85,16 @@ def sample_posts_per_page(
     )
 
 
+def weekday_posting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and posting influencers per weekday (1 = Monday)."""
+    return act.weekday_profile(read_table(spark, data_dir, "posting_history"))
+
+
+def ingestion_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts by whole days between their date and their arrival."""
+    return act.ingestion_lag(read_table(spark, data_dir, "posting_history"))
+
+
 def table_profile(spark: SparkSession, data_dir: str, table: str = "posting_history") -> DataFrame:
     """One row per column of ``table``: name, type, position, rows and nulls."""
     return profile(read_table(spark, data_dir, table))

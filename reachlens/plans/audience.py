@@ -128,6 +128,13 @@ def influencers_with_tags(
     return aud.tagged(read_table(spark, data_dir, "influencers"), required)
 
 
+def top_interests_per_language(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For each language, the k interests declared by the most of its influencers."""
+    return aud.top_tags_per_group(
+        read_table(spark, data_dir, "influencers"), "languages", "language", "interests", "interest", k
+    )
+
+
 def preview_influencers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n profiles with the smallest keys."""
     return preview(read_table(spark, data_dir, "influencers"), "influencer_id", n)

@@ -20,6 +20,8 @@ CASES = [
     (plans.posts_of_pages, act.POSTS_OF_PAGES_SQL),
     (plans.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
     (plans.table_profile, plans.TABLE_PROFILE_SQL),
+    (plans.weekday_posting_profile, act.WEEKDAY_POSTING_PROFILE_SQL),
+    (plans.ingestion_lag_histogram, act.INGESTION_LAG_HISTOGRAM_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     (plans.influencers_with_tags, aud.INFLUENCERS_WITH_TAGS_SQL),
     (plans.preview_influencers, aud.PREVIEW_INFLUENCERS_SQL),
     (plans.approx_n_posts_quantiles, aud.APPROX_N_POSTS_QUANTILES_SQL),
+    (plans.top_interests_per_language, aud.TOP_INTERESTS_PER_LANGUAGE_SQL),
 ]
 
 
