@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +87,23 @@ def load_posting_history(
 
 
 def load_history_frame(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Validates ``raw`` and replaces the clean and quarantine tables with it.
+
+    The deduplicated, tagged rows are persisted (spilling to disk as needed)
+    so both tables come from one scan of the raw records.
+    """
     spark = raw.sparkSession
-    valid, quarantined = split_valid(raw)
-    valid.withColumn(BATCH_COLUMN, F.lit("initial")).write.mode("overwrite").partitionBy(
-        BATCH_COLUMN
-    ).parquet(clean_path)
-    quarantined.withColumn(BATCH_COLUMN, F.lit("initial")).write.mode("overwrite").partitionBy(
-        BATCH_COLUMN
-    ).parquet(quarantine_path)
+    tagged = raw.dropDuplicates(["post_id"]).withColumn("reason", invalid_reason())
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = tagged.where(F.col("reason").isNull()).select(*HISTORY_COLUMNS)
+        quarantined = tagged.where(F.col("reason").isNotNull())
+        for df, path in ((valid, clean_path), (quarantined, quarantine_path)):
+            df.withColumn(BATCH_COLUMN, F.lit("initial")).write.mode("overwrite").partitionBy(
+                BATCH_COLUMN
+            ).parquet(path)
+    finally:
+        tagged.unpersist()
     return read_clean(spark, clean_path)
 
 

@@ -17,6 +17,20 @@ from reachlens.sources import ingest
 from reachlens.sources.tables import POSTING_HISTORY_SCHEMA
 
 BATCH = "stream_batch"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (local disk, checkpointed) instead of executor memory.
+
+    The deduplication state holds every post id seen, so it must not be
+    bounded by executor heap. A provider the session already names other than
+    the in-memory default is left alone.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,6 +42,7 @@ def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 
 def _start(query_df, write, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    use_disk_state(query_df.sparkSession)
     writer = query_df.writeStream.outputMode(mode).foreachBatch(write).option(
         "checkpointLocation", checkpoint
     )
