@@ -133,3 +133,12 @@ def test_mixture_helpers(spark):
     lists = spark.createDataFrame([(0, [0, 2, 4, 9])], "topic int, term_indices array<int>")
     got = [(r.position, r.term) for r in tp.decode_terms(lists, vocab).orderBy("position").collect()]
     assert got == [(0, "c"), (1, "a"), (2, "y"), (3, None)]
+
+
+def test_identical_posts_get_identical_mixtures(spark):
+    rows = [(i, 1, "alpha beta gamma delta " * (1 + i % 3)) for i in range(40)]
+    rows += [(100, 1, "alpha beta gamma delta"), (101, 1, "alpha beta gamma delta")]
+    posts = spark.createDataFrame(rows, "post_id bigint, page_id bigint, message string")
+    model = tp.fit_topics(posts, k=3, seed=4)
+    mix = {r.post_id: r.topics for r in model.mixtures.collect()}
+    assert mix[100] == mix[101]
