@@ -214,7 +214,7 @@ def topic_tokens(posts: DataFrame) -> DataFrame:
     return remove_stop_words(tokenize(cleaned(posts_with_messages(posts))), "tokens")
 
 
-# Spark's standard English stop-word list, in its own order; the reference
+# Spark's standard English stop-word list, in its own order; the DuckDB
 # SQL below inlines it (the library itself loads it from Spark).
 ENGLISH_STOP_WORDS = (
     "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours",
