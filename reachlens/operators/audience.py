@@ -108,6 +108,34 @@ def activity_cohort(
     return flags.join(cohort, "influencer_id", "left_semi").select("influencer_id")
 
 
+def influencer_activity(history: DataFrame, active: tuple, inactive: tuple) -> DataFrame:
+    """``(influencer_id, n_posts, was_active, was_inactive)`` from one pass over the history.
+
+    Posts are deduplicated by ``post_id`` (spreading the busiest account over
+    the shuffle), then counted per influencer together with the two period
+    flags, so the post counts and the cohort share one scan.
+    """
+    a_start, a_end = (F.lit(d) for d in active)
+    i_start, i_end = (F.lit(d) for d in inactive)
+    posts = history.select("post_id", "influencer_id", "post_date").dropDuplicates(["post_id"])
+    return posts.groupBy("influencer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_posts"),
+        F.max(F.col("post_date").between(a_start, a_end).cast("int")).alias("was_active"),
+        F.max(F.col("post_date").between(i_start, i_end).cast("int")).alias("was_inactive"),
+    )
+
+
+def cohort_from_activity(
+    influencers: DataFrame, activity: DataFrame, required: dict[str, str]
+) -> DataFrame:
+    """Tagged influencers active in the first period and not in the second."""
+    flagged = activity.where(
+        (F.col("was_active") == 1) & (F.coalesce(F.col("was_inactive"), F.lit(0)) == 0)
+    )
+    cohort = tagged(influencers, required).select("influencer_id")
+    return flagged.join(cohort, "influencer_id", "left_semi").select("influencer_id")
+
+
 def cohort_count(cohort: DataFrame) -> DataFrame:
     return cohort.agg(F.countDistinct("influencer_id").cast("bigint").alias("n_influencers"))
 

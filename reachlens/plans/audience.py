@@ -145,26 +145,29 @@ def audience_questions(
 ) -> DataFrame:
     """Answers the six audience questions in one run.
 
-    The five earlier answers are written as tables below ``out_dir`` (a fresh
-    folder in the shared directory by default); the entropy per interest is
-    returned. The post counts are materialised once and reused by the top-10,
-    the entropy and the per-influencer table.
+    The history is read once: a per-influencer summary (post count and the
+    two period flags) is written below ``out_dir`` (a fresh folder in the
+    shared directory by default) and serves the cohort, the post counts, the
+    top ten and the entropy. The five earlier answers are written as tables
+    next to it; the entropy per interest is returned.
     """
     out = out_dir or config.run_path(spark, "audience_questions")
     influencers, history = _inputs(spark, data_dir)
+    activity = write_table(
+        aud.influencer_activity(history, COHORT_ACTIVE, COHORT_INACTIVE), f"{out}/influencer_activity"
+    )
     write_table(
         aud.distinct_element_count(influencers, "languages", "n_languages"),
         f"{out}/distinct_language_count",
     )
     write_table(aud.element_frequency(influencers, "interests", "interest"), f"{out}/interest_frequency")
     write_table(
-        aud.cohort_count(
-            aud.activity_cohort(influencers, history, COHORT_TAGS, COHORT_ACTIVE, COHORT_INACTIVE)
-        ),
+        aud.cohort_count(aud.cohort_from_activity(influencers, activity, COHORT_TAGS)),
         f"{out}/july_not_june_cohort",
     )
     profiles = write_table(
-        aud.with_post_counts(influencers, history), f"{out}/influencer_post_counts"
+        influencers.join(activity.select("influencer_id", "n_posts"), "influencer_id"),
+        f"{out}/influencer_post_counts",
     )
     write_table(aud.top_k_counts(profiles, 10), f"{out}/top_influencers")
     entropy = aud.tag_entropy(profiles, "interests", "interest")

@@ -176,3 +176,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_audience_questions_side_outputs(spark, scratch_dir):
+    d = data_dir("odd")
+    out = f"{scratch_dir}/audience-odd"
+    got = plans.audience_questions(spark, d, out)
+    assert_same_rows(got, aud.INTEREST_ENTROPY_SQL, d)
+    for name, sql in (
+        ("distinct_language_count", aud.DISTINCT_LANGUAGE_COUNT_SQL),
+        ("interest_frequency", aud.INTEREST_FREQUENCY_SQL),
+        ("july_not_june_cohort", aud.JULY_NOT_JUNE_COHORT_SQL),
+        ("influencer_post_counts", aud.INFLUENCER_POST_COUNTS_SQL),
+        ("top_influencers", aud.TOP_INFLUENCERS_SQL),
+    ):
+        assert_same_rows(spark.read.parquet(f"{out}/{name}"), sql, d)
