@@ -1,8 +1,6 @@
 import random
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from reachlens.operators import clustering as cl
 from reachlens.operators import text as tx

@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import functions as F
 
 from reachlens.functions.text import murmur3_32, whitespace_tokens
 from reachlens.operators import text as tx
