@@ -149,14 +149,15 @@ def topic_sizes(mixtures: DataFrame) -> DataFrame:
 def rank_by_topic(mixtures: DataFrame, posts: DataFrame, topic: int = 0) -> DataFrame:
     """``(rank, post_id, message, probability)`` over all posts by falling probability.
 
-    Ties go to the smaller post_id. The rank is computed with a distributed
-    range sort, never in a single task.
+    Ties go to the smaller post_id. Only the narrow (post_id, probability)
+    rows are ranked, with a distributed range sort, never in a single task;
+    messages join the ranked rows afterwards.
     """
-    probs = topic_probability(mixtures, topic).join(
-        posts.select("post_id", "message"), "post_id"
-    )
+    probs = topic_probability(mixtures, topic)
     ranked = global_rank(probs, [F.col("probability").desc(), F.col("post_id").asc()])
-    return ranked.select("rank", "post_id", "message", "probability")
+    return ranked.join(posts.select("post_id", "message"), "post_id").select(
+        "rank", "post_id", "message", "probability"
+    )
 
 
 def with_topics(mixtures: DataFrame) -> DataFrame:
