@@ -14,19 +14,17 @@ LATE_SECONDS = 48 * 3600
 BLANK_PATTERN = r"\A[ \t\n\r]*\z"
 
 
-def _grouped_checks(
-    df: DataFrame, table: str, checks: dict[str, Column], repeats: bool = True
-) -> DataFrame:
-    """Counts the rows failing each check, in one aggregation.
+def _row_groups(df: DataFrame) -> DataFrame:
+    """Distinct rows with their multiplicity ``_c`` (one shuffle, partial counts)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _grouped_checks(groups: DataFrame, table: str, checks: dict[str, Column], repeats: bool) -> DataFrame:
+    """Counts the rows failing each check, in one aggregation over weighted rows.
 
-    With ``repeats`` the rows are first grouped by every column; each group
-    carries its size, so repeated rows are ``size - 1`` and every other check
-    is weighted by the size. One shuffle then serves all checks of the table.
+    ``groups`` carries each row's multiplicity ``_c``: repeated rows are
+    ``_c - 1`` and every other check is weighted by ``_c``.
     """
-    if repeats:
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    else:
-        groups = df.withColumn("_c", F.lit(1))
     aggs = [F.sum("_c").alias("n_rows")]
     if repeats:
         aggs.append(F.sum(F.col("_c") - 1).alias("repeated_rows"))
@@ -49,34 +47,41 @@ def _grouped_checks(
     )
 
 
-def _orphans(child: DataFrame, parent: DataFrame, key: str, table: str, check: str) -> DataFrame:
-    """Rows of ``child`` whose ``key`` is absent from ``parent``.
+def _orphans(groups: DataFrame, parent: DataFrame, key: str, table: str, check: str) -> DataFrame:
+    """Rows whose ``key`` is absent from ``parent``, from the weighted distinct rows.
 
-    The child is first counted per key (partial counts, so a hot key costs one
-    row per task), and only those per-key counts meet the parent's keys.
+    Rows are first summed per key (partial sums, so a hot key costs one row
+    per task) and only those per-key sums meet the parent's keys.
     """
-    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    missing = per_key.join(parent.select(key), key, "left_anti").agg(F.sum("_c").alias("n_bad"))
-    total = child.agg(F.count(F.lit(1)).alias("n_rows"))
-    both = missing.select(F.coalesce("n_bad", F.lit(0)).alias("v"), F.lit("bad").alias("k")).unionByName(
-        total.select(F.col("n_rows").alias("v"), F.lit("rows").alias("k"))
-    )
-    return both.agg(
+    per_key = groups.groupBy(key).agg(F.sum("_c").alias("_n"))
+    known = parent.select(key).distinct().withColumn("_known", F.lit(1))
+    joined = per_key.join(known, key, "left")
+    return joined.agg(
         F.lit(table).alias("table_name"),
         F.lit(check).alias("check"),
-        F.sum(F.when(F.col("k") == "bad", F.col("v"))).cast("bigint").alias("n_bad"),
-        F.sum(F.when(F.col("k") == "rows", F.col("v"))).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0))
+        .cast("bigint")
+        .alias("n_bad"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
     )
 
 
 def quality_report(
     influencers: DataFrame, history: DataFrame, pages: DataFrame, posts: DataFrame
 ) -> DataFrame:
-    """``(table_name, check, n_bad, n_rows)`` for every check of every table."""
+    """``(table_name, check, n_bad, n_rows)`` for every check of every table.
+
+    Each table with a repeated-rows check is grouped by all its columns once;
+    the same grouped rows (one shuffle, reused by Spark within the query)
+    feed every check of that table, orphans included.
+    """
     date = F.col("post_date")
+    history_groups = _row_groups(history)
+    post_groups = _row_groups(posts)
+    single = F.lit(1).alias("_c")
     parts = [
         _grouped_checks(
-            influencers,
+            influencers.select("*", single),
             "influencers",
             {
                 "null_interests": F.col("interests").isNull(),
@@ -87,7 +92,7 @@ def quality_report(
             repeats=False,
         ),
         _grouped_checks(
-            history,
+            history_groups,
             "posting_history",
             {
                 "null_post_date": date.isNull(),
@@ -97,18 +102,22 @@ def quality_report(
                 )
                 >= LATE_SECONDS,
             },
+            repeats=True,
+        ),
+        _orphans(history_groups, influencers, "influencer_id", "posting_history", "orphan_influencer"),
+        _grouped_checks(
+            pages.select("*", single), "fb_pages", {"null_name": F.col("page_name").isNull()}, repeats=False
         ),
-        _orphans(history, influencers, "influencer_id", "posting_history", "orphan_influencer"),
-        _grouped_checks(pages, "fb_pages", {"null_name": F.col("page_name").isNull()}, repeats=False),
         _grouped_checks(
-            posts,
+            post_groups,
             "fb_posts",
             {
                 "null_message": F.col("message").isNull(),
                 "blank_message": F.col("message").rlike(BLANK_PATTERN),
             },
+            repeats=True,
         ),
-        _orphans(posts, pages, "page_id", "fb_posts", "orphan_page"),
+        _orphans(post_groups, pages, "page_id", "fb_posts", "orphan_page"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
