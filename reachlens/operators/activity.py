@@ -99,27 +99,34 @@ def approx_daily_active(history: DataFrame, rsd: float = 0.01) -> DataFrame:
 def monthly_active(influencers: DataFrame, history: DataFrame) -> DataFrame:
     """``(month, n_active, n_retained)``: monthly actives and those active the month before.
 
-    Activity is reduced to distinct (influencer, month) pairs, which are joined
-    with themselves shifted by one month. Both sides are unique on the join
-    key, so the join has no skew whatever one account posts.
+    The history is reduced in one partially aggregated pass to each
+    influencer's set of active months (at most one entry per calendar month,
+    so even the busiest account yields one short array); only those rows meet
+    the profile table. Whether a month follows an active month is then read
+    from the influencer's own array, with no self-join.
     """
     months = (
         history.where(F.col("post_date").isNotNull())
+        .groupBy("influencer_id")
+        .agg(F.collect_set(F.trunc("post_date", "month")).alias("months"))
         .join(influencers.select("influencer_id"), "influencer_id", "left_semi")
-        .select("influencer_id", F.trunc("post_date", "month").alias("month"))
-        .distinct()
     )
-    previous = months.select(
-        "influencer_id",
-        F.add_months("month", 1).alias("month"),
-        F.lit(1).alias("was_active_before"),
+    flagged = months.select(
+        F.explode(
+            F.transform(
+                "months",
+                lambda m: F.struct(
+                    m.alias("month"),
+                    F.array_contains("months", F.add_months(m, -1)).alias("retained"),
+                ),
+            )
+        ).alias("m")
     )
     return (
-        months.join(previous, ["influencer_id", "month"], "left")
-        .groupBy("month")
+        flagged.groupBy(F.col("m.month").alias("month"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("n_active"),
-            F.count("was_active_before").cast("bigint").alias("n_retained"),
+            F.count(F.when(F.col("m.retained"), 1)).cast("bigint").alias("n_retained"),
         )
         .orderBy("month")
     )
