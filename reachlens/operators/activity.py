@@ -102,14 +102,15 @@ def monthly_active(influencers: DataFrame, history: DataFrame) -> DataFrame:
     The history is reduced in one partially aggregated pass to each
     influencer's set of active months (at most one entry per calendar month,
     so even the busiest account yields one short array); only those rows meet
-    the profile table. Whether a month follows an active month is then read
+    the profile table, through an inner join on its unique key (a semi join
+    would be pushed below the aggregation). Whether a month follows an active month is then read
     from the influencer's own array, with no self-join.
     """
     months = (
         history.where(F.col("post_date").isNotNull())
         .groupBy("influencer_id")
         .agg(F.collect_set(F.trunc("post_date", "month")).alias("months"))
-        .join(influencers.select("influencer_id"), "influencer_id", "left_semi")
+        .join(influencers.select("influencer_id"), "influencer_id", "inner")
     )
     flagged = months.select(
         F.explode(

@@ -88,8 +88,8 @@ def activity_cohort(
     """Influencers with the required tags, active in one period and not another.
 
     The history is reduced once to two flags per influencer (both periods are
-    pushed into the scan as one date filter), then semi-joined with the tagged
-    profiles; nothing is joined at post grain.
+    pushed into the scan as one date filter), then joined with the tagged
+    profiles on their unique key; nothing is joined at post grain.
     """
     a_start, a_end = (F.lit(d) for d in active)
     i_start, i_end = (F.lit(d) for d in inactive)
@@ -105,7 +105,7 @@ def activity_cohort(
         .where((F.col("was_active") == 1) & (F.col("was_inactive") == 0))
     )
     cohort = tagged(influencers, required).select("influencer_id")
-    return flags.join(cohort, "influencer_id", "left_semi").select("influencer_id")
+    return flags.join(cohort, "influencer_id", "inner").select("influencer_id")
 
 
 def influencer_activity(history: DataFrame, active: tuple, inactive: tuple) -> DataFrame:
@@ -133,7 +133,7 @@ def cohort_from_activity(
         (F.col("was_active") == 1) & (F.coalesce(F.col("was_inactive"), F.lit(0)) == 0)
     )
     cohort = tagged(influencers, required).select("influencer_id")
-    return flagged.join(cohort, "influencer_id", "left_semi").select("influencer_id")
+    return flagged.join(cohort, "influencer_id", "inner").select("influencer_id")
 
 
 def cohort_count(cohort: DataFrame) -> DataFrame:
@@ -157,9 +157,14 @@ def top_k_counts(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_by_posts(influencers: DataFrame, history: DataFrame, k: int = 10) -> DataFrame:
-    """The k most active influencers of the profile table."""
+    """The k most active influencers of the profile table.
+
+    The profile keys are unique, so an inner join keeps exactly the profiled
+    influencers; unlike a semi join it is not pushed below the aggregation,
+    and the raw history keeps its partial counts before any shuffle by key.
+    """
     counts = post_counts(history).join(
-        influencers.select("influencer_id"), "influencer_id", "left_semi"
+        influencers.select("influencer_id"), "influencer_id", "inner"
     )
     return top_k_counts(counts, k)
 
