@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -96,23 +96,29 @@ def approx_daily_active(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def monthly_active(influencers: DataFrame, history: DataFrame) -> DataFrame:
-    """``(month, n_active, n_retained)``: monthly actives and those active the month before.
+def active_months(influencers: DataFrame, history: DataFrame) -> DataFrame:
+    """``(influencer_id, months)``: each profiled influencer's set of months with a post.
 
-    The history is reduced in one partially aggregated pass to each
-    influencer's set of active months (at most one entry per calendar month,
-    so even the busiest account yields one short array); only those rows meet
-    the profile table, through an inner join on its unique key (a semi join
-    would be pushed below the aggregation). Whether a month follows an active month is then read
-    from the influencer's own array, with no self-join.
+    One partially aggregated pass over the history; a set holds at most one
+    entry per calendar month, so even the busiest account yields one short
+    array. Only those rows meet the profile table, through an inner join on
+    its unique key (a semi join would be pushed below the aggregation).
     """
-    months = (
+    return (
         history.where(F.col("post_date").isNotNull())
         .groupBy("influencer_id")
         .agg(F.collect_set(F.trunc("post_date", "month")).alias("months"))
         .join(influencers.select("influencer_id"), "influencer_id", "inner")
     )
-    flagged = months.select(
+
+
+def monthly_active(influencers: DataFrame, history: DataFrame) -> DataFrame:
+    """``(month, n_active, n_retained)``: monthly actives and those active the month before.
+
+    Whether a month follows an active month is read from the influencer's own
+    month set (:func:`active_months`), with no self-join.
+    """
+    flagged = active_months(influencers, history).select(
         F.explode(
             F.transform(
                 "months",
@@ -133,6 +139,52 @@ def monthly_active(influencers: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def retention_curve(influencers: DataFrame, history: DataFrame, horizons=range(1, 7)) -> DataFrame:
+    """``(cohort_month, months_later, n_active, n_retained, retention)``.
+
+    For influencers active in a month, how many are active again ``n`` months
+    later, for each ``n`` in ``horizons`` whose target month is not after the
+    last month in the data. Read from each influencer's month set, then one
+    small aggregation per (month, n).
+    """
+    hs = [int(h) for h in horizons]
+    rows = active_months(influencers, history).select(
+        F.explode("months").alias("cohort_month"), "months"
+    )
+    flags = rows.select(
+        "cohort_month",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(h).alias("months_later"),
+                        F.array_contains("months", F.add_months("cohort_month", h)).alias("back"),
+                    )
+                    for h in hs
+                ]
+            )
+        ).alias("r"),
+    )
+    counts = flags.groupBy("cohort_month", F.col("r.months_later").alias("months_later")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_active"),
+        F.count(F.when(F.col("r.back"), 1)).cast("bigint").alias("n_retained"),
+    )
+    # one row per (month, n): the window over the whole table stays tiny
+    last = F.max("cohort_month").over(Window.partitionBy(F.lit(0)))
+    return (
+        counts.withColumn("_last", last)
+        .where(F.add_months("cohort_month", F.col("months_later")) <= F.col("_last"))
+        .select(
+            "cohort_month",
+            F.col("months_later").cast("int"),
+            "n_active",
+            "n_retained",
+            (F.col("n_retained") / F.col("n_active")).alias("retention"),
+        )
+        .orderBy("cohort_month", "months_later")
+    )
+
+
 def page_post_counts(pages: DataFrame, posts: DataFrame) -> DataFrame:
     """``(page_id, page_name, category, n_posts)`` for every page of either table."""
     counts = posts.groupBy("page_id").agg(
@@ -255,3 +307,21 @@ SELECT CAST(floor((epoch(ingested_at) - epoch(CAST(post_date AS TIMESTAMP))) / 8
        count(*) AS n_posts
 FROM p GROUP BY 1
 """
+
+RETENTION_CURVE_SQL = """
+WITH m AS (
+  SELECT DISTINCT h.influencer_id, CAST(date_trunc('month', h.post_date) AS DATE) AS month
+  FROM posting_history h JOIN influencers i USING (influencer_id)
+  WHERE h.post_date IS NOT NULL
+), n AS (SELECT CAST(unnest(range(1, 7)) AS INTEGER) AS months_later),
+c AS (
+  SELECT a.month AS cohort_month, n.months_later,
+         count(*) AS n_active, count(b.influencer_id) AS n_retained
+  FROM m a CROSS JOIN n
+  LEFT JOIN m b ON b.influencer_id = a.influencer_id
+             AND b.month = CAST(a.month + to_months(n.months_later) AS DATE)
+  WHERE CAST(a.month + to_months(n.months_later) AS DATE) <= (SELECT max(month) FROM m)
+  GROUP BY 1, 2
+)
+SELECT cohort_month, months_later, n_active, n_retained, n_retained / n_active AS retention FROM c
+"""

@@ -55,6 +55,13 @@ def monthly_active_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's active influencers active again 1 to 6 months later."""
+    return act.retention_curve(
+        read_table(spark, data_dir, "influencers"), read_table(spark, data_dir, "posting_history")
+    )
+
+
 def page_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled posts per page with the page's name and category."""
     return act.page_post_counts(

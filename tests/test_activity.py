@@ -22,6 +22,7 @@ CASES = [
     (plans.table_profile, plans.TABLE_PROFILE_SQL),
     (plans.weekday_posting_profile, act.WEEKDAY_POSTING_PROFILE_SQL),
     (plans.ingestion_lag_histogram, act.INGESTION_LAG_HISTOGRAM_SQL),
+    (plans.retention_curve, act.RETENTION_CURVE_SQL),
 ]
 
 
