@@ -174,13 +174,15 @@ def grid_search(
     trees=TREES_GRID,
     folds: int = 3,
     seed: int = FOREST_SEED,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
     """Cross-validates every (depth, trees) point and refits the best on all train rows.
 
     Returns the refitted pipeline and ``(max_depth, num_trees, mean_auc,
     is_best)``. Grid points are tried in order of depth, then trees, and the
     first best mean AUC wins, so ties go to the smaller depth, then fewer trees.
+    Up to ``parallelism`` grid points (default: all of them, at most 8) are
+    fitted at once; each fit is itself distributed.
     """
     spark = examples.sparkSession
     train = with_folds(examples.where(F.col("split") == "train"), folds)
@@ -190,7 +192,7 @@ def grid_search(
     maps = [{rf.maxDepth: d, rf.numTrees: t} for d, t in points]
     cv = CrossValidator(
         estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator(), foldCol="fold",
-        numFolds=folds, parallelism=parallelism, seed=seed,
+        numFolds=folds, parallelism=parallelism or min(len(maps), 8), seed=seed,
     )
     fitted = cv.fit(train)
     metrics = list(fitted.avgMetrics)
