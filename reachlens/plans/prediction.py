@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -218,11 +219,15 @@ def next_day_activity_prediction(
     out = out_dir or config.run_path(spark, "next_day_activity_prediction")
     rows = examples(spark, data_dir)
     write_table(rows.select(*EXAMPLE_COLUMNS), f"{out}/training_examples")
+    fits = (("basic", fit_basic), ("categorical", fit_categorical), ("history", fit_history))
+    # the three forests are independent Spark jobs; submitting them together
+    # lets the cluster schedule their tasks side by side
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        trained = dict(zip([n for n, _ in fits], pool.map(lambda f: f[1](rows), fits)))
     report = []
-    for name, fit in (("basic", fit_basic), ("categorical", fit_categorical), ("history", fit_history)):
-        trained = fit(rows)
-        trained.model.write().overwrite().save(f"{out}/models/{name}")
-        report.append((name, trained.n_train, trained.n_test, trained.test_auc))
+    for name, _ in fits:
+        trained[name].model.write().overwrite().save(f"{out}/models/{name}")
+        report.append((name, trained[name].n_train, trained[name].n_test, trained[name].test_auc))
     best, scores = tune_history(rows, depths, trees)
     best.write().overwrite().save(f"{out}/models/tuned")
     write_table(scores, f"{out}/grid_search_scores")
