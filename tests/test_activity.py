@@ -75,3 +75,17 @@ def test_global_rank_matches_sort(spark):
     got = [(r.rank, r.id) for r in ranked.collect()]
     expected = sorted(((-r.score, r.id) for r in df.collect()))
     assert sorted(got) == [(i + 1, k) for i, (_, k) in enumerate(expected)]
+
+
+def test_table_profile_of_every_table(spark):
+    d = data_dir("odd")
+    for table in ("influencers", "posting_history", "fb_pages", "fb_posts"):
+        rows = plans.table_profile(spark, d, table).orderBy("position").collect()
+        cols = duck_rows(f"DESCRIBE SELECT * FROM {table}", d)
+        assert [r.column_name for r in rows] == [c[0] for c in cols]
+        total = duck_rows(f"SELECT count(*) FROM {table}", d)[0][0]
+        for r in rows:
+            nulls = duck_rows(f'SELECT count(*) FROM {table} WHERE "{r.column_name}" IS NULL', d)[0][0]
+            assert (r.n_rows, r.n_nulls) == (total, nulls)
+        if table == "influencers":
+            assert rows[2].data_type == "array<string>" and rows[4].data_type == "int"
