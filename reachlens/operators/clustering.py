@@ -60,10 +60,12 @@ def prepared_posts(posts: DataFrame) -> DataFrame:
     """Distinct posts with a message, in a layout fixed by ``post_id``.
 
     k-means initialisation samples by partition, so the rows are placed and
-    ordered by key to make a seeded fit repeatable.
+    ordered by key to make a seeded fit repeatable. Deduplication already
+    hash-partitions the posts by ``post_id``; sorting within those partitions
+    fixes the order without another shuffle.
     """
     base = tx.posts_with_messages(posts).select("post_id", "page_id", "message")
-    return base.repartition("post_id").sortWithinPartitions("post_id")
+    return base.sortWithinPartitions("post_id")
 
 
 def featurize(

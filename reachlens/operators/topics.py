@@ -55,7 +55,7 @@ def fit_topics(
     checkpointed before the LDA iterations read them.
     """
     tokens = tx.topic_tokens(posts).select("post_id", "tokens")
-    tokens = tokens.repartition("post_id").sortWithinPartitions("post_id")
+    tokens = tokens.sortWithinPartitions("post_id")
     vocab = tx.local_vocabulary(tx.vocabulary(tokens, vocab_size))
     terms = tx.vocabulary_terms(vocab)
     stages = [CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts")]
