@@ -117,3 +117,18 @@ def test_grid_search_small(spark):
     assert len(got) == 4 and sum(r.is_best for r in got) == 1
     top = max(r.mean_auc for r in got)
     assert [r for r in got if r.is_best][0].mean_auc == top
+
+
+def test_category_index_and_one_hot_golden(spark):
+    rows = spark.createDataFrame(
+        [(1, "b", "train"), (2, "a", "train"), (3, "c", "train"), (4, "c", "train"),
+         (5, "z", "test"), (6, None, "train")],
+        "influencer_id bigint, first_interest string, split string",
+    )
+    index, k = ft.category_index(rows)
+    got = {r.first_interest: (r.train_count, r.category_index) for r in index.collect()}
+    assert k == 3
+    assert got == {"c": (2, 0), "a": (1, 1), "b": (1, 2), "z": (0, 3), None: (1, 3)}
+    hot = {r.influencer_id: r.one_hot for r in ft.one_hot(rows, index, k).collect()}
+    assert hot[3] == [1.0, 0.0, 0.0] and hot[2] == [0.0, 1.0, 0.0] and hot[1] == [0.0, 0.0, 1.0]
+    assert hot[5] == [0.0, 0.0, 0.0] and hot[6] == [0.0, 0.0, 0.0]

@@ -78,3 +78,15 @@ def test_approx_distinct_words_close(spark):
     exact = duck_rows(tx.DISTINCT_WORD_COUNT_SQL, d)[0][0]
     est = plans.approx_distinct_words(spark, d).first()[0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_split_and_min_token_golden(spark):
+    from reachlens.functions.text import split_spaces
+
+    got = spark.createDataFrame([(" a  b ",)], "m string").select(split_spaces("m").alias("p")).first().p
+    assert got == ["", "a", "", "b", ""]
+    nine = " ".join(f"w{i}" for i in range(9))
+    ten = " ".join(f"w{i}" for i in range(10))
+    posts = spark.createDataFrame([(1, 1, nine), (2, 1, ten)], "post_id bigint, page_id bigint, message string")
+    kept = {r.post_id: r.n_tokens for r in tx.kept_posts(posts).collect()}
+    assert kept == {2: 10}
