@@ -9,6 +9,7 @@ later step read it instead of re-tokenising the posts. Only model parameters
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -200,12 +201,18 @@ def page_cluster_mix(assigned: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def k_sweep(features: DataFrame, ks=(4, 5, 6, 7, 8), seed: int = 1, max_iter: int = 20) -> DataFrame:
-    """``(k, cost, n_clusters)``: within-cluster cost of one fit per k on the same vectors."""
-    rows = []
-    for k in ks:
-        model = kmeans(k, seed, max_iter).fit(features)
-        summary = model.summary
-        rows.append((int(k), float(summary.trainingCost), sum(1 for s in summary.clusterSizes if s > 0)))
+    """``(k, cost, n_clusters)``: within-cluster cost of one fit per k on the same vectors.
+
+    The fits read the same (checkpointed) vectors and are independent, so
+    they are submitted together and Spark schedules their tasks side by side.
+    """
+
+    def fit(k: int) -> tuple[int, float, int]:
+        summary = kmeans(k, seed, max_iter).fit(features).summary
+        return int(k), float(summary.trainingCost), sum(1 for s in summary.clusterSizes if s > 0)
+
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        rows = list(pool.map(fit, ks))
     return features.sparkSession.createDataFrame(rows, "k int, cost double, n_clusters int")
 
 
