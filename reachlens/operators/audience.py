@@ -220,10 +220,13 @@ def rows_with_entropy(profiles_with_counts: DataFrame, array_col: str, tag: str)
 def tag_value_histogram(
     profiles_with_counts: DataFrame, array_col: str, value: str
 ) -> DataFrame:
-    """``(n_posts, count)`` over the element rows equal to ``value``."""
-    rows = element_rows(profiles_with_counts, array_col, "tag", "n_posts").where(
-        F.col("tag") == value
-    )
+    """``(n_posts, count)`` over the element rows equal to ``value``.
+
+    Profiles not listing the value are dropped before their arrays are
+    exploded.
+    """
+    listing = profiles_with_counts.where(F.array_contains(array_col, value))
+    rows = element_rows(listing, array_col, "tag", "n_posts").where(F.col("tag") == value)
     return (
         rows.groupBy("n_posts")
         .agg(F.count(F.lit(1)).cast("bigint").alias("count"))
