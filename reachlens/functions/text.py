@@ -112,12 +112,14 @@ def hash_bucket(c: Column | str, num_buckets: int, seed: int = 42) -> Column:
 
     This is the bucket the ML ``HashingTF`` feature hasher uses. Spark SQL's
     ``hash`` treats the last one to three bytes differently, so it cannot be
-    used here. Runs as an Arrow-batched pandas UDF.
+    used here. Runs as an Arrow-batched pandas UDF; a null token gives null.
     """
 
     @pandas_udf("int")
     def _bucket(tokens: pd.Series) -> pd.Series:
         hashed = murmur3_32(tokens, seed).astype(np.int64)
-        return pd.Series(np.mod(hashed, num_buckets).astype(np.int32))
+        buckets = pd.Series(pd.array(np.mod(hashed, num_buckets), dtype="Int32"))
+        buckets[tokens.isna().to_numpy()] = pd.NA
+        return buckets
 
     return _bucket(_col(c))

@@ -90,3 +90,11 @@ def test_split_and_min_token_golden(spark):
     posts = spark.createDataFrame([(1, 1, nine), (2, 1, ten)], "post_id bigint, page_id bigint, message string")
     kept = {r.post_id: r.n_tokens for r in tx.kept_posts(posts).collect()}
     assert kept == {2: 10}
+
+
+def test_hash_bucket_null_token(spark):
+    from reachlens.functions.text import hash_bucket
+
+    df = spark.createDataFrame([("spark",), (None,), ("data",)], "t string")
+    got = [r.b for r in df.select(hash_bucket("t", 1000).alias("b")).collect()]
+    assert got == [286, None, 695]
