@@ -191,3 +191,17 @@ def test_audience_questions_side_outputs(spark, scratch_dir):
         ("top_influencers", aud.TOP_INFLUENCERS_SQL),
     ):
         assert_same_rows(spark.read.parquet(f"{out}/{name}"), sql, d)
+
+
+def test_entropy_equals_array_fold_route(spark):
+    from reachlens.functions.arrays import array_entropy
+
+    d = data_dir("odd")
+    probs = plans.n_posts_value_probabilities(spark, d)
+    folded = probs.groupBy("interest").agg(F.collect_list("probability").alias("p")).select(
+        "interest", array_entropy("p").alias("e")
+    )
+    want = {r.interest: r.e for r in folded.collect()}
+    got = {r.interest: r.entropy for r in plans.interest_entropy(spark, d).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
