@@ -301,6 +301,35 @@ def top_tags_per_group(
     return ranked.where(F.col("rank") <= k).select(group, "rank", tag, "n_influencers")
 
 
+def monthly_posts_by_tag(
+    influencers: DataFrame, history: DataFrame, array_col: str, tag: str
+) -> DataFrame:
+    """``(month, tag, n_posts, n_influencers)``: posts per calendar month and declared tag.
+
+    The history is first reduced to distinct posts per (influencer, month)
+    (partial counts, so the busiest account adds one row per month), and only
+    those rows meet the profiles' distinct tags; a post counts once for each
+    distinct tag its author declares. Null tags and null dates are left out.
+    """
+    per_month = (
+        history.where(F.col("post_date").isNotNull())
+        .groupBy("influencer_id", F.trunc("post_date", "month").alias("month"))
+        .agg(F.countDistinct("post_id").alias("c"))
+    )
+    tags = influencers.select(
+        "influencer_id", F.explode(F.array_distinct(array_col)).alias(tag)
+    ).where(F.col(tag).isNotNull())
+    return (
+        per_month.join(tags, "influencer_id")
+        .groupBy("month", tag)
+        .agg(
+            F.sum("c").cast("bigint").alias("n_posts"),
+            F.count(F.lit(1)).cast("bigint").alias("n_influencers"),
+        )
+        .orderBy("month", tag)
+    )
+
+
 # Reference SQL (DuckDB, over views named after the input tables) stating what
 # the queries above return.
 
@@ -450,3 +479,17 @@ r AS (
 )
 SELECT * FROM r WHERE rank <= 3
 """
+
+MONTHLY_POSTS_BY_INTEREST_SQL = """
+WITH pm AS (
+  SELECT influencer_id, CAST(date_trunc('month', post_date) AS DATE) AS month,
+         count(DISTINCT post_id) AS c
+  FROM posting_history WHERE post_date IS NOT NULL GROUP BY 1, 2
+), t AS (
+  SELECT DISTINCT influencer_id, unnest(interests) AS interest FROM influencers
+)
+SELECT pm.month, t.interest, sum(pm.c)::BIGINT AS n_posts, count(*) AS n_influencers
+FROM pm JOIN t USING (influencer_id)
+WHERE t.interest IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -135,6 +135,12 @@ def top_interests_per_language(spark: SparkSession, data_dir: str, k: int = 3) -
     )
 
 
+def monthly_posts_by_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and posting influencers per calendar month and declared interest."""
+    influencers, history = _inputs(spark, data_dir)
+    return aud.monthly_posts_by_tag(influencers, history, "interests", "interest")
+
+
 def preview_influencers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n profiles with the smallest keys."""
     return preview(read_table(spark, data_dir, "influencers"), "influencer_id", n)

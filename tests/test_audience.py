@@ -29,6 +29,7 @@ CASES = [
     (plans.preview_influencers, aud.PREVIEW_INFLUENCERS_SQL),
     (plans.approx_n_posts_quantiles, aud.APPROX_N_POSTS_QUANTILES_SQL),
     (plans.top_interests_per_language, aud.TOP_INTERESTS_PER_LANGUAGE_SQL),
+    (plans.monthly_posts_by_interest, aud.MONTHLY_POSTS_BY_INTEREST_SQL),
 ]
 
 
