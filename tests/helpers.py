@@ -57,16 +57,24 @@ def spark_rows(df) -> list:
 
 
 def duck_rows(sql: str, data: str) -> list:
+    return duck_result(sql, data)[1]
+
+
+def duck_result(sql: str, data: str) -> tuple[list[str], list]:
     con = duck(data)
     try:
-        return con.execute(sql).fetchall()
+        cur = con.execute(sql)
+        names = [d[0] for d in cur.description]
+        return names, cur.fetchall()
     finally:
         con.close()
 
 
 def assert_same_rows(df, sql: str, data: str, places: int = 6):
+    names, rows = duck_result(sql, data)
+    assert df.columns == names, f"columns {df.columns} != {names}"
     got = normalise(spark_rows(df), places)
-    want = normalise(duck_rows(sql, data), places)
+    want = normalise(rows, places)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
