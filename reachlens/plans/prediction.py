@@ -326,7 +326,7 @@ SELECT first_interest, train_count, category_index FROM idx
 
 FIRST_INTEREST_ONE_HOT_SQL = _INDEX_CTE + """
 SELECT e.influencer_id,
-       [CASE WHEN j = x.category_index THEN 1.0 ELSE 0.0 END
+       [CASE WHEN j = x.category_index THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END
         FOR j IN range((SELECT count(*) FROM cats))] AS one_hot
 FROM examples e JOIN idx x ON e.first_interest IS NOT DISTINCT FROM x.first_interest
 """

@@ -57,22 +57,45 @@ def spark_rows(df) -> list:
 
 
 def duck_rows(sql: str, data: str) -> list:
-    return duck_result(sql, data)[1]
+    con = duck(data)
+    try:
+        return con.execute(sql).fetchall()
+    finally:
+        con.close()
+
+
+# Spark type names and the DuckDB types that hold the same values.
+SPARK_TO_DUCK = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "boolean": "BOOLEAN",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "array<string>": "VARCHAR[]",
+    "array<bigint>": "BIGINT[]",
+    "array<double>": "DOUBLE[]",
+}
 
 
-def duck_result(sql: str, data: str) -> tuple[list[str], list]:
+def duck_result(sql: str, data: str) -> tuple[list[str], list, list[str]]:
     con = duck(data)
     try:
+        rel = con.sql(sql)
+        types = [str(t) for t in rel.types]
         cur = con.execute(sql)
         names = [d[0] for d in cur.description]
-        return names, cur.fetchall()
+        return names, cur.fetchall(), types
     finally:
         con.close()
 
 
 def assert_same_rows(df, sql: str, data: str, places: int = 6):
-    names, rows = duck_result(sql, data)
+    names, rows, types = duck_result(sql, data)
     assert df.columns == names, f"columns {df.columns} != {names}"
+    spark_types = [SPARK_TO_DUCK.get(f.dataType.simpleString()) for f in df.schema.fields]
+    assert spark_types == types, f"types {spark_types} != {types}"
     got = normalise(spark_rows(df), places)
     want = normalise(rows, places)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
