@@ -53,3 +53,13 @@ def test_merge_replay_changes_nothing(spark, scratch_dir):
     assert sorted(once) == sorted(twice) == sorted(thrice)
     ids = [r.post_id for r in once]
     assert len(ids) == len(set(ids))
+
+
+def test_catalog_sink_round_trip(spark):
+    from reachlens.sources.tables import save_as_table
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "page_id bigint, message string")
+    back = save_as_table(df, "exported_posts_test", n_files=2)
+    assert sorted(back.collect()) == sorted(df.collect())
+    again = save_as_table(df.limit(1), "exported_posts_test")
+    assert again.count() == 1
