@@ -76,8 +76,7 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-frequency index of first interests; K for null or unseen values."""
-    influencers, history = _inputs(spark, data_dir)
-    index, _ = ft.category_index(ft.training_examples(influencers, history))
+    index, _ = ft.category_index(examples(spark, data_dir))
     return index
 
 
