@@ -1,0 +1 @@
+"""Column functions for arrays and text."""

@@ -1,0 +1 @@
+"""Jobs that read the input tables from a folder and return a DataFrame."""

@@ -1,0 +1 @@
+"""Declared schemas, readers, loaders, sinks and the data-quality report."""

@@ -1,0 +1 @@
+"""Structured Streaming ingestion of posting history."""
