@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reachlens.config import run_path
 
-# Most ids that one broadcast may hold (16 bytes each in the join's table).
-BROADCAST_IDS = 4_000_000
+# Most rows that a side of a join may have to be broadcast (ids, or short names).
+BROADCAST_ROWS = 2_000_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -22,11 +22,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def only_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``ids`` (one column, stored, distinct).
+def lookup_side(df: DataFrame) -> DataFrame:
+    """A stored table of short rows as the smaller side of a join with texts.
 
-    Up to :data:`BROADCAST_IDS` ids are broadcast, so that ``df`` is not
-    shuffled; more are joined by a shuffle.
+    Up to :data:`BROADCAST_ROWS` rows are broadcast, so that the texts are not
+    shuffled; with more, Spark joins by a shuffle.
     """
-    small = ids.count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if small else ids, column, "left_semi")
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
