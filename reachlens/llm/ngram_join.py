@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.llm.linking import linked_components, similar_pairs
-from reachlens.llm.storage import stored
-from reachlens.llm.wordscan import mix64, shingle_sets
+from reachlens.llm.linking import block_count, linked_components, posting_blocks, similar_pairs
+from reachlens.llm.storage import lookup_side, stored
+from reachlens.llm.wordscan import shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -46,9 +46,7 @@ def _batch(columns: dict) -> pa.RecordBatch:
 
 def _node(ngrams: np.ndarray) -> int:
     """64-bit name of a set: equal sets have equal names."""
-    with np.errstate(over="ignore"):
-        total = mix64(ngrams).sum(dtype=np.uint64) + np.uint64(len(ngrams))
-    return int(mix64(np.array([total], dtype=np.uint64)).view(np.int64)[0])
+    return int(ngrams.sum(dtype=np.uint64).view(np.int64))
 
 
 def ngram_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -99,12 +97,29 @@ def common_ngrams(docs: DataFrame, words: int, at_most: int = COMMON_NGRAMS) ->
     return np.sort(found.view(np.uint64))
 
 
-def _postings(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """``(key, node, size)``: the columns of each document that have to be multiplied."""
+class _Common:
+    """Tells the common n-grams of a set, most often from one bit per n-gram."""
+
+    def __init__(self, ngrams: np.ndarray) -> None:
+        self.ngrams = ngrams
+        self.maybe = np.zeros(1 << 24, dtype=bool)
+        self.maybe[ngrams >> np.uint64(40)] = True
+
+    def among(self, s: np.ndarray) -> np.ndarray:
+        found = self.maybe[s >> np.uint64(40)]
+        at = np.flatnonzero(found)
+        if len(at):
+            place = np.minimum(np.searchsorted(self.ngrams, s[at]), len(self.ngrams) - 1)
+            found[at] = self.ngrams[place] == s[at]
+        return found
+
+
+def _postings(docs: DataFrame, words: int, similarity: float, blocks: int) -> DataFrame:
+    """Blocks of postings: the columns of each document that have to be multiplied."""
     last = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, words))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, seen = last.value, set()
+        common, seen = _Common(last.value), set()
         for batch in batches:
             keys, nodes, sizes = [], [], []
             for s in shingle_sets(batch.column("text"), words):
@@ -113,9 +128,8 @@ def _postings(docs: DataFrame, words: int, similarity: float) -> DataFrame:
                 if len(s) == 0 or node in seen:
                     continue
                 seen.add(node)
-                if len(common):
-                    late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
-                    s = np.concatenate([s[~late], s[late]])
+                late = common.among(s)
+                s = np.concatenate([s[~late], s[late]])
                 n = len(s)
                 s = s[: n - int(np.ceil(similarity * n - 1e-9)) + _slack(n)]
                 keys.append(s)
@@ -123,15 +137,11 @@ def _postings(docs: DataFrame, words: int, similarity: float) -> DataFrame:
                 sizes.append(n)
             if keys:
                 each = [len(k) for k in keys]
-                yield _batch(
-                    {
-                        "key": np.concatenate(keys).view(np.int64),
-                        "node": np.repeat(np.array(nodes, np.int64), each),
-                        "size": np.repeat(np.array(sizes, np.int32), each),
-                    }
+                yield posting_blocks(
+                    np.concatenate(keys), np.repeat(nodes, each), np.repeat(sizes, each), blocks
                 )
 
-    return docs.select("text").mapInArrow(select, "key long, node long, size int")
+    return docs.select("text").mapInArrow(select, "block int, postings binary")
 
 
 def _texts(docs: DataFrame, words: int) -> DataFrame:
@@ -162,16 +172,23 @@ def near_duplicates(
 
     low, high = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
     possible = (100 * low >= hundredths * high) & (F.col("n_shared") >= 1 + F.floor(low / 40))
+    sets = stored(ngram_sets(docs, words))
+    firsts = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    firsts = stored(firsts)
+
+    def texts(nodes: DataFrame) -> DataFrame:
+        # One document for each node is enough.
+        ids = firsts.join(nodes, "node").select(F.col("first_id").alias("doc_id")).distinct()
+        return _texts(docs.join(lookup_side(stored(ids)), "doc_id", "left_semi"), words)
+
+    blocks = block_count(docs)
     groups = linked_components(
-        _postings(docs, words, similarity),
-        lambda pairs: similar_pairs(
-            pairs, _texts(docs, words), lambda texts: shingle_sets(texts, words), hundredths
-        ),
+        _postings(docs, words, similarity, blocks),
+        blocks,
+        lambda pairs: similar_pairs(pairs, texts, lambda t: shingle_sets(t, words), hundredths),
         possible,
     )
-    sets = stored(ngram_sets(docs, words))
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    nodes = nodes.join(groups, "node", "left")
+    nodes = firsts.join(groups, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     nodes = nodes.join(names, "component").select("node", "component_id")
