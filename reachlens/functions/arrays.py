@@ -46,14 +46,3 @@ def ordered_pairs(c: Column | str) -> Column:
             ),
         )
     )
-
-
-def array_entropy(c: Column | str) -> Column:
-    """``-sum(p * ln p)`` folded over an array of shares (natural log; 0.0 for one share of 1).
-
-    For tables that already carry a tag's shares as an array; the per-tag
-    aggregation in ``operators.audience.entropy_by_tag`` gives the same value
-    without building arrays.
-    """
-    folded = F.aggregate(_col(c), F.lit(0.0), lambda acc, p: acc - p * F.log(p))
-    return F.when(folded == 0, F.lit(0.0)).otherwise(folded)

@@ -1,21 +1,13 @@
-"""Text column functions: punctuation cleaning, splitting and hash buckets."""
+"""Text column functions: punctuation cleaning and splitting."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 # The 11 characters the topic job replaces by spaces: ( ) . | ? , : ; ! > <
 PUNCTUATION = "().|?,:;!><"
 
-# Characters the clustering tokenizer cuts at: space, tab, newline,
-# vertical tab, form feed and carriage return.
-WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,97 +21,3 @@ def clean_punctuation(c: Column | str) -> Column:
 def split_spaces(c: Column | str) -> Column:
     """Cuts at every single space, keeping empty pieces, trailing ones included."""
     return F.split(_col(c), " ", -1)
-
-
-def whitespace_tokens(c: Column | str) -> Column:
-    """Lower-cases and cuts at whitespace like the ML tokenizer, as a SQL expression.
-
-    Empty pieces are tokens except trailing ones; an empty string gives
-    ``[""]`` and a string of separators only gives ``[]``.
-    """
-    low = F.lower(_col(c))
-    trimmed = F.regexp_replace(low, WHITESPACE_CLASS + "+$", "")
-    return (
-        F.when(low == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, WHITESPACE_CLASS, -1))
-    )
-
-
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def murmur3_32(values, seed: int = 42) -> np.ndarray:
-    """MurmurHash3 x86 32-bit of each string's UTF-8 bytes, as signed int32.
-
-    Vectorised over a batch: the strings' bytes are read straight from an
-    Arrow buffer and every 4-byte block position is processed for all strings
-    that have it at once.
-    """
-    arr = pa.array(values, type=pa.string())
-    n = len(arr)
-    if n == 0:
-        return np.zeros(0, dtype=np.int32)
-    bufs = arr.buffers()
-    offsets = np.frombuffer(bufs[1], dtype=np.int32, count=n + 1 + arr.offset)[arr.offset :]
-    raw = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
-    data = np.concatenate([raw, np.zeros(4, dtype=np.uint8)])
-    starts = offsets[:-1].astype(np.int64)
-    lengths = (offsets[1:] - offsets[:-1]).astype(np.int64)
-    nblocks = lengths // 4
-    h = np.full(n, seed, dtype=np.uint32)
-
-    order = np.argsort(-nblocks, kind="stable")
-    desc_neg = -nblocks[order]
-    for j in range(int(nblocks.max())):
-        rows = order[: np.searchsorted(desc_neg, -j, side="left")]
-        pos = starts[rows] + 4 * j
-        k = (
-            data[pos].astype(np.uint32)
-            | (data[pos + 1].astype(np.uint32) << np.uint32(8))
-            | (data[pos + 2].astype(np.uint32) << np.uint32(16))
-            | (data[pos + 3].astype(np.uint32) << np.uint32(24))
-        )
-        k = _rotl(k * _C1, 15) * _C2
-        hh = _rotl(h[rows] ^ k, 13)
-        h[rows] = hh * np.uint32(5) + np.uint32(0xE6546B64)
-
-    rem = lengths & 3
-    tail = starts + 4 * nblocks
-    k1 = np.zeros(n, dtype=np.uint32)
-    k1 ^= np.where(rem >= 3, data[tail + 2].astype(np.uint32) << np.uint32(16), 0).astype(np.uint32)
-    k1 ^= np.where(rem >= 2, data[tail + 1].astype(np.uint32) << np.uint32(8), 0).astype(np.uint32)
-    k1 ^= np.where(rem >= 1, data[tail].astype(np.uint32), 0).astype(np.uint32)
-    mixed = _rotl(k1 * _C1, 15) * _C2
-    h = np.where(rem > 0, h ^ mixed, h).astype(np.uint32)
-
-    h ^= lengths.astype(np.uint32)
-    h ^= h >> np.uint32(16)
-    h *= np.uint32(0x85EBCA6B)
-    h ^= h >> np.uint32(13)
-    h *= np.uint32(0xC2B2AE35)
-    h ^= h >> np.uint32(16)
-    return h.view(np.int32)
-
-
-def hash_bucket(c: Column | str, num_buckets: int, seed: int = 42) -> Column:
-    """Non-negative remainder of the token's MurmurHash3 (seed 42) modulo ``num_buckets``.
-
-    This is the bucket the ML ``HashingTF`` feature hasher uses. Spark SQL's
-    ``hash`` treats the last one to three bytes differently, so it cannot be
-    used here. Runs as an Arrow-batched pandas UDF; a null token gives null.
-    """
-
-    @pandas_udf("int")
-    def _bucket(tokens: pd.Series) -> pd.Series:
-        hashed = murmur3_32(tokens, seed).astype(np.int64)
-        buckets = pd.Series(pd.array(np.mod(hashed, num_buckets), dtype="Int32"))
-        buckets[tokens.isna().to_numpy()] = pd.NA
-        return buckets
-
-    return _bucket(_col(c))

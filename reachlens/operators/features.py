@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from reachlens.functions.arrays import array_first, array_length
 from reachlens.operators.activity import as_date, distinct_posts
-from reachlens.operators.joins import bounded_broadcast
 
 CUTOFF = dt.date(2018, 7, 31)
 HORIZON_DAYS = 1
@@ -183,11 +182,11 @@ def one_hot(examples: DataFrame, index: DataFrame, k: int) -> DataFrame:
     """``(influencer_id, one_hot)``: K indicators, all zeros for unseen or null values.
 
     Only the K train categories meet the influencers, so the joined side has
-    exactly K rows and is broadcast when K is within the broadcast limit.
+    exactly K rows.
     """
     known = index.where(F.col("category_index") < k).select("first_interest", "category_index")
     joined = examples.select("influencer_id", "first_interest").join(
-        bounded_broadcast(known, k), "first_interest", "left"
+        known, "first_interest", "left"
     )
     positions = F.sequence(F.lit(0), F.lit(k - 1)) if k > 0 else F.array().cast("array<int>")
     return joined.select(

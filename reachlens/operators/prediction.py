@@ -8,7 +8,8 @@ Only fitted parameters and metrics reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -141,25 +142,39 @@ def auc_table(scored: DataFrame, score_col: str, label: str = "label") -> DataFr
 
 @dataclass
 class Trained:
-    """A fitted pipeline with its train/test rows, test scores and test AUC."""
+    """A fitted pipeline with its test scores; row counts and AUC are computed when asked for."""
 
     model: PipelineModel
-    n_train: int
-    n_test: int
+    train: DataFrame
     scored: DataFrame
-    test_auc: float | None
-    extras: dict = field(default_factory=dict)
+
+    @cached_property
+    def n_train(self) -> int:
+        return self.train.count()
+
+    @cached_property
+    def n_test(self) -> int:
+        return self.scored.count()
+
+    @cached_property
+    def test_auc(self) -> float | None:
+        return auc(self.scored)
+
+
+def with_both_classes(examples: DataFrame) -> DataFrame:
+    """Declares labels 0 and 1, so a model has two classes even if its rows show only one."""
+    values = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
+    return examples.withColumn("label", F.col("label").alias("label", metadata=values))
 
 
 def fit_and_score(
     examples: DataFrame, inputs: list[str], estimator, categorical: bool = False
 ) -> Trained:
-    """Fits on the train split, scores the test split and measures test AUC."""
-    train = examples.where(F.col("split") == "train")
+    """Fits on the train split, scores the test split."""
+    train = with_both_classes(examples.where(F.col("split") == "train"))
     test = examples.where(F.col("split") == "test")
     model = classifier_pipeline(inputs, estimator, categorical).fit(train)
-    scored = score(model, test)
-    return Trained(model, train.count(), test.count(), scored, auc(scored))
+    return Trained(model, train, score(model, test))
 
 
 def with_folds(train: DataFrame, folds: int = 3, seed: int = FOLD_SEED) -> DataFrame:
@@ -185,7 +200,7 @@ def grid_search(
     fitted at once; each fit is itself distributed.
     """
     spark = examples.sparkSession
-    train = with_folds(examples.where(F.col("split") == "train"), folds)
+    train = with_both_classes(with_folds(examples.where(F.col("split") == "train"), folds))
     rf = forest(seed)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), rf])
     points = [(d, t) for d in depths for t in trees]

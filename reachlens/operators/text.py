@@ -4,17 +4,16 @@ Posts are distinct ``post_id`` with a non-null message. Deduplicating by
 ``post_id`` hash-partitions the posts by it, and every per-post step after
 that (tokens, per-post term counts, per-post norms) stays inside that
 partitioning, so the only further shuffles are the per-term document
-frequencies. The vocabulary has a fixed maximum size, so it is broadcast.
+frequencies. Long-form term counts are MLlib's own sparse vectors, unpacked.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover, Tokenizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachlens.functions.text import clean_punctuation, hash_bucket, split_spaces
-from reachlens.operators.joins import bounded_broadcast
+from reachlens.functions.text import clean_punctuation, split_spaces
 
 DEFAULT_MIN_TOKENS = 10
 DEFAULT_BUCKETS = 1000
@@ -28,8 +27,8 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 
 
 def posts_with_messages(posts: DataFrame) -> DataFrame:
-    """Distinct posts whose message is not null."""
-    return distinct_posts(posts).where(F.col("message").isNotNull())
+    """Distinct posts whose message is not null (copies of a post are identical)."""
+    return distinct_posts(posts.where(F.col("message").isNotNull()))
 
 
 def cleaned(posts: DataFrame, col: str = "message") -> DataFrame:
@@ -96,12 +95,16 @@ def token_rows(tokens: DataFrame, name: str = "term") -> DataFrame:
 
 def hashed_term_counts(tokens: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``(post_id, bucket, count)``: tokens per hash bucket; collisions add up."""
-    rows = token_rows(tokens, "token")
-    per_token = rows.groupBy("post_id", "token").agg(F.count(F.lit(1)).alias("c"))
-    return (
-        per_token.withColumn("bucket", hash_bucket("token", buckets))
-        .groupBy("post_id", "bucket")
-        .agg(F.sum("c").cast("bigint").alias("count"))
+    hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets)
+    return _vector_entries(hasher.transform(tokens), "bucket")
+
+
+def _vector_entries(rows: DataFrame, index: str) -> DataFrame:
+    """``(post_id, index, count)``: the non-zero entries of the sparse vectors ``counts``."""
+    vector = F.unwrap_udt("counts")
+    entries = F.explode(F.arrays_zip(vector["indices"].alias("i"), vector["values"].alias("v")))
+    return rows.select("post_id", entries.alias("e")).select(
+        "post_id", F.col("e.i").alias(index), F.col("e.v").cast("bigint").alias("count")
     )
 
 
@@ -150,29 +153,22 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
     return [r.term for r in vocab.orderBy("term_index").select("term").collect()]
 
 
-def term_counts(
-    tokens: DataFrame, vocab: DataFrame, max_terms: int = DEFAULT_VOCAB_SIZE
-) -> DataFrame:
-    """``(post_id, term_index, count)`` for vocabulary terms; other tokens are ignored.
-
-    ``max_terms`` is the vocabulary's size bound (its ``size`` when built by
-    :func:`vocabulary`); within the broadcast limit the vocabulary is broadcast.
-    """
-    rows = token_rows(tokens)
-    small = vocab.select("term", "term_index")
-    known = rows.join(bounded_broadcast(small, max_terms), "term")
-    return known.groupBy("post_id", "term_index").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``(post_id, term_index, count)`` for vocabulary terms; other tokens are ignored."""
+    terms = vocabulary_terms(vocab)
+    if not terms:
+        return tokens.sparkSession.createDataFrame([], "post_id bigint, term_index int, count bigint")
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts")
+    return _vector_entries(counter.transform(tokens), "term_index")
 
 
-def tf_idf(
-    counts: DataFrame, vocab: DataFrame, n_docs: int, max_terms: int = DEFAULT_VOCAB_SIZE
-) -> DataFrame:
+def tf_idf(counts: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     """``(post_id, term_index, weight)`` with weight = count * ln((N + 1) / (df + 1))."""
     idf = vocab.select(
         "term_index",
         F.log((F.lit(n_docs) + 1) / (F.col("doc_count") + 1)).alias("idf"),
     )
-    return counts.join(bounded_broadcast(idf, max_terms), "term_index").select(
+    return counts.join(idf, "term_index").select(
         "post_id", "term_index", (F.col("count") * F.col("idf")).alias("weight")
     )
 
@@ -193,8 +189,8 @@ def clean_messages(posts: DataFrame) -> DataFrame:
 
 
 def distinct_words(posts: DataFrame) -> DataFrame:
-    """Distinct pieces of the cleaned messages cut at single spaces."""
-    msgs = cleaned(posts_with_messages(posts))
+    """Distinct pieces of the cleaned messages cut at single spaces; repeated posts add none."""
+    msgs = cleaned(posts.where(F.col("message").isNotNull()))
     return msgs.select(F.explode(split_spaces("message")).alias("word")).distinct()
 
 
@@ -204,7 +200,7 @@ def distinct_word_count(posts: DataFrame) -> DataFrame:
 
 def approx_distinct_word_count(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of :func:`distinct_word_count`; sketches merge map-side."""
-    msgs = cleaned(posts_with_messages(posts))
+    msgs = cleaned(posts.where(F.col("message").isNotNull()))
     words = msgs.select(F.explode(split_spaces("message")).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words_estimate"))
 

@@ -74,15 +74,28 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.training_examples(influencers, history).select(*EXAMPLE_COLUMNS)
 
 
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile features and split per influencer, from the profiles alone."""
+    return profile_features(spark, data_dir).join(train_test_split(spark, data_dir), "influencer_id")
+
+
+def label_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkpointed rows of the profile models: label, profile features and split.
+
+    Of the posting history only the label day is read.
+    """
+    return config.checkpoint(_profiles(spark, data_dir).join(next_day_labels(spark, data_dir), "influencer_id"))
+
+
 def interest_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-frequency index of first interests; K for null or unseen values."""
-    index, _ = ft.category_index(examples(spark, data_dir))
+    index, _ = ft.category_index(_profiles(spark, data_dir))
     return index
 
 
 def first_interest_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator list of each influencer's first interest over the train categories."""
-    rows = examples(spark, data_dir)
+    rows = _profiles(spark, data_dir)
     index, k = ft.category_index(rows)
     return ft.one_hot(rows, index, k)
 
@@ -116,12 +129,12 @@ def fit_history(rows: DataFrame) -> pr.Trained:
 
 def predict_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest on interest and language counts; test-split probabilities."""
-    return _scored(fit_basic(examples(spark, data_dir)))
+    return _scored(fit_basic(label_examples(spark, data_dir)))
 
 
 def predict_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest on the counts plus the one-hot first interest; test-split probabilities."""
-    return _scored(fit_categorical(examples(spark, data_dir)))
+    return _scored(fit_categorical(label_examples(spark, data_dir)))
 
 
 def predict_history(spark: SparkSession, data_dir: str) -> DataFrame:

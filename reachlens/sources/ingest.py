@@ -3,9 +3,9 @@
 The clean posting-history table is a Parquet folder partitioned by
 ``ingest_batch``: the initial load is one batch, and every later merge or
 stream micro-batch adds its own. A batch is written with dynamic partition
-overwrite, so Spark stages it and moves it into place only when the write
-commits: a stopped batch leaves the table as it was, and replaying a batch
-rewrites the same partition with the same rows.
+overwrite, so Spark stages it and moves it into place when the write commits.
+Replaying a batch rewrites the same partition with the same rows, which also
+mends one that was stopped while it was moved.
 """
 
 from __future__ import annotations
@@ -65,13 +65,23 @@ def write_batch(df: DataFrame, path: str, batch: str) -> None:
     )
 
 
+def _stored(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
+    """A batch-partitioned history table, which may still be without any file.
+
+    The declared schema also keeps batch names text where they look like numbers.
+    """
+    names = [f"{f.name} {f.dataType.simpleString()}" for f in POSTING_HISTORY_SCHEMA.fields]
+    return spark.read.schema(", ".join([*names, *filter(None, [extra]), f"{BATCH_COLUMN} string"])).parquet(path)
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """The clean history table without its batch column."""
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return _stored(spark, path).select(*HISTORY_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    """The invalid rows with their ``reason``."""
+    return _stored(spark, path, "reason string").drop(BATCH_COLUMN)
 
 
 def load_posting_history(
@@ -118,13 +128,17 @@ def merge_posting_history(
     the same rows, so it changes nothing.
     """
     spark = batch.sparkSession
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     valid, quarantined = split_valid(batch)
-    existing = spark.read.parquet(clean_path).where(F.col(BATCH_COLUMN) != batch_name)
+    existing = _stored(spark, clean_path).where(F.col(BATCH_COLUMN) != batch_name)
     fresh = valid.join(existing.select("post_id"), "post_id", "left_anti").select(*HISTORY_COLUMNS)
-    held = spark.read.parquet(quarantine_path).where(F.col(BATCH_COLUMN) != batch_name)
+    held = _stored(spark, quarantine_path).where(F.col(BATCH_COLUMN) != batch_name)
     new_held = quarantined.join(held.select("post_id"), "post_id", "left_anti")
-    write_batch(fresh, clean_path, batch_name)
-    write_batch(new_held, quarantine_path, batch_name)
+    try:
+        write_batch(fresh, clean_path, batch_name)
+        write_batch(new_held, quarantine_path, batch_name)
+    finally:
+        batch.unpersist()
     return read_clean(spark, clean_path)
 
 

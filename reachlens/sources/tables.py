@@ -97,11 +97,6 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one of the four input tables, checking it against its declared schema."""
-    return read_declared(spark, table_path(data_dir, name), SCHEMAS[name])
-
-
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: name, engine type, 1-based position, row and null counts.
 

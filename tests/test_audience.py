@@ -153,16 +153,23 @@ def test_entropy_equals_grouped_pandas_route(spark):
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
-def test_cohort_equals_join_and_anti_join_route(spark):
-    d = data_dir("odd")
-    infl = spark.read.parquet(f"{d}/influencers.parquet")
-    hist = spark.read.parquet(f"{d}/posting_history.parquet")
-    tagged = aud.tagged(infl, plans.COHORT_TAGS)
-    joined = tagged.join(hist, "influencer_id")
-    july = joined.where(F.col("post_date").between(dt.date(2018, 7, 1), dt.date(2018, 7, 31)))
-    june = joined.where(F.col("post_date").between(dt.date(2018, 6, 1), dt.date(2018, 6, 30)))
-    route = july.join(june, "influencer_id", "left_anti").dropDuplicates(["influencer_id"]).count()
-    assert plans.july_not_june_cohort(spark, d).first()[0] == route
+def test_cohort_counts_accounts_that_posted_in_july_only(spark, scratch_dir):
+    both = (["Technology"], ["en"])
+    profiles = {1: both, 2: both, 3: both, 4: (["Knitting"], ["en"]), 5: (None, ["en"])}
+    days = {1: ["07-01", "07-31"], 2: ["06-30", "07-02"], 3: ["08-01"], 4: ["07-05"], 5: ["07-05"]}
+    folder = f"{scratch_dir}/cohort"
+    spark.createDataFrame(
+        [(i, *tags) for i, tags in profiles.items()],
+        "influencer_id bigint, interests array<string>, languages array<string>",
+    ).write.parquet(f"{folder}/influencers.parquet")
+    posts = [(10 * i + n, i, dt.date.fromisoformat(f"2018-{d}")) for i, ds in days.items() for n, d in enumerate(ds)]
+    spark.createDataFrame(posts, "post_id bigint, influencer_id bigint, post_date date").write.parquet(
+        f"{folder}/posting_history.parquet"
+    )
+    wanted = {i for i, tags in profiles.items() if tags == both}
+    in_month = {m: {i for i, ds in days.items() if any(d.startswith(m) for d in ds)} for m in ("06", "07")}
+    got = plans.july_not_june_cohort(spark, folder).first()[0]
+    assert got == len((wanted & in_month["07"]) - in_month["06"])
 
 
 def test_results_do_not_depend_on_partitioning(spark):
@@ -192,17 +199,3 @@ def test_audience_questions_side_outputs(spark, scratch_dir):
         ("top_influencers", aud.TOP_INFLUENCERS_SQL),
     ):
         assert_same_rows(spark.read.parquet(f"{out}/{name}"), sql, d)
-
-
-def test_entropy_equals_array_fold_route(spark):
-    from reachlens.functions.arrays import array_entropy
-
-    d = data_dir("odd")
-    probs = plans.n_posts_value_probabilities(spark, d)
-    folded = probs.groupBy("interest").agg(F.collect_list("probability").alias("p")).select(
-        "interest", array_entropy("p").alias("e")
-    )
-    want = {r.interest: r.e for r in folded.collect()}
-    got = {r.interest: r.entropy for r in plans.interest_entropy(spark, d).collect()}
-    assert set(got) == set(want)
-    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)

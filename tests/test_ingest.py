@@ -63,3 +63,24 @@ def test_catalog_sink_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     again = save_as_table(df.limit(1), "exported_posts_test")
     assert again.count() == 1
+
+
+def _history(spark, days):
+    # Made-up posts, one for each day given.
+    at = dt.datetime(2018, 3, 1)
+    rows = [(i, 7, d and dt.date.fromisoformat(d), at) for i, d in enumerate(days)]
+    return spark.createDataFrame(rows, POSTING_HISTORY_SCHEMA)
+
+
+@pytest.mark.parametrize("first,later", [(["2018-02-01"], ["2018-02-02", None]), ([None], ["2018-02-02"]), ([], ["2018-02-03"])])
+def test_merge_after_a_load_without_valid_or_invalid_rows(spark, scratch_dir, first, later):
+    out = os.path.join(scratch_dir, f"edge-{len(first)}-{len(later)}")
+    everything = _history(spark, first + later)
+    loaded = ingest.load_history_frame(everything.where(F.col("post_id") < len(first)), f"{out}/c", f"{out}/q")
+    assert loaded.count() == sum(d is not None for d in first)
+    for _ in range(2):
+        merged = ingest.merge_posting_history(
+            everything.where(F.col("post_id") >= len(first)), f"{out}/c", f"{out}/q", "000000000001"
+        )
+        assert merged.count() == sum(d is not None for d in first + later)
+        assert ingest.read_quarantine(spark, f"{out}/q").count() == sum(d is None for d in first + later)

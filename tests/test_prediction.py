@@ -132,3 +132,13 @@ def test_category_index_and_one_hot_golden(spark):
     hot = {r.influencer_id: r.one_hot for r in ft.one_hot(rows, index, k).collect()}
     assert hot[3] == [1.0, 0.0, 0.0] and hot[2] == [0.0, 1.0, 0.0] and hot[1] == [0.0, 0.0, 1.0]
     assert hot[5] == [0.0, 0.0, 0.0] and hot[6] == [0.0, 0.0, 0.0]
+
+
+def test_labels_of_one_class_still_give_probabilities(spark):
+    rows = [(i, 0, i % 5, i % 3, "train" if i % 4 else "test") for i in range(40)]
+    examples = spark.createDataFrame(
+        rows, "influencer_id bigint, label int, num_interests int, num_languages int, split string"
+    )
+    trained = pr.fit_and_score(examples, pr.BASIC_FEATURES, pr.forest(num_trees=2))
+    assert {r.probability for r in trained.scored.collect()} == {0.0}
+    assert trained.n_test == 10 and trained.test_auc is None

@@ -1,8 +1,6 @@
-import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 
-from reachlens.functions.text import murmur3_32, whitespace_tokens
 from reachlens.operators import text as tx
 from reachlens.plans import text as plans
 from tests.helpers import assert_same_rows, data_dir, duck_rows
@@ -43,9 +41,6 @@ def test_golden_text_cases(spark):
     assert kept[1] == ["", "", "b", "c"]
     clean = {r.post_id: r.message for r in tx.clean_messages(df).collect()}
     assert clean[5] == "x y   it's #d-e " and clean[4] is None
-    sql_tokens = {r.post_id: r.t for r in df.where("message is not null").select(
-        "post_id", whitespace_tokens("message").alias("t")).collect()}
-    assert sql_tokens == toks
 
 
 def test_vocabulary_and_idf_golden(spark):
@@ -60,7 +55,7 @@ def test_vocabulary_and_idf_golden(spark):
     assert w[(1, 0)] == pytest.approx(0.223144, abs=1e-6)
 
 
-def test_murmur_buckets_match_hashing_tf(spark):
+def test_long_form_matches_hashed_vectors(spark):
     d = data_dir("odd")
     kept = tx.kept_posts(spark.read.parquet(f"{d}/fb_posts.parquet"))
     longform = {(r.post_id, r.bucket): r["count"] for r in tx.hashed_term_counts(kept).collect()}
@@ -70,7 +65,6 @@ def test_murmur_buckets_match_hashing_tf(spark):
         for i, v in zip(r.v.indices, r.v.values):
             expected[(r.post_id, int(i))] = int(v)
     assert longform == expected
-    assert list(np.mod(murmur3_32(["spark", "data"]).astype(np.int64), 1000)) == [286, 695]
 
 
 def test_approx_distinct_words_close(spark):
@@ -90,11 +84,3 @@ def test_split_and_min_token_golden(spark):
     posts = spark.createDataFrame([(1, 1, nine), (2, 1, ten)], "post_id bigint, page_id bigint, message string")
     kept = {r.post_id: r.n_tokens for r in tx.kept_posts(posts).collect()}
     assert kept == {2: 10}
-
-
-def test_hash_bucket_null_token(spark):
-    from reachlens.functions.text import hash_bucket
-
-    df = spark.createDataFrame([("spark",), (None,), ("data",)], "t string")
-    got = [r.b for r in df.select(hash_bucket("t", 1000).alias("b")).collect()]
-    assert got == [286, None, 695]
