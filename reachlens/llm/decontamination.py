@@ -96,7 +96,7 @@ class _Windows:
             return
         at = np.minimum(np.searchsorted(terms, self.terms), len(terms) - 1)
         begins, ends = segment["posting_starts"][at], segment["posting_starts"][at + 1]
-        counts = np.where(terms[at] == self.terms, ends - begins, 0)
+        counts = np.where(terms[at] == self.terms, ends - begins, 0).astype(np.int64)
         inside = np.arange(self.words.shape[1]) < self.lengths[:, None]
         frequency = np.where(inside, counts[self.term_of], np.iinfo(np.int64).max)
         starts = segment["word_starts"]
