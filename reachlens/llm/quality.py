@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reachlens.llm.storage import lookup_side, stored
 
+# A power of two.
 BUCKETS = 4096
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -29,55 +30,59 @@ _SYMBOLS = "#*$%&|<>"
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
-    """Adds ``words``, the runs of anything but white space; none for a null text."""
+    """Adds ``words``, the runs of anything but white space, and ``hashes``; none for a null text."""
     split = F.split(F.coalesce("text", F.lit("")), _WHITE)
-    return docs.withColumn("words", F.filter(split, lambda w: w != ""))
+    docs = docs.withColumn("words", F.filter(split, lambda w: w != ""))
+    return docs.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
 
 
-def _ngram_buckets(words: Column) -> Column:
-    """Buckets of the lower-case words and of each two neighbours."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(F.lower(w)), F.lit(BUCKETS)).cast("int"))
-    pair = F.transform(
-        words,
-        lambda w, i: F.pmod(
-            F.xxhash64(F.lower(w), F.lower(F.coalesce(F.get(words, i + 1), F.lit("")))), F.lit(BUCKETS)
-        ).cast("int"),
-    )
+def _ngram_buckets(hashes: Column) -> Column:
+    """Buckets of the words and of each two neighbours."""
+    last = F.lit(BUCKETS - 1)
+    single = F.transform(hashes, lambda h: h.bitwiseAND(last))
+    pair = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)).bitwiseAND(last))
     return F.concat(single, pair)
 
 
-def _coded_windows(words: Column) -> Column:
+def _coded_windows(hashes: Column) -> Column:
     """Each 3-word window as one number, its hash's upper bits above its position, sorted.
 
     Equal windows are neighbours in that order.
     """
 
     def numbered(w: Column, i: Column) -> Column:
-        code = F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))
+        code = F.xxhash64(w, F.get(hashes, i + 1), F.get(hashes, i + 2))
         return F.shiftleft(F.shiftright(code, _POSITION_BITS), _POSITION_BITS).bitwiseOR(i.cast("long"))
 
-    heads = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
+    heads = F.slice(hashes, 1, F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0)))
     return F.sort_array(F.transform(heads, numbered))
 
 
 def with_rule_counts(docs: DataFrame) -> DataFrame:
     """Adds the counts that the rules use, and ``base_failed``, to ``docs`` (doc_id, text)."""
     rows = _with_words(docs.select("doc_id", "text"))
-    rows = rows.withColumn("coded", _coded_windows(F.col("words")))
+    rows = rows.withColumn("coded", _coded_windows(F.col("hashes")))
 
     def place(x: Column) -> Column:
         return x.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).cast("int")
 
+    def alike(x: Column, y: Column) -> Column:
+        return F.coalesce(F.shiftright(x.bitwiseXOR(y), _POSITION_BITS) == 0, F.lit(False))
+
     def same(x: Column, y: Column) -> Column:
-        # The words are compared as well, so a hash collision doesn't count.
-        equal = F.shiftright(x, _POSITION_BITS) == F.shiftright(y, _POSITION_BITS)
+        equal = alike(x, y)
         for j in range(REPEAT_WINDOW):
             equal &= F.get("words", place(x) + j) == F.get("words", place(y) + j)
         return F.coalesce(equal, F.lit(False))
 
-    twice = F.filter(
-        "coded", lambda x, i: same(x, F.get("coded", i - 1)) | same(x, F.get("coded", i + 1))
-    )
+    def beside(column: str, test) -> Column:
+        return F.filter(
+            column, lambda x, i: test(x, F.get(column, i + 1)) | test(x, F.get(column, i - 1))
+        )
+
+    # Few windows have a neighbour of equal hash; of these the words are compared as well.
+    rows = rows.withColumn("alike", beside("coded", alike))
+    twice = beside("alike", same)
     rows = rows.withColumn("twice", F.sort_array(F.transform(twice, place)))
     # A repeated window adds the words up to the next one, three at most.
     added = F.transform(
@@ -92,7 +97,7 @@ def with_rule_counts(docs: DataFrame) -> DataFrame:
     n_words = F.size("words").cast("long")
     rows = rows.select(
         "doc_id",
-        "words",
+        "hashes",
         n_words.alias("n_words"),
         F.length(F.translate(text, white, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -110,7 +115,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     marked = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()
     rows = _with_words(docs.select("doc_id", "text")).join(lookup_side(stored(marked)), "doc_id", "left")
     counts = (
-        rows.select("trusted", F.explode(_ngram_buckets(F.col("words"))).alias("bucket"))
+        rows.select("trusted", F.explode(_ngram_buckets(F.col("hashes"))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.count("trusted").alias("t"))
         .collect()
@@ -123,13 +128,13 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return [round(math.log(y / t) - math.log(x / n), 6) for x, y in zip(raw, target)]
 
 
-def _score(words: Column, weights: list[float]) -> Column:
+def _score(hashes: Column, weights: list[float]) -> Column:
     """Mean weight of a document's n-grams; 0 without words."""
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
     total = F.aggregate(
-        _ngram_buckets(words), F.lit(0.0), lambda total, bucket: total + F.get(table, bucket)
+        _ngram_buckets(hashes), F.lit(0.0), lambda total, bucket: total + F.get(table, bucket.cast("int"))
     )
-    return F.when(F.size(words) > 0, total / (2 * F.size(words))).otherwise(F.lit(0.0))
+    return F.when(F.size(hashes) > 0, total / (2 * F.size(hashes))).otherwise(F.lit(0.0))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -141,7 +146,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     trusted documents the rules alone decide. Null and empty texts have no words and fail.
     """
     weights = bucket_weights(docs, trusted)
-    judged = with_rule_counts(docs).withColumn("score", _score(F.col("words"), weights)).drop("words")
+    judged = with_rule_counts(docs).withColumn("score", _score(F.col("hashes"), weights)).drop("hashes")
     judged = stored(judged)
     good = judged.where("not base_failed").join(
         lookup_side(stored(trusted.select("doc_id").distinct())), "doc_id", "left_semi"
