@@ -2,8 +2,8 @@
 
 Features are built with Spark ML stages (tokenizer, stop words, a minimum
 length filter, hashed or vocabulary term counts, IDF, L2 normaliser) and the
-fitted feature table is checkpointed once, so the k-means iterations and every
-later step read it instead of re-tokenising the posts. Only model parameters
+term counts are checkpointed once, so the k-means iterations and every
+later step read them instead of re-tokenising the posts. Only model parameters
 (k centres, k cluster sizes) and the bounded vocabulary reach the driver.
 """
 
@@ -75,13 +75,21 @@ def featurize(
     min_tokens: int = tx.DEFAULT_MIN_TOKENS,
     vocabulary: list[str] | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fits the feature stages and returns them with the checkpointed feature table."""
+    """Fits the feature stages and returns them with the feature table.
+
+    The posts are tokenised once: their term counts are checkpointed, and the
+    weights are fitted on and applied to that table.
+    """
     prepared = prepared_posts(posts)
-    model = Pipeline(stages=feature_stages(buckets, min_tokens, vocabulary)).fit(prepared)
-    features = config.checkpoint(
-        model.transform(prepared).select("post_id", "page_id", "message", "features")
+    stages = feature_stages(buckets, min_tokens, vocabulary)
+    first_fitted = next(i for i, stage in enumerate(stages) if isinstance(stage, IDF))
+    counting = PipelineModel(stages[:first_fitted])
+    counted = config.checkpoint(
+        counting.transform(prepared).select("post_id", "page_id", "message", "tf")
     )
-    return model, features
+    weighting = Pipeline(stages=stages[first_fitted:]).fit(counted)
+    features = weighting.transform(counted).select("post_id", "page_id", "message", "features")
+    return PipelineModel(counting.stages + weighting.stages), features
 
 
 def non_zero(features: DataFrame, col: str = "features") -> DataFrame:

@@ -9,6 +9,8 @@ from reachlens.operators import clustering as cl
 from reachlens.operators import text as tx
 from reachlens.sources.tables import read_table, write_table
 
+SELECTED_POSTS = "selected_posts"
+
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fb_posts")
@@ -74,13 +76,16 @@ def cluster_and_export_posts(
     """Clusters the posts, saves sizes and centres, and exports the chosen clusters.
 
     The exported table (post_id, page_id, message, cluster) is written in
-    ``n_files`` files below ``out_dir`` and is the input of the topic job.
+    ``n_files`` files below ``out_dir`` and published as :data:`SELECTED_POSTS`,
+    the name by which the topic job finds the latest export.
     """
     result = fit_post_clusters(spark, data_dir)
     out = out_dir or config.run_path(spark, "cluster_and_export_posts")
     write_table(result.sizes, f"{out}/cluster_sizes")
     write_table(result.centers, f"{out}/cluster_centers")
-    return cl.export_clusters(
+    exported = cl.export_clusters(
         result.assignments, clusters, f"{out}/selected_posts", n_files,
         columns=("post_id", "page_id", "message", "cluster"),
     )
+    config.publish(spark, SELECTED_POSTS, f"{out}/selected_posts")
+    return exported

@@ -37,14 +37,16 @@ def topic_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 def topic_model_posts(
     spark: SparkSession,
     data_dir: str,
-    posts: DataFrame | None = None,
+    posts: DataFrame | str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Topic mixture and dominant topic per post; topic words and sizes saved as tables.
 
-    ``posts`` is the table the clustering export wrote; by default every
-    distinct post with a message.
+    ``posts`` is the table the clustering export wrote, or the name it was
+    published by; by default every distinct post with a message.
     """
+    if isinstance(posts, str):
+        posts = config.published(spark, posts)
     source = posts if posts is not None else topic_input(spark, data_dir)
     model = tp.fit_topics(source)
     out = out_dir or config.run_path(spark, "topic_model_posts")

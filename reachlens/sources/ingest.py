@@ -38,23 +38,11 @@ def invalid_reason(start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> Colu
     )
 
 
-def split_valid(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantined)``, each with one row per ``post_id``.
-
-    Rows sharing a ``post_id`` are identical, so a post is either valid or
-    quarantined as a whole. Quarantined rows carry a ``reason``.
-    """
-    tagged = history.dropDuplicates(["post_id"]).withColumn("reason", invalid_reason())
-    valid = tagged.where(F.col("reason").isNull()).select(*HISTORY_COLUMNS)
-    quarantined = tagged.where(F.col("reason").isNotNull())
-    return valid, quarantined
-
-
 def write_batch(df: DataFrame, path: str, batch: str) -> None:
     """Writes ``df`` as partition ``ingest_batch=batch`` of the table at ``path``.
 
-    Other partitions are untouched; this partition is replaced atomically at
-    commit, so writing the same batch twice leaves one copy.
+    Other partitions are untouched; this partition is replaced at commit, so
+    writing the same batch twice leaves one copy.
     """
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch))
@@ -128,8 +116,9 @@ def merge_posting_history(
     the same rows, so it changes nothing.
     """
     spark = batch.sparkSession
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    valid, quarantined = split_valid(batch)
+    tagged = batch.dropDuplicates(["post_id"]).withColumn("reason", invalid_reason())
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    valid, quarantined = tagged.where("reason is null"), tagged.where("reason is not null")
     existing = _stored(spark, clean_path).where(F.col(BATCH_COLUMN) != batch_name)
     fresh = valid.join(existing.select("post_id"), "post_id", "left_anti").select(*HISTORY_COLUMNS)
     held = _stored(spark, quarantine_path).where(F.col(BATCH_COLUMN) != batch_name)
@@ -138,7 +127,7 @@ def merge_posting_history(
         write_batch(fresh, clean_path, batch_name)
         write_batch(new_held, quarantine_path, batch_name)
     finally:
-        batch.unpersist()
+        tagged.unpersist()
     return read_clean(spark, clean_path)
 
 

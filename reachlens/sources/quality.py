@@ -77,7 +77,16 @@ def quality_report(
     """
     date = F.col("post_date")
     history_groups = _row_groups(history)
-    post_groups = _row_groups(posts)
+    # A message takes part as its hash and flags, so its text is never shuffled.
+    message = F.col("message")
+    post_groups = _row_groups(
+        posts.select(
+            *[c for c in posts.columns if c != "message"],
+            F.xxhash64(message).alias("message_hash"),
+            message.isNull().alias("null_message"),
+            message.rlike(BLANK_PATTERN).alias("blank_message"),
+        )
+    )
     single = F.lit(1).alias("_c")
     parts = [
         _grouped_checks(
@@ -112,8 +121,8 @@ def quality_report(
             post_groups,
             "fb_posts",
             {
-                "null_message": F.col("message").isNull(),
-                "blank_message": F.col("message").rlike(BLANK_PATTERN),
+                "null_message": F.col("null_message"),
+                "blank_message": F.col("blank_message"),
             },
             repeats=True,
         ),

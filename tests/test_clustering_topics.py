@@ -85,6 +85,16 @@ def test_export_reads_back(spark, scratch_dir):
     assert set(r.cluster for r in out.collect()) <= {0, 1}
 
 
+def test_topic_job_finds_the_latest_export_by_name(spark):
+    d = data_dir("sf0.001")
+    plans.cluster_and_export_posts(spark, d, clusters=(0, 1))
+    latest = plans.cluster_and_export_posts(spark, d, clusters=(0,))
+    topics = topic_plans.topic_model_posts(spark, d, posts=plans.SELECTED_POSTS)
+    assert {r.post_id for r in topics.select("post_id").collect()} == {
+        r.post_id for r in latest.select("post_id").collect()
+    }
+
+
 def test_topic_model_laws(spark):
     d = data_dir("sf0.001")
     posts = topic_plans.topic_input(spark, d)
