@@ -7,9 +7,15 @@ occurs. It keeps the original's format: digits stay digits, letters keep
 their case and script, separators and a phone's country code stay, and a name
 keeps the gender of its title.
 
+Given names and surnames are replaced one by one, so "Mr John Smith" and "Mr Smith"
+stay one person. Once a text has a name after a title, its other mentions there
+are replaced as well, such as a plain "Smith", "John Smith" or "Smith's". Any word spelled
+like the name with a capital counts as a mention.
+
 Two values must not become one, and a replacement must not be another person's real
 value. Spark collects the corpus's distinct values, compares them with all
-replacements, and has the few that collide replaced by the next candidate.
+replacements, and has the few that collide replaced by the next candidate. Only a
+given name may be one that others have.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -54,26 +61,102 @@ _SYLLABLES = {
     "latin": "bar bel dor fen gar hol kel lan mar nor pel ran sel tor vel win".split(),
     "cyrillic": "бар бел дор фен гар хол кел лан мар нор пел ран сел тор вел вин".split(),
 }
-_NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zà-öø-ÿа-яё'’-]+"
-_TITLED = re.compile(rf"\b(?P<title>{'|'.join(sorted(TITLES, key=len, reverse=True))})\b\.? (?P<name>{_NAME}(?: {_NAME})?)")
+# Words between a title or given name and the surname, which stay.
+_DEGREE = r"(?:(?:Dr|Prof|Dipl|Ing|Mag)\b\.? )"
+_PARTICLE = r"(?:(?:(?:von|van|zu)(?: de[rmn]?)?|vom|zur|de(?: l[ao]s?)?|del|della|di|da|dos|du|bin|ten|ter) |[dl]['’])"
+_LOWER = "".join(c for c in map(chr, range(0x10000)) if c.islower())
+_LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
+_TITLE = "|".join(sorted(TITLES, key=len, reverse=True))
+# A capital (or a letter of a script without case) and more letters, but no title and no "Jr".
+_NAME_WORD = rf"(?!(?:{_TITLE}|Jr|II|III|IV)\b)(?![{_LOWER}])[^\W\d_]{_LETTER}*(?:['’](?!s\b){_LETTER}+)*"
+# One space or hyphen, or the full stop of an initial.
+_JOINT = r"(?:(?<=\b\w)\. ?|[ \u00a0-])"
+_TITLED = re.compile(
+    rf"\b(?P<title>{_TITLE})\b\.?[ \u00a0]{_DEGREE}*(?P<name>{_PARTICLE}*{_NAME_WORD}(?:{_JOINT}{_PARTICLE}*{_NAME_WORD})*)"
+)
+_WORD = re.compile(rf"(?<!\w){_NAME_WORD}")
+_JOINED = re.compile(rf"{_JOINT}{_PARTICLE}*")
+# What a mention may add to a name: a genitive or plural s, Russian cases.
+_ENDINGS = ("s", "ым", "ом", "ой", "а", "у", "е", "ы")
+_ENDING_FROM = 4
+
+
+class Entity(NamedTuple):
+    """Personal data at ``text[start:end]``; ``parts`` are what is replaced, each with its kind and value."""
+
+    start: int
+    end: int
+    type: str
+    parts: list[tuple[int, int, str, str]]
+
+
+def _known(word: str, names: dict[str, tuple[str, str]]) -> str | None:
+    """The name in ``names`` that a word mentions, with or without an ending."""
+    if word in names:
+        return word
+    for ending in _ENDINGS:
+        stem = word.removesuffix(ending)
+        if stem != word and len(stem) >= _ENDING_FROM and stem in names:
+            return stem
+    return None
+
+
+def _find_names(text: str) -> list[Entity]:
+    """Names after a title, and the other mentions of their words."""
+    found: list[Entity] = []
+    # The type and the kind of each name's word; a surname comes before a given name.
+    names: dict[str, tuple[str, str]] = {}
+    for titled in _TITLED.finditer(text):
+        gender = TITLES[titled["title"]]
+        words = list(_WORD.finditer(text, *titled.span("name")))
+        parts = []
+        for i, word in enumerate(words):
+            value = word[0].lower()
+            kind = "surname" if i == len(words) - 1 else f"given {gender}"
+            kind = "initial" if len(value) == 1 and value.upper() != value else kind
+            parts.append((*word.span(), kind, value))
+            if kind != "initial" and (value not in names or (kind == "surname" != names[value][1])):
+                names[value] = (f"name {gender}", kind)
+        found.append(Entity(*titled.span("name"), f"name {gender}", parts))
+    if not found:
+        return found
+    titles = iter([*found, None])
+    title = next(titles)
+    mentions: list[Entity] = []
+    for word in _WORD.finditer(text):
+        while title and title.end <= word.start():
+            title = next(titles)
+        name = _known(word[0].lower(), names)
+        if name is None or (title and title.start <= word.start()):
+            continue
+        type_, kind = names[name]
+        part = (word.start(), word.start() + len(name), kind, name)
+        if mentions and _JOINED.fullmatch(text, mentions[-1].end, part[0]):
+            before = mentions.pop()
+            mentions.append(Entity(before.start, part[1], before.type, [*before.parts, part]))
+        else:
+            mentions.append(Entity(part[0], part[1], type_, [part]))
+    return found + mentions
 
 
-def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """``(start, end, type)`` of personal data in a text, in order and without overlap.
+def find_entities(text: str) -> list[Entity]:
+    """The personal data in a text, in order and without overlap.
 
     The type of a name includes its gender.
     """
     found = []
     if _DIGIT_OR_AT.search(text):
-        found = [(m.start(), m.end(), m.lastgroup) for m in _NUMERIC.finditer(text)]
-    names = [(*m.span("name"), f"name {TITLES[m['title']]}") for m in _TITLED.finditer(text)]
+        found = [
+            Entity(*m.span(), m.lastgroup, [(*m.span(), m.lastgroup, m[0])]) for m in _NUMERIC.finditer(text)
+        ]
+    names = _find_names(text)
     if not names:
         return found
     taken, last = [], 0
-    for start, end, kind in sorted(found + names):
-        if start >= last:
-            taken.append((start, end, kind))
-            last = end
+    for entity in sorted(found + names):
+        if entity.start >= last:
+            taken.append(entity)
+            last = entity.end
     return taken
 
 
@@ -92,21 +175,36 @@ class _Stream:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The ``attempt``-th replacement for a value: the same type and format, never the value itself."""
+    """The ``attempt``-th replacement for a value: the same type and format, never the value itself.
+
+    Words of names are lower-case.
+    """
+    draw = attempt
     while True:
-        made = _surrogate(_Stream(key, kind, value, attempt), kind, value)
+        made = _surrogate(_Stream(key, kind, value, draw), kind, value, attempt)
         if made != value:
             return made
-        attempt += 1_000_003
+        draw += 1_000_003
 
 
-def _surrogate(random: _Stream, kind: str, value: str) -> str:
-    if kind.startswith("name"):
+def _initial(key: bytes, letter: str) -> str:
+    """Another letter; different letters of an alphabet get different ones."""
+    first, n = ("а", 32) if "а" <= letter <= "я" else ("a", 26)
+    shift = 1 + _Stream(key, "initial", first).below(n - 1)
+    return chr(ord(first) + (ord(letter) - ord(first) + shift) % n)
+
+
+def _surrogate(random: _Stream, kind: str, value: str, attempt: int) -> str:
+    if kind == "initial":
+        return _initial(random.key, value)
+    if kind == "surname" or kind.startswith("given"):
         script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
         syllables = _SYLLABLES[script]
-        given = GIVEN_NAMES[script, kind.split()[1]]
-        surname = "".join(syllables[random.below(len(syllables))] for _ in range(4)).capitalize()
-        return f"{given[random.below(len(given))]} {surname}" if " " in value else surname
+        start, more = "", 4
+        if kind != "surname":
+            given = GIVEN_NAMES[script, kind.split()[1]]
+            start, more = given[random.below(len(given))].lower(), 2 * attempt
+        return start + "".join(syllables[random.below(len(syllables))] for _ in range(more))
     if kind == "ip":
         return ".".join(str(1 + random.below(254)) for _ in range(4))
     keep = re.match(r"\+\d{1,3}(?=\D)", value).end() if re.match(r"\+\d{1,3}\D", value) else 0
@@ -139,7 +237,7 @@ def entity_table(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = {(kind, t[a:b]) for t in batch["text"] if t for a, b, kind in find_entities(t)}
+            seen = {p[2:] for t in batch["text"] if t for e in find_entities(t) for p in e.parts}
             yield pd.DataFrame(sorted(seen), columns=["type", "value"])
 
     return docs.select("text").mapInPandas(find, "type string, value string").distinct()
@@ -152,6 +250,8 @@ def colliding_values(entities: DataFrame, key: bytes) -> dict[tuple[str, str], i
     replacement of a value that comes first by type and text. With replacements
     drawn from large ranges these are few; only they reach the driver.
     """
+    # An initial's replacement is unique by itself.
+    entities = entities.where("type != 'initial'")
     attempts: dict[tuple[str, str], int] = {}
     while True:
         current = dict(attempts)
@@ -162,10 +262,11 @@ def colliding_values(entities: DataFrame, key: bytes) -> dict[tuple[str, str], i
                 yield batch.assign(made=[surrogate(key, *p, current.get(p, 0)) for p in pairs])
 
         made = stored(entities.mapInPandas(replace, "type string, value string, made string"))
-        real = entities.select(F.col("value").alias("made")).distinct().withColumn("real", F.lit(True))
+        real = entities.where("type not like 'given%'").select(F.col("value").alias("made")).distinct().withColumn("real", F.lit(True))
         first = made.groupBy("made").agg(F.min(F.struct("type", "value")).alias("first"), F.count("*").alias("n"))
         taken = first.join(real, "made", "left").where("n > 1 or real")
-        again = made.join(taken, "made").where(F.col("real") | (F.struct("type", "value") != F.col("first")))
+        other = F.col("real").isNotNull() & ~F.col("type").startswith("given")
+        again = made.join(taken, "made").where(other | (F.struct("type", "value") != F.col("first")))
         rows = again.select("type", "value").collect()
         if not rows:
             return attempts
@@ -173,6 +274,10 @@ def colliding_values(entities: DataFrame, key: bytes) -> dict[tuple[str, str], i
             attempts[row.type, row.value] = attempts.get((row.type, row.value), 0) + 1
 
 
+def _in_case_of(word: str, made: str) -> str:
+    return made.upper() if word.isupper() else made.capitalize()
+
+
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``entities``: their type, start and length.
 
@@ -192,13 +297,20 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             rows = []
             for text in texts:
                 parts, entities, last, length = [], [], 0, 0
-                for start, end, kind in find_entities(text) if text else ():
-                    value = text[start:end]
-                    made = surrogate(key, kind, value, again.get((kind, value), 0))
-                    parts += (text[last:start], made)
-                    length += start - last
-                    entities.append({"type": kind, "start": length, "length": len(made)})
-                    length, last = length + len(made), end
+                for entity in find_entities(text) if text else ():
+                    length += entity.start - last
+                    parts.append(text[last : entity.start])
+                    last, new = entity.start, []
+                    for start, end, kind, value in entity.parts:
+                        made = surrogate(key, kind, value, again.get((kind, value), 0))
+                        if entity.type.startswith("name"):
+                            made = _in_case_of(text[start:end], made)
+                        new += (text[last:start], made)
+                        last = end
+                    new = "".join([*new, text[last : entity.end]])
+                    parts.append(new)
+                    entities.append({"type": entity.type, "start": length, "length": len(new)})
+                    length, last = length + len(new), entity.end
                 rows.append(("".join([*parts, text[last:]]) if parts else text, entities))
             yield pd.DataFrame(rows, columns=["text", "entities"])
 

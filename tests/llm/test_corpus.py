@@ -201,6 +201,21 @@ def test_surrogates_keep_type_and_tell_values_apart(spark):
     assert found[4][0][1].split()[0] in pii.GIVEN_NAMES["latin", "female"]
 
 
+def test_mentions_of_a_name_stay_one_person(spark):
+    # Made-up people.
+    text = "Mr John Ronald Smith came. Later Mr Smith, then John Smith and SMITH's dog. Frau von Dvořák-Łęcka; Dvořák. Mr J. Poe"
+    docs = spark.createDataFrame([(1, text), (2, "Mrs Smith, blacksmith")], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in pii.replace_personal_data(docs, b"k").collect()}
+    form = r"Mr (\w+) \w+ (\w+) came\. Later Mr (\w+), then (\w+) (\w+) and (\w+)'s dog\. Frau von (\w+)-\w+; (\w+)\. Mr \w\. \w+"
+    john, smith, *others, name, again = re.fullmatch(form, got[1].text).groups()
+    assert others == [smith, john, smith, smith.upper()] and name == again
+    assert not re.search("john|ronald|smith|dvo|řák|cka|poe", got[1].text.lower())
+    assert got[2].text == f"Mrs {smith}, blacksmith"
+    assert [got[1].text[e.start : e.start + e.length] for e in got[1].entities][:3] == [
+        re.match(r"Mr (.*?) came", got[1].text)[1], smith, f"{john} {smith}"
+    ]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         "<html><header>Site</header><div class=menu>Home</div><div class='post-{n}'><h1>A &amp; B</h1><p>First  <b>one</b>"
