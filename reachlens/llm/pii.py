@@ -13,9 +13,9 @@ are replaced as well, such as a plain "Smith", "John Smith" or "Smith's". Any wo
 like the name with a capital counts as a mention.
 
 Two values must not become one, and a replacement must not be another person's real
-value. Spark collects the corpus's distinct values, compares them with all
-replacements, and has the few that collide replaced by the next candidate. Only a
-given name may be one that others have.
+value. Spark gathers the corpus's distinct values, compares them with all
+replacements, and gives those that collide the next candidate, from a larger range
+each time. Only a given name may be one that others have.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.llm.storage import stored
+from reachlens.llm.storage import lookup_side, stored
 
 _PATTERNS = {
     "email": r"[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -43,6 +43,8 @@ _PATTERNS = {
 }
 _NUMERIC = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
+# After so many taken replacements a value's next ones are a character longer, and so on.
+LONGER_FROM = 4
 
 # Titles by the gender they tell, and given names that replace those after them.
 _FEMALE, _MALE = "female", "male"
@@ -177,7 +179,8 @@ class _Stream:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The ``attempt``-th replacement for a value: the same type and format, never the value itself.
 
-    Words of names are lower-case.
+    Later attempts draw from larger ranges, so free replacements never run out. Words
+    of names are lower-case.
     """
     draw = attempt
     while True:
@@ -200,7 +203,7 @@ def _surrogate(random: _Stream, kind: str, value: str, attempt: int) -> str:
     if kind == "surname" or kind.startswith("given"):
         script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
         syllables = _SYLLABLES[script]
-        start, more = "", 4
+        start, more = "", 4 + 2 * attempt
         if kind != "surname":
             given = GIVEN_NAMES[script, kind.split()[1]]
             start, more = given[random.below(len(given))].lower(), 2 * attempt
@@ -211,6 +214,11 @@ def _surrogate(random: _Stream, kind: str, value: str, attempt: int) -> str:
     domain = value.index("@") if kind == "email" else len(value)
     hexadecimal = kind == "secret" and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value)
     made = []
+    # Short values have few replacements of their length.
+    if attempt >= LONGER_FROM:
+        longer = attempt // LONGER_FROM
+        value = "a" * longer + value if kind == "email" else value + "0" * longer
+        domain += longer
     for i, c in enumerate(value):
         if i < keep or (kind == "email" and i > domain and "." not in value[i:]):
             made.append(c)
@@ -233,45 +241,58 @@ def _surrogate(random: _Stream, kind: str, value: str, attempt: int) -> str:
 
 
 def entity_table(docs: DataFrame) -> DataFrame:
-    """``(type, value)``: the distinct personal data in ``text`` of all documents."""
+    """``(text_key, type, value)``: the personal data in each ``text``, named by its xxhash64."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = {p[2:] for t in batch["text"] if t for e in find_entities(t) for p in e.parts}
-            yield pd.DataFrame(sorted(seen), columns=["type", "value"])
+            seen = {
+                (text_key, kind, value)
+                for text_key, text in zip(batch["text_key"], batch["text"])
+                for entity in find_entities(text)
+                for _, _, kind, value in entity.parts
+            }
+            yield pd.DataFrame(sorted(seen), columns=["text_key", "type", "value"])
 
-    return docs.select("text").mapInPandas(find, "type string, value string").distinct()
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+    return texts.mapInPandas(find, "text_key long, type string, value string")
 
 
-def colliding_values(entities: DataFrame, key: bytes) -> dict[tuple[str, str], int]:
-    """The values whose first replacement collides, with the attempt to use instead.
+def colliding_values(entities: DataFrame, key: bytes) -> DataFrame:
+    """``(type, value, attempt)``: values whose first replacement collides, with the attempt to use.
 
     A replacement collides with a real value of the corpus, or with the
-    replacement of a value that comes first by type and text. With replacements
-    drawn from large ranges these are few; only they reach the driver.
+    replacement of a value that comes first by attempt, type and text. ``entities`` are
+    the distinct ``(type, value)``.
     """
+
+    def replace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = zip(batch["type"], batch["value"], batch["attempt"])
+            yield batch.assign(made=[surrogate(key, *row) for row in rows])
+
+    def replaced(values: DataFrame) -> DataFrame:
+        return values.mapInPandas(replace, "type string, value string, attempt int, made string")
+
     # An initial's replacement is unique by itself.
     entities = entities.where("type != 'initial'")
-    attempts: dict[tuple[str, str], int] = {}
+    real = entities.where("type not like 'given%'").select(F.col("value").alias("made"), F.lit(True).alias("real"))
+    real = real.distinct()
+    made = stored(replaced(entities.withColumn("attempt", F.lit(0))))
+    rank = F.struct("attempt", "type", "value")
     while True:
-        current = dict(attempts)
-
-        def replace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                pairs = zip(batch["type"], batch["value"])
-                yield batch.assign(made=[surrogate(key, *p, current.get(p, 0)) for p in pairs])
-
-        made = stored(entities.mapInPandas(replace, "type string, value string, made string"))
-        real = entities.where("type not like 'given%'").select(F.col("value").alias("made")).distinct().withColumn("real", F.lit(True))
-        first = made.groupBy("made").agg(F.min(F.struct("type", "value")).alias("first"), F.count("*").alias("n"))
-        taken = first.join(real, "made", "left").where("n > 1 or real")
-        other = F.col("real").isNotNull() & ~F.col("type").startswith("given")
-        again = made.join(taken, "made").where(other | (F.struct("type", "value") != F.col("first")))
-        rows = again.select("type", "value").collect()
-        if not rows:
-            return attempts
-        for row in rows:
-            attempts[row.type, row.value] = attempts.get((row.type, row.value), 0) + 1
+        first = made.groupBy("made").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+        taken = stored(first.join(real, "made", "left").where("n > 1 or real"))
+        if taken.isEmpty():
+            return made.where("attempt > 0").select("type", "value", "attempt")
+        both = made.join(lookup_side(taken), "made", "left")
+        again = F.col("n").isNotNull() & (
+            (F.col("real").isNotNull() & ~F.col("type").startswith("given")) | (rank != F.col("first"))
+        )
+        both = stored(both.select("type", "value", "attempt", "made", again.alias("again")))
+        if both.where("again").isEmpty():
+            return made.where("attempt > 0").select("type", "value", "attempt")
+        next_ = both.where("again").select("type", "value", (F.col("attempt") + 1).alias("attempt"))
+        made = stored(both.where("not again").drop("again").union(replaced(next_)))
 
 
 def _in_case_of(word: str, made: str) -> str:
@@ -287,15 +308,19 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     different values get different ones. Other columns pass through; one named
     ``entities`` is replaced.
     """
-    attempts = colliding_values(stored(entity_table(docs)), key)
-    shared = docs.sparkSession.sparkContext.broadcast(attempts)
+    found = stored(entity_table(docs))
+    again = stored(colliding_values(found.select("type", "value").distinct(), key))
+    # The attempts go to the texts that need them.
+    attempt = F.array("type", "value", F.col("attempt").cast("string"))
+    attempts = found.join(lookup_side(again), ["type", "value"]).groupBy("text_key")
+    attempts = stored(attempts.agg(F.collect_set(attempt).alias("attempts")))
 
     @F.pandas_udf("text string, entities array<struct<type: string, start: int, length: int>>")
-    def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        again = shared.value
-        for texts in batches:
+    def replace(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, retries in batches:
             rows = []
-            for text in texts:
+            for text, retry in zip(texts, retries):
+                again = {} if retry is None else {(kind, value): int(n) for kind, value, n in retry}
                 parts, entities, last, length = [], [], 0, 0
                 for entity in find_entities(text) if text else ():
                     length += entity.start - last
@@ -315,6 +340,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             yield pd.DataFrame(rows, columns=["text", "entities"])
 
     columns = [c for c in docs.columns if c not in ("text", "entities")]
-    return docs.select(*[f"`{c}`" for c in columns], replace("text").alias("new")).select(
-        *[f"`{c}`" for c in columns], "new.text", "new.entities"
+    keyed = docs.select(F.struct(*[f"`{c}`" for c in columns], "text").alias("doc"), F.xxhash64("text").alias("text_key"))
+    new = keyed.join(lookup_side(attempts), "text_key", "left")
+    return new.select("doc", replace("doc.text", "attempts").alias("new")).select(
+        *[F.col(f"doc.`{c}`").alias(c) for c in columns], "new.text", "new.entities"
     )

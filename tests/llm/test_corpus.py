@@ -216,6 +216,15 @@ def test_mentions_of_a_name_stay_one_person(spark):
     ]
 
 
+def test_replacements_never_run_out(spark):
+    # Made-up addresses that take up all of their form, and more given names than there are replacements.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(f"{a}@{b}.test",) for a in letters for b in letters] + [(f"Mr J{a}n Lee",) for a in letters]
+    got = pii.replace_personal_data(spark.createDataFrame(rows, "text string"), b"k").collect()
+    assert len({r.text for r in got}) == len(rows) and not {r.text for r in got} & {text for text, in rows}
+    assert len(pii.surrogate(b"k", "surname", "lee", 3)) > len(pii.surrogate(b"k", "surname", "lee"))
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         "<html><header>Site</header><div class=menu>Home</div><div class='post-{n}'><h1>A &amp; B</h1><p>First  <b>one</b>"
