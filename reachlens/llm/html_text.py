@@ -2,7 +2,8 @@
 
 Every page's containers are scored by the text directly in their blocks, less
 what is in links. Each page votes for its best container's path, written with
-tags and class names without digits, so that pages of one template vote alike. Spark counts
+tags and class names without digits, so that pages of one template vote alike. A container
+within an article or main element stands for all of it, with headline and lead. Spark counts
 the votes per host, and every page is then read again along its host's winning path;
 a page without that path falls back to its own best container.
 """
@@ -40,7 +41,9 @@ _BLOCKS = frozenset(
 )
 _CONTAINERS = frozenset("article body div main section td".split())
 # Elements that never hold the article.
-_FURNITURE = frozenset("aside button dialog footer form head menu nav".split())
+_FURNITURE = frozenset("aside button dialog footer head menu nav".split())
+# Elements that hold all of an article.
+_WHOLE = frozenset("article main".split())
 # Parts of class names, ids and roles that mark what surrounds an article.
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus"
@@ -48,33 +51,57 @@ _FURNITURE_NAME = re.compile(
     r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# The same for what may also head an article.
+_HEADING_NAME = re.compile(r"(?:^|(?<=[\s_-]))(?:banner|header|masthead)(?=$|[\s_-])", re.I)
+# A marked container with the page's main heading is no furniture if it has more than this
+# share of the text, and one without if it has more than the second share.
+HELD_WITH_HEADING, HELD = 0.5, 0.9
 # Ends the element of the same name that is still open.
 _SELF_ENDING = {"p": "p", "li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 
 
-def _blocks(page: str) -> Iterator[tuple[str, str, int]]:
+def _blocks(page: str) -> list[tuple[str, str, int]]:
     """``(path, text, linked)`` of each block of readable text in page order.
 
     ``path`` names the containers around it, ``linked`` counts its characters in links.
+    Containers marked as furniture by their names are left out, unless they hold most of the text.
     """
-    # Open elements: name, whether it is furniture, path.
-    open_: list[tuple[str, bool, str]] = [("", False, "")]
+    blocks = list(_marked_blocks(page))
+    if not any(marks for *_, marks, _ in blocks):
+        return [block[:3] for block in blocks]
+    held: Counter[int] = Counter()
+    headed: set[int] = set()
+    total = 0
+    for _, text, linked, marks, heading in blocks:
+        total += len(text) - min(linked, len(text))
+        for mark in marks:
+            held[mark] += len(text) - min(linked, len(text))
+        if heading:
+            headed.update(marks)
+    kept = {m for m, n in held.items() if n > total * (HELD_WITH_HEADING if m in headed else HELD)}
+    return [block[:3] for block in blocks if kept.issuperset(block[3])]
+
+
+def _marked_blocks(page: str) -> Iterator[tuple[str, str, int, tuple[int, ...], bool]]:
+    """Blocks with the marked containers around them (by position), and whether they are a main heading."""
+    # Open elements: name, whether it is furniture, path, marked containers.
+    open_: list[tuple[str, bool, str, tuple[int, ...]]] = [("", False, "", ())]
     parts: list[str] = []
     linked = links = at = 0
-    block_path = ""
+    place: tuple[str, tuple[int, ...], bool] = ("", (), False)
 
-    def finish() -> Iterator[tuple[str, str, int]]:
+    def finish() -> Iterator[tuple[str, str, int, tuple[int, ...], bool]]:
         nonlocal parts, linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip() if parts else ""
         if text:
-            yield block_path, text, linked
+            yield place[0], text, linked, *place[1:]
         parts, linked = [], 0
 
     for token in _TOKEN.finditer(page):
         if token.start() > at and not open_[-1][1]:
             text = page[at : token.start()]
             if not parts:
-                block_path = open_[-1][2]
+                place = (*open_[-1][2:], open_[-1][0] == "h1")
             parts.append(text)
             if links:
                 linked += len(text)
@@ -105,24 +132,37 @@ def _blocks(page: str) -> Iterator[tuple[str, str, int]]:
             continue
         if name in _SELF_ENDING and open_[-1][0] in _SELF_ENDING[name].split():
             open_.pop()
-        _, furniture, path = open_[-1]
+        _, furniture, path, marks = open_[-1]
         names = " ".join("".join(found) for found in _NAMES.findall(token[4])) if token[4] else ""
+        within = any(f"/{whole}" in path for whole in _WHOLE)
         if name in _CONTAINERS:
-            path += f"/{name}" + "".join(f".{re.sub(r'[0-9]+', '', n)}" for n in sorted(names.split()))
-        heading = name == "header" and "article" not in path
-        furniture = furniture or name in _FURNITURE or heading or (
-            bool(names) and name not in ("html", "body") and bool(_FURNITURE_NAME.search(names))
-        )
-        open_.append((name, furniture, path))
+            path += f"/{name}" + "".join(f".{re.sub(r'[0-9/]+', '', n)}" for n in sorted(names.split()))
+        furniture = furniture or name in _FURNITURE or (name == "header" and not within)
+        telling = _HEADING_NAME.sub("", names) if within else names
+        if name == "form" or (telling and name not in ("html", "body") and _FURNITURE_NAME.search(telling)):
+            marks = (*marks, token.start())
+        open_.append((name, furniture, path, marks))
     if at < len(page) and not open_[-1][1]:
         if not parts:
-            block_path = open_[-1][2]
+            place = (*open_[-1][2:], open_[-1][0] == "h1")
         parts.append(page[at:])
     yield from finish()
 
 
+def _whole(path: str) -> str:
+    """The outermost article or main element around a container, or else the container."""
+    parts = path.split("/")
+    for i, part in enumerate(parts):
+        if part.partition(".")[0] in _WHOLE:
+            return "/".join(parts[: i + 1])
+    return path
+
+
 def _best_path(page: str) -> str | None:
-    """The container whose blocks have the most text outside links, the inner one among equals."""
+    """The container whose blocks have the most text outside links, the inner one among equals.
+
+    Within an article or main element that is all of it.
+    """
     direct: Counter[str] = Counter()
     for path, text, linked in _blocks(page):
         direct[path] += len(text) - 2 * linked
@@ -135,7 +175,7 @@ def _best_path(page: str) -> str | None:
         while inner:
             scores[inner] += score * share
             inner, share = inner.rpartition("/")[0], share * 0.8
-    return max(scores, key=lambda p: (scores[p], len(p), p), default="")
+    return _whole(max(scores, key=lambda p: (scores[p], len(p), p), default=""))
 
 
 def _text_under(page: str, path: str | None) -> str | None:

@@ -238,6 +238,20 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got == {**{i: (want, len(want)) for i in range(3)}, 8: ("", 0), 9: ("", 0), 10: ("plain words", 11)}
 
 
+def test_main_text_is_the_whole_article(spark):
+    body = "<div class=body><p>" + "Long story. " * 40 + "</div>"
+    story = ("Long story. " * 40).strip()
+    pages = {
+        f"<body><p>Ad</p><article class='post comments-open'><header class=entry-header><h1>Head</h1></header><p>Lead</p>{body}"
+        "<div class=comments>Nice!</div></article>": f"Head\nLead\n{story}",
+        f"<body><div class='page has-sidebar'><h1>Head</h1>{story}<div class=sidebar>More</div></div>": f"Head\n{story}",
+        f"<body><div class=text><h1>Head</h1>Short.</div><div class=comments>{'Nice! ' * 9}</div>": "Head\nShort.",
+    }
+    rows = [(i, f"http://{i}.test/", page) for i, page in enumerate(pages)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert [r.text for r in got.orderBy("page_id").collect()] == list(pages.values())
+
+
 def test_held_out_languages_and_toxicity(spark):
     folder = data_dir("sf0.01")
     lang = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
