@@ -10,9 +10,10 @@ reporting, more where somebody is addressed.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,8 @@ STEM_LETTERS = (4, 5)
 # Shorter terms have too many neighbours to accept a wrong letter.
 MISSPELLED_FROM = 5
 MISSPELLED_WEIGHT = 0.45
-# A term with more innocent neighbours is no longer looked for misspelled.
-MAX_INNOCENT = 3
+# Log-likelihood ratio from which a neighbour of a term is shown to be a clean word.
+CLEAN_EVIDENCE = 3.0
 CONTEXT_CHARACTERS = 40
 QUOTED_WEIGHT = 0.4
 ADDRESSED_WEIGHT = 1.3
@@ -44,11 +45,14 @@ _ADDRESSING = frozenset("you your youre u tu te toi vous du dich dein tú eres u
 
 @dataclass
 class Lexicon:
-    """Terms and stems (ending in ``*``) with their weight from 0 to 1, and look-alikes to ignore."""
+    """Terms and stems (ending in ``*``) with their weight from 0 to 1, and look-alikes to ignore.
+
+    ``doubtful`` are look-alikes that count only by the given share.
+    """
 
     terms: dict[str, float]
     innocent: frozenset[str] = frozenset()
-    exact_only: frozenset[str] = frozenset()
+    doubtful: dict[str, float] = field(default_factory=dict)
 
 
 class Matcher:
@@ -60,6 +64,7 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon) -> None:
         self.innocent = lexicon.innocent
+        self.doubtful = lexicon.doubtful
         self.children: list[dict[str, int]] = [{}]
         self.word: list[float] = [0.0]
         self.stem: list[float] = [0.0]
@@ -77,7 +82,7 @@ class Matcher:
                 node = self.children[node][letter]
             if whole:
                 self.word[node] = weight
-                if len(term) >= MISSPELLED_FROM and term not in lexicon.exact_only:
+                if len(term) >= MISSPELLED_FROM:
                     self.fuzzy[node] = term
             else:
                 self.stem[node] = weight
@@ -145,7 +150,7 @@ class Matcher:
         if exact or stem:
             return max(exact, stem), False
         if near and word not in self.innocent:
-            return near * MISSPELLED_WEIGHT, True
+            return near * MISSPELLED_WEIGHT * self.doubtful.get(word, 1.0), True
         return 0.0, False
 
 
@@ -182,7 +187,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_LABEL
     """The lexicon of ``docs`` (doc_id, text) labelled 0 or 1 by ``labels`` (doc_id, toxic).
 
     A term must have more than chance evidence for toxicity, and most documents with
-    it must be toxic. Words next to a term that clean documents use are kept as innocent.
+    it must be toxic. Words next to a term are kept as innocent if their own documents show
+    that they are as clean as others, rather than as toxic as a term. With less evidence
+    they count less.
     ``sample`` bounds the labels used; without any, the lexicon is empty.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
@@ -218,15 +225,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_LABEL
     def lookalikes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(lexicon)
         for batch in batches:
-            near = [(w, n) for w in batch["term"] if w not in lexicon.terms for n in matcher.neighbours(w)]
-            yield pd.DataFrame(near, columns=["word", "term"])
-
-    clean = counts.where((good > 0) & ~F.col("term").endswith("*")).select("term")
-    near = clean.mapInPandas(lookalikes, "word string, term string")
-    near = near.groupBy("term").agg(F.collect_set("word").alias("words")).collect()
-    many = frozenset(r.term for r in near if len(r.words) > MAX_INNOCENT)
-    innocent = frozenset(w for r in near if r.term not in many for w in r.words)
-    return Lexicon(lexicon.terms, innocent, many)
+            yield batch[[w not in lexicon.terms and bool(matcher.neighbours(w)) for w in batch["term"]]]
+
+    usual = min(share, 0.5)
+    shown = bad * math.log(usual / MIN_PRECISION) + good * math.log((1 - usual) / (1 - MIN_PRECISION))
+    clean = counts.select("term", shown.alias("shown")).where((F.col("shown") > 0) & ~F.col("term").endswith("*"))
+    near = {r.term: r.shown for r in clean.mapInPandas(lookalikes, "term string, shown double").collect()}
+    innocent = frozenset(word for word, clear in near.items() if clear >= CLEAN_EVIDENCE)
+    doubtful = {word: math.exp(-clear) for word, clear in near.items() if word not in innocent}
+    return Lexicon(lexicon.terms, innocent, doubtful)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

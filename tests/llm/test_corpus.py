@@ -252,6 +252,17 @@ def test_main_text_is_the_whole_article(spark):
     assert [r.text for r in got.orderBy("page_id").collect()] == list(pages.values())
 
 
+def test_misspellings_count_however_many_clean_words_are_near(spark):
+    # Made-up labelled texts: an insult, clean words one letter off, and one slip in a clean text.
+    clean = ["grumbla", "grumblo", "grumbli", "grumblu", "crumble"]
+    rows = [("you grumble", 1)] * 40 + [(w, 0) for w in clean for _ in range(20)] + [("grumbel grumblle", 0)]
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    matcher = toxicity.Matcher(toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")))
+    assert all(matcher.match(w)[0] == 0 for w in clean)
+    assert matcher.match("grumblle")[1] and matcher.match("grumbke")[1]
+
+
 def test_held_out_languages_and_toxicity(spark):
     folder = data_dir("sf0.01")
     lang = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
