@@ -15,12 +15,15 @@ from reachlens.llm import (
     decontamination,
     html_text,
     language_id,
+    lexical_search,
     line_dedup,
+    mixing,
     ngram_join,
     pieces,
     pii,
     quality,
     sharding,
+    spelling,
     toxicity,
 )
 
@@ -135,3 +138,28 @@ def documents_without_personal_data(
 ) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return pii.replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return lexical_search.search(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+
+
+def source_mixture(
+    spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5
+) -> DataFrame:
+    """How often a mixture of ``share`` times the corpus has each document.
+
+    The sources, in code-point order, have the ``weights`` in turn.
+    """
+    docs = _table(spark, data_dir, "documents")
+    return mixing.mix_sources(docs, mixing.cycled_weights(docs, weights), share).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "repeats"
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the corpus with its usual spelling."""
+    return spelling.spelling_variants(spelling.letter_runs(_table(spark, data_dir, "documents")))
