@@ -6,7 +6,6 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,25 +51,3 @@ def run_path(spark: SparkSession, job: str) -> str:
     """A fresh, unique output folder for one run of ``job``."""
     return output_path(spark, job, uuid.uuid4().hex)
 
-
-def publish(spark: SparkSession, name: str, path: str) -> None:
-    """Registers the finished table at ``path`` as the current one called ``name``.
-
-    The register is a table in the shared folder that only grows, so a job that
-    still reads an earlier run's table is not disturbed.
-    """
-    entry = spark.range(1).select(
-        F.lit(name).alias("name"), F.lit(path).alias("path"), F.current_timestamp().alias("finished_at")
-    )
-    entry.write.mode("append").parquet(output_path(spark, "register"))
-
-
-def published(spark: SparkSession, name: str) -> DataFrame:
-    """The table that the latest run published as ``name``."""
-    register = spark.read.schema("name string, path string, finished_at timestamp").parquet(
-        output_path(spark, "register")
-    )
-    path = register.where(F.col("name") == name).agg(F.max_by("path", "finished_at")).first()[0]
-    if path is None:
-        raise LookupError(f"no run has published a table called {name}")
-    return spark.read.parquet(path)

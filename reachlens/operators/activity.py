@@ -47,6 +47,50 @@ def last_post_date(history: DataFrame, cutoff) -> DataFrame:
     )
 
 
+def activity_summary(influencers: DataFrame, history: DataFrame) -> DataFrame:
+    """Posts, active days, longest streak and longest pause of every influencer.
+
+    ``(influencer_id, n_posts, n_active_days, first_post_date, last_post_date, longest_streak,
+    longest_pause)``. A streak is a run of calendar days with a post each, a pause the days without
+    one between two active days. Posts without a date count only in ``n_posts``. Silent
+    influencers have zeros and nulls; with fewer than two active days the pause is null.
+
+    Posts are counted per day first, so the windows hold a row per active day, however
+    many posts an account has.
+    """
+    daily = distinct_posts(history).groupBy("influencer_id", "post_date").agg(F.count(F.lit(1)).alias("n"))
+    days = Window.partitionBy("influencer_id").orderBy(F.col("post_date").asc_nulls_first())
+    gap = F.datediff("post_date", F.lag("post_date").over(days))
+    daily = daily.withColumn("gap", gap).withColumn(
+        "streak", F.sum(F.when(F.col("gap") == 1, 0).otherwise(1)).over(days)
+    )
+    streaks = daily.groupBy("influencer_id", "streak").agg(
+        F.sum("n").alias("n"),
+        F.count("post_date").alias("days"),
+        F.min("post_date").alias("first"),
+        F.max("post_date").alias("last"),
+        F.max("gap").alias("gap"),
+    )
+    found = streaks.groupBy("influencer_id").agg(
+        F.sum("n").alias("n_posts"),
+        F.sum("days").alias("n_active_days"),
+        F.min("first").alias("first_post_date"),
+        F.max("last").alias("last_post_date"),
+        F.max("days").alias("longest_streak"),
+        F.max(F.col("gap") - 1).alias("longest_pause"),
+    )
+    joined = influencers.select("influencer_id").join(found, "influencer_id", "left")
+    return joined.select(
+        "influencer_id",
+        F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"),
+        F.coalesce("n_active_days", F.lit(0)).cast("bigint").alias("n_active_days"),
+        "first_post_date",
+        "last_post_date",
+        F.coalesce("longest_streak", F.lit(0)).cast("int").alias("longest_streak"),
+        F.col("longest_pause").cast("int").alias("longest_pause"),
+    )
+
+
 def row_repeats(df: DataFrame) -> DataFrame:
     """``(n_rows, n_distinct, n_repeated)`` with whole-row equality, nulls equal.
 
@@ -325,3 +369,25 @@ c AS (
 )
 SELECT cohort_month, months_later, n_active, n_retained, n_retained / n_active AS retention FROM c
 """
+
+ACTIVITY_SUMMARY_SQL = """
+WITH posts AS (SELECT DISTINCT post_id, influencer_id, post_date FROM posting_history),
+days AS (
+  SELECT influencer_id, post_date,
+         post_date - lag(post_date) OVER (PARTITION BY influencer_id ORDER BY post_date) AS gap,
+         post_date - CAST(row_number() OVER (PARTITION BY influencer_id ORDER BY post_date) AS INTEGER) AS run
+  FROM (SELECT DISTINCT influencer_id, post_date FROM posts WHERE post_date IS NOT NULL)
+), streaks AS (
+  SELECT influencer_id, max(n) AS longest FROM
+    (SELECT influencer_id, run, count(*) AS n FROM days GROUP BY influencer_id, run) GROUP BY influencer_id
+), active AS (
+  SELECT influencer_id, count(*) AS n_days, min(post_date) AS first_day, max(post_date) AS last_day,
+         max(gap) - 1 AS pause
+  FROM days GROUP BY influencer_id
+), counts AS (SELECT influencer_id, count(*) AS n FROM posts GROUP BY influencer_id)
+SELECT i.influencer_id, coalesce(c.n, 0) AS n_posts, coalesce(a.n_days, 0) AS n_active_days,
+       a.first_day AS first_post_date, a.last_day AS last_post_date,
+       CAST(coalesce(s.longest, 0) AS INTEGER) AS longest_streak, CAST(a.pause AS INTEGER) AS longest_pause
+FROM influencers i LEFT JOIN counts c USING (influencer_id) LEFT JOIN active a USING (influencer_id)
+LEFT JOIN streaks s USING (influencer_id)
+"""

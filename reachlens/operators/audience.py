@@ -34,9 +34,12 @@ def post_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def with_post_counts(influencers: DataFrame, history: DataFrame) -> DataFrame:
-    """Profile columns plus ``n_posts``; influencers without posts are dropped."""
-    return influencers.join(post_counts(history), "influencer_id", "inner")
+def with_post_counts(influencers: DataFrame, history: DataFrame, keep_inactive: bool = False) -> DataFrame:
+    """Profile columns plus ``n_posts``; influencers without posts are dropped, or kept with 0."""
+    if not keep_inactive:
+        return influencers.join(post_counts(history), "influencer_id", "inner")
+    joined = influencers.join(post_counts(history), "influencer_id", "left")
+    return joined.withColumn("n_posts", F.coalesce("n_posts", F.lit(0).cast("bigint")))
 
 
 def element_rows(df: DataFrame, array_col: str, name: str, *keep: str) -> DataFrame:

@@ -24,11 +24,12 @@ from pyspark.ml.feature import (
     Tokenizer,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens import config
 from reachlens.operators import text as tx
+from reachlens.sources.tables import save_as_table
 
 
 def feature_stages(
@@ -47,10 +48,16 @@ def feature_stages(
         if vocabulary is not None
         else HashingTF(inputCol="kept", outputCol="tf", numFeatures=buckets)
     )
+    # As in with_min_tokens: a plain filter would run the tokenizer twice.
+    long_enough = (
+        "SELECT * FROM __THIS__ LATERAL VIEW OUTER "
+        f"explode(if(size(kept) >= {int(min_tokens)}, array(size(kept)), null)) lengths AS n_tokens "
+        "WHERE n_tokens IS NOT NULL"
+    )
     return [
         Tokenizer(inputCol="message", outputCol="tokens"),
         StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=tx.english_stop_words()),
-        SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE size(kept) >= {int(min_tokens)}"),
+        SQLTransformer(statement=long_enough),
         counts,
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
@@ -162,6 +169,63 @@ def fit_clusters(
     return Clustering(assignments, centers, sizes, model, features_model)
 
 
+@dataclass
+class SavedClustering:
+    """What :func:`assign_posts` needs: term weights, centres and the clusters' numbers."""
+
+    features_model: PipelineModel
+    model: KMeansModel
+    centers: DataFrame
+
+
+def save_clustering(clustering: Clustering, path: str) -> None:
+    """Saves a fitted clustering below ``path``, a folder of its own."""
+    clustering.features_model.write().overwrite().save(f"{path}/features")
+    clustering.model.write().overwrite().save(f"{path}/kmeans")
+    numbers = {tuple(r.center): r.cluster for r in clustering.centers.collect()}
+    rows, unused = [], len(numbers)
+    for raw, center in enumerate(clustering.model.clusterCenters()):
+        values = tuple(float(x) for x in center)
+        # A centre that no post was nearest to still attracts later ones; it is numbered last.
+        number = numbers.pop(values, None)
+        if number is None:
+            number, unused = unused, unused + 1
+        rows.append((raw, number, list(values)))
+    centers = clustering.assignments.sparkSession.createDataFrame(
+        rows, "raw_cluster int, cluster int, center array<double>"
+    )
+    centers.coalesce(1).write.mode("overwrite").parquet(f"{path}/centers")
+
+
+def load_clustering(spark: SparkSession, path: str) -> SavedClustering:
+    """The clustering that :func:`save_clustering` wrote to ``path``."""
+    return SavedClustering(
+        PipelineModel.load(f"{path}/features"),
+        KMeansModel.load(f"{path}/kmeans"),
+        spark.read.parquet(f"{path}/centers"),
+    )
+
+
+def _distance(vector: str, center: str) -> Column:
+    """Euclidean distance of a vector to an array of doubles."""
+    gaps = F.zip_with(vector_to_array(vector), center, lambda x, c: (x - c) * (x - c))
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x))
+
+
+def assign_posts(posts: DataFrame, saved: SavedClustering) -> DataFrame:
+    """``(post_id, page_id, cluster, distance)``: the nearest saved centre of each long-enough post.
+
+    Nothing is fitted, so a post's row doesn't depend on the other posts. Posts without a
+    message or with too few tokens are left out.
+    """
+    features = saved.features_model.transform(prepared_posts(posts)).select("post_id", "page_id", "features")
+    nearest = saved.model.transform(features)
+    # One row per centre.
+    return nearest.join(F.broadcast(saved.centers), "raw_cluster").select(
+        "post_id", "page_id", "cluster", _distance("features", "center").alias("distance")
+    )
+
+
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
     """``(cluster, n_posts)``, largest first, ties by cluster."""
     return (
@@ -179,18 +243,56 @@ def cluster_members(assigned: DataFrame, cluster: int) -> DataFrame:
 def export_clusters(
     assigned: DataFrame,
     clusters,
-    path: str,
+    table: str,
     n_files: int = 32,
     columns=("page_id", "message"),
+    path: str | None = None,
 ) -> DataFrame:
-    """Writes ``columns`` of the posts in the chosen clusters as ``n_files`` files.
+    """Saves ``columns`` of the posts in the chosen clusters as the catalog table ``table``.
 
-    Replaces any table at ``path`` and returns the table read back, so a later
-    job (topic modelling) reads exactly what was saved.
+    Replaces the table of an earlier run and returns the new one read by its name, so a
+    later job (topic modelling) reads exactly what was saved.
     """
     chosen = assigned.where(F.col("cluster").isin(list(clusters))).select(*columns)
-    chosen.repartition(n_files).write.mode("overwrite").parquet(path)
-    return assigned.sparkSession.read.parquet(path)
+    return save_as_table(chosen, table, n_files, path)
+
+
+def post_languages(labels: DataFrame) -> DataFrame:
+    """``(post_id, language)``: each labelled post's language without region, in lower case.
+
+    Null and empty labels are left out, and repeated deliveries of one count once.
+    """
+    language = F.lower(F.trim(F.substring_index("language", "-", 1)))
+    named = labels.select("post_id", language.alias("language"))
+    return named.where("language != ''").dropDuplicates(["post_id"])
+
+
+def language_purity(assigned: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(cluster, n_posts, n_labelled, top_language, purity)``: does a cluster follow a language?
+
+    ``purity`` is the share of the most common language (of equal ones the first in code-point order) in the
+    cluster's labelled posts. Without any, it and ``top_language`` are null.
+    """
+    counts = (
+        assigned.select("post_id", "cluster")
+        .join(post_languages(labels), "post_id", "left")
+        .groupBy("cluster", "language")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    labelled = F.col("language").isNotNull()
+    top = F.min(F.when(labelled, F.struct((-F.col("n")).alias("less"), "language")))
+    found = counts.groupBy("cluster").agg(
+        F.sum("n").alias("n_posts"),
+        F.coalesce(F.sum(F.when(labelled, F.col("n"))), F.lit(0)).cast("bigint").alias("n_labelled"),
+        top.alias("top"),
+    )
+    return found.select(
+        "cluster",
+        "n_posts",
+        "n_labelled",
+        F.col("top.language").alias("top_language"),
+        (-F.col("top.less") / F.col("n_labelled")).alias("purity"),
+    )
 
 
 def page_cluster_mix(assigned: DataFrame, pages: DataFrame) -> DataFrame:

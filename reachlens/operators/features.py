@@ -58,10 +58,10 @@ def profile_features(influencers: DataFrame) -> DataFrame:
     )
 
 
-def next_day_labels(
+def with_labels(
     influencers: DataFrame, history: DataFrame, cutoff=CUTOFF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """``(influencer_id, label)``: 1 if a post falls in (cutoff, cutoff + horizon]."""
+    """``influencers`` with ``label``: 1 if a post falls in (cutoff, cutoff + horizon], else 0."""
     c = as_date(cutoff)
     end = c + dt.timedelta(days=horizon_days)
     active = (
@@ -70,9 +70,15 @@ def next_day_labels(
         .distinct()
         .withColumn("label", F.lit(1))
     )
-    return influencers.select("influencer_id").join(active, "influencer_id", "left").select(
-        "influencer_id", F.coalesce("label", F.lit(0)).cast("int").alias("label")
-    )
+    joined = influencers.join(active, "influencer_id", "left")
+    return joined.withColumn("label", F.coalesce("label", F.lit(0)).cast("int"))
+
+
+def next_day_labels(
+    influencers: DataFrame, history: DataFrame, cutoff=CUTOFF, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """``(influencer_id, label)`` of every influencer."""
+    return with_labels(influencers.select("influencer_id"), history, cutoff, horizon_days)
 
 
 def history_aggregates(history: DataFrame, cutoff=CUTOFF, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -149,6 +155,48 @@ def training_examples(
     )
 
 
+def dated_examples(
+    influencers: DataFrame, history: DataFrame, dates, horizon_days: int = HORIZON_DAYS, extra=()
+) -> DataFrame:
+    """The examples of every one of several ``dates``, from one pass over the history.
+
+    ``(date, influencer_id, label, num_interests, num_languages, days_since_last_post, n_posts, *extra)``.
+    At a date an influencer is an example if it had posted by then; its features know the history up to
+    that date, and ``label`` is 1 if it posts in the ``horizon_days`` after. ``extra`` are numeric columns of
+    ``influencers``, null given as -1.
+    """
+    dates = sorted(as_date(d) for d in dates)
+    last = dates[-1] + dt.timedelta(days=horizon_days)
+    posts = distinct_posts(history.where(F.col("post_date") <= F.lit(last)))
+    aggregates = []
+    for i, date in enumerate(dates):
+        known = F.col("post_date") <= F.lit(date)
+        soon = ~known & (F.col("post_date") <= F.lit(date + dt.timedelta(days=horizon_days)))
+        aggregates += [
+            F.max(F.when(known, F.col("post_date"))).alias(f"last_{i}"),
+            F.count(F.when(known, 1)).alias(f"n_{i}"),
+            F.max(F.when(soon, 1).otherwise(0)).alias(f"label_{i}"),
+        ]
+    wide = posts.groupBy("influencer_id").agg(*aggregates)
+    each = [
+        F.struct(
+            F.lit(date).alias("date"),
+            F.col(f"label_{i}").alias("label"),
+            F.datediff(F.lit(date), f"last_{i}").alias("days_since_last_post"),
+            F.col(f"n_{i}").alias("n_posts"),
+        )
+        for i, date in enumerate(dates)
+    ]
+    long = wide.select("influencer_id", F.inline(F.array(*each))).where("n_posts > 0")
+    profiles = influencers.select(
+        "influencer_id",
+        array_length("interests").alias("num_interests"),
+        array_length("languages").alias("num_languages"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in extra],
+    )
+    return profiles.join(long, "influencer_id")
+
+
 def category_index(examples: DataFrame) -> tuple[DataFrame, int]:
     """``(first_interest, train_count, category_index)`` and K, the number of categories.
 

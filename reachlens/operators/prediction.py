@@ -177,6 +177,38 @@ def fit_and_score(
     return Trained(model, train, score(model, test))
 
 
+def fit_at(examples: DataFrame, date, inputs: list[str]) -> PipelineModel:
+    """The forest fitted on the examples of one ``date``.
+
+    Trees sample by partition and row, so the rows are laid out by key alone: examples of other
+    dates in the table change nothing.
+    """
+    n = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = with_both_classes(examples.where(F.col("date") == F.lit(date)))
+    train = train.repartition(n, "influencer_id").sortWithinPartitions("influencer_id")
+    return classifier_pipeline(inputs, forest()).fit(train)
+
+
+def backtest(examples: DataFrame, fitted_at, scored_at, inputs: list[str]) -> tuple:
+    """``(n_train, n_test, n_positive, test_auc)`` of a forest fitted at one date and scored at a later one.
+
+    The AUC is null without training examples or if the tested ones have one label, and 0.5 if the training
+    examples have one.
+    """
+    train = examples.where(F.col("date") == F.lit(fitted_at)).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels")
+    ).first()
+    test = examples.where(F.col("date") == F.lit(scored_at))
+    n, positive = test.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not train.n or positive in (0, n):
+        value = None
+    elif train.labels == 1:
+        value = 0.5
+    else:
+        value = auc(score(fit_at(examples, fitted_at, inputs), test))
+    return train.n, n, positive, value
+
+
 def with_folds(train: DataFrame, folds: int = 3, seed: int = FOLD_SEED) -> DataFrame:
     """Adds ``fold`` = md5 bucket of the key (own seed) modulo ``folds``."""
     return train.withColumn("fold", F.pmod(hash_bucket("influencer_id", seed), F.lit(folds)).cast("int"))

@@ -36,13 +36,16 @@ def cleaned(posts: DataFrame, col: str = "message") -> DataFrame:
     return posts.withColumn(col, clean_punctuation(col))
 
 
-def tokenize(posts: DataFrame, col: str = "message", out: str = "tokens") -> DataFrame:
+def tokenize(
+    posts: DataFrame, col: str = "message", out: str = "tokens", drop_empty: bool = False
+) -> DataFrame:
     """Lower-case tokens cut at space, tab, newline, vertical tab, form feed, return.
 
     This is the ML ``Tokenizer``: empty pieces are tokens except trailing
-    ones. It fails on null, so callers drop null messages first.
+    ones, unless ``drop_empty`` is set. It fails on null, so callers drop null messages first.
     """
-    return Tokenizer(inputCol=col, outputCol=out).transform(posts)
+    tokens = Tokenizer(inputCol=col, outputCol=out).transform(posts)
+    return tokens.withColumn(out, F.filter(out, lambda t: t != "")) if drop_empty else tokens
 
 
 def english_stop_words(extra=()) -> list[str]:
@@ -73,8 +76,14 @@ def post_tokens(posts: DataFrame, extra=None) -> DataFrame:
 
 
 def with_min_tokens(tokens: DataFrame, n: int = DEFAULT_MIN_TOKENS, col: str = "tokens") -> DataFrame:
-    """Rows whose token list has at least ``n`` elements, empty tokens included."""
-    return tokens.withColumn("n_tokens", F.size(col).cast("int")).where(F.col("n_tokens") >= n)
+    """Rows whose token list has at least ``n`` elements, empty tokens included.
+
+    A plain filter would be moved below the tokenizer and run it a second time, so the
+    size passes through ``explode_outer``, which gives null for a short list.
+    """
+    size = F.size(col)
+    enough = F.explode_outer(F.when(size >= n, F.array(size)))
+    return tokens.select("*", enough.alias("n_tokens")).where(F.col("n_tokens").isNotNull())
 
 
 def kept_posts(posts: DataFrame, min_tokens: int = DEFAULT_MIN_TOKENS) -> DataFrame:
@@ -271,6 +280,14 @@ _KMEANS_TOKENS = _POSTS_CTE + _tokens_cte("message", _STOP)
 _TOPIC_TOKENS = _POSTS_CTE + _tokens_cte(
     "translate(message, '().|?,:;!><', '           ')", _STOP
 )
+# The topic job's tokens with the month of each post, for comparisons between months.
+DATED_TOPIC_TOKENS = _TOPIC_TOKENS.replace(
+    "post_id, page_id, message", "post_id, month, message"
+).replace(
+    "SELECT DISTINCT post_id, month, message FROM fb_posts WHERE message IS NOT NULL",
+    "SELECT DISTINCT post_id, CAST(date_trunc('month', created_time) AS DATE) AS month, message\n"
+    "  FROM fb_posts WHERE message IS NOT NULL AND created_time IS NOT NULL",
+)
 _VOCAB_CTE = _TOPIC_TOKENS + """,
 rows AS (SELECT post_id, unnest(tokens) AS term FROM kept),
 stats AS (

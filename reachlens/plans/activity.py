@@ -33,6 +33,13 @@ def last_post_date(spark: SparkSession, data_dir: str, cutoff=CUTOFF) -> DataFra
     return act.last_post_date(read_table(spark, data_dir, "posting_history"), cutoff)
 
 
+def influencer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, active days, longest streak and longest pause of every influencer, silent ones included."""
+    return act.activity_summary(
+        read_table(spark, data_dir, "influencers"), read_table(spark, data_dir, "posting_history")
+    )
+
+
 def distinct_history_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows and repeated deliveries of the posting history."""
     return act.row_repeats(read_table(spark, data_dir, "posting_history"))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachlens import config
 from reachlens.operators import clustering as cl
+from reachlens.operators import keywords
 from reachlens.operators import text as tx
 from reachlens.sources.tables import read_table, write_table
 
 SELECTED_POSTS = "selected_posts"
+NEW_SINCE = dt.datetime(2018, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +77,43 @@ def cluster_and_export_posts(
     clusters=(0,),
     out_dir: str | None = None,
     n_files: int = 32,
+    table: str = SELECTED_POSTS,
 ) -> DataFrame:
     """Clusters the posts, saves sizes and centres, and exports the chosen clusters.
 
-    The exported table (post_id, page_id, message, cluster) is written in
-    ``n_files`` files below ``out_dir`` and published as :data:`SELECTED_POSTS`,
-    the name by which the topic job finds the latest export.
+    The exported posts (post_id, page_id, message, cluster) are the catalog table
+    ``table``, by whose name the topic job reads the latest export.
     """
     result = fit_post_clusters(spark, data_dir)
     out = out_dir or config.run_path(spark, "cluster_and_export_posts")
     write_table(result.sizes, f"{out}/cluster_sizes")
     write_table(result.centers, f"{out}/cluster_centers")
-    exported = cl.export_clusters(
-        result.assignments, clusters, f"{out}/selected_posts", n_files,
-        columns=("post_id", "page_id", "message", "cluster"),
+    return cl.export_clusters(
+        result.assignments, clusters, table, n_files, ("post_id", "page_id", "message", "cluster")
     )
-    config.publish(spark, SELECTED_POSTS, f"{out}/selected_posts")
-    return exported
+
+
+def cluster_language_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's most common language and its share, to see whether clusters follow language."""
+    result = fit_post_clusters(spark, data_dir)
+    return cl.language_purity(result.assignments, read_table(spark, data_dir, "fb_post_languages"))
+
+
+def cluster_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The words most typical of each cluster: what an analyst reads before choosing clusters to export."""
+    return keywords.group_keywords(fit_post_clusters(spark, data_dir).assignments, "cluster", n)
+
+
+def assign_new_posts(
+    spark: SparkSession, data_dir: str, since: dt.datetime = NEW_SINCE, out_dir: str | None = None
+) -> DataFrame:
+    """Clusters posts created before ``since`` and assigns all others with the saved model.
+
+    Posts without a creation time are new. The model is saved below ``out_dir`` and read back.
+    """
+    old = F.unix_micros("created_time") < round(since.timestamp() * 1_000_000)
+    posts = _posts(spark, data_dir).withColumn("old", F.coalesce(old, F.lit(False)))
+    model, features = cl.featurize(posts.where("old"))
+    path = f"{out_dir or config.run_path(spark, 'assign_new_posts')}/post_clusters"
+    cl.save_clustering(cl.fit_clusters(features, features_model=model), path)
+    return cl.assign_posts(posts.where("not old"), cl.load_clustering(spark, path))

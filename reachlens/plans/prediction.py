@@ -16,6 +16,7 @@ from reachlens.sources.tables import read_table, write_table
 
 LABEL_DAY_CUTOFF = ft.CUTOFF
 SCORING_CUTOFF = dt.date(2018, 8, 1)
+MONTH_ENDS = tuple(dt.date(2018, month, 1) - dt.timedelta(days=1) for month in range(3, 9))
 EXAMPLE_COLUMNS = [
     "influencer_id", "label", "num_interests", "num_languages", "first_interest",
     "days_since_last_post", "n_posts", "split",
@@ -76,15 +77,19 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile features and split per influencer, from the profiles alone."""
-    return profile_features(spark, data_dir).join(train_test_split(spark, data_dir), "influencer_id")
+    split = ft.split_of(ft.hash_bucket("influencer_id", ft.SPLIT_SEED))
+    return profile_features(spark, data_dir).withColumn("split", split)
 
 
-def label_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_examples(
+    spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1
+) -> DataFrame:
     """The checkpointed rows of the profile models: label, profile features and split.
 
-    Of the posting history only the label day is read.
+    Of the posting history only the days of the label are read.
     """
-    return config.checkpoint(_profiles(spark, data_dir).join(next_day_labels(spark, data_dir), "influencer_id"))
+    history = read_table(spark, data_dir, "posting_history")
+    return config.checkpoint(ft.with_labels(_profiles(spark, data_dir), history, cutoff, horizon_days))
 
 
 def interest_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,36 +132,48 @@ def fit_history(rows: DataFrame) -> pr.Trained:
     return pr.fit_and_score(history_population(rows), pr.HISTORY_FEATURES, pr.forest())
 
 
-def predict_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_basic(
+    spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1
+) -> DataFrame:
     """Forest on interest and language counts; test-split probabilities."""
-    return _scored(fit_basic(label_examples(spark, data_dir)))
+    return _scored(fit_basic(label_examples(spark, data_dir, cutoff, horizon_days)))
 
 
-def predict_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_categorical(
+    spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1
+) -> DataFrame:
     """Forest on the counts plus the one-hot first interest; test-split probabilities."""
-    return _scored(fit_categorical(label_examples(spark, data_dir)))
+    return _scored(fit_categorical(label_examples(spark, data_dir, cutoff, horizon_days)))
 
 
-def predict_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_history(
+    spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1
+) -> DataFrame:
     """Forest on profile counts, recency and post count; test-split probabilities."""
-    return _scored(fit_history(examples(spark, data_dir)))
+    return _scored(fit_history(examples(spark, data_dir, cutoff, horizon_days)))
 
 
-def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_logistic(
+    spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1
+) -> DataFrame:
     """Logistic regression on the history features; test-split probabilities."""
-    rows = history_population(examples(spark, data_dir))
+    rows = history_population(examples(spark, data_dir, cutoff, horizon_days))
     return _scored(pr.fit_and_score(rows, pr.HISTORY_FEATURES, pr.logistic()))
 
 
-def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_tree(
+    spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1
+) -> DataFrame:
     """A single depth-5 decision tree on the history features."""
-    rows = history_population(examples(spark, data_dir))
+    rows = history_population(examples(spark, data_dir, cutoff, horizon_days))
     return _scored(pr.fit_and_score(rows, pr.HISTORY_FEATURES, pr.decision_tree()))
 
 
-def predict_extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_extra_features(
+    spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1
+) -> DataFrame:
     """Forest on the history features plus age (null age given as -1)."""
-    rows = history_population(examples(spark, data_dir)).withColumn(
+    rows = history_population(examples(spark, data_dir, cutoff, horizon_days)).withColumn(
         "age_feature", F.coalesce(F.col("age"), F.lit(-1)).cast("double")
     )
     return _scored(pr.fit_and_score(rows, pr.HISTORY_FEATURES + ["age_feature"], pr.forest()))
@@ -168,14 +185,17 @@ def tune_history(
     return pr.grid_search(history_population(rows), pr.HISTORY_FEATURES, depths, trees)
 
 
-def predict_tuned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_tuned(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1, depths=pr.DEPTH_GRID, trees=pr.TREES_GRID,
+) -> DataFrame:
     """Cross-validated forest on the history features; test-split probabilities.
 
     The per-grid-point scores and the refitted best model are saved below
     ``out_dir``.
     """
-    rows = examples(spark, data_dir)
-    best, scores = tune_history(rows)
+    rows = examples(spark, data_dir, cutoff, horizon_days)
+    best, scores = tune_history(rows, depths, trees)
     out = out_dir or config.run_path(spark, "predict_tuned")
     write_table(scores, f"{out}/grid_search_scores")
     best.write().overwrite().save(f"{out}/best_model")
@@ -358,3 +378,33 @@ SELECT CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
        CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg
 FROM c
 """
+
+
+def backtest_next_day_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs=MONTH_ENDS,
+    horizon_days: int = 1,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
+    """How well the history forest would have predicted at each of several past dates.
+
+    ``(cutoff, n_train, n_test, n_positive, test_auc)``. For a cutoff the forest is fitted on the
+    examples of ``horizon_days`` before, whose labels were known by then, and scored on
+    those at the cutoff. ``extra`` names numeric profile columns that are features too.
+    """
+    dates = sorted({ft.as_date(c) for c in cutoffs})
+    horizon = dt.timedelta(days=horizon_days)
+    rows = config.checkpoint(
+        ft.dated_examples(*_inputs(spark, data_dir), {d for c in dates for d in (c, c - horizon)}, horizon_days, extra)
+    )
+
+    def test(cutoff: dt.date) -> tuple:
+        return (cutoff, *pr.backtest(rows, cutoff - horizon, cutoff, [*pr.HISTORY_FEATURES, *extra]))
+
+    # The fits are independent of each other.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(test, dates))
+    return spark.createDataFrame(
+        found, "cutoff date, n_train bigint, n_test bigint, n_positive bigint, test_auc double"
+    )

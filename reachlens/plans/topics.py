@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachlens import config
+from reachlens.operators import clustering as cl
 from reachlens.operators import text as tx
 from reachlens.operators import topics as tp
+from reachlens.plans.clustering import fit_post_clusters
 from reachlens.sources.tables import read_table, write_table
 
 
@@ -42,12 +45,12 @@ def topic_model_posts(
 ) -> DataFrame:
     """Topic mixture and dominant topic per post; topic words and sizes saved as tables.
 
-    ``posts`` is the table the clustering export wrote, or the name it was
-    published by; by default every distinct post with a message.
+    ``posts`` is a table with post_id and message or its name in the catalog, such as
+    the clustering export's; by default every post of ``data_dir``.
     """
     if isinstance(posts, str):
-        posts = config.published(spark, posts)
-    source = posts if posts is not None else topic_input(spark, data_dir)
+        posts = spark.table(posts)
+    source = tx.posts_with_messages(posts) if posts is not None else topic_input(spark, data_dir)
     model = tp.fit_topics(source)
     out = out_dir or config.run_path(spark, "topic_model_posts")
     model.pipeline.write().overwrite().save(f"{out}/topic_model")
@@ -55,3 +58,28 @@ def topic_model_posts(
     scored = write_table(tp.with_topics(model.mixtures), f"{out}/post_topics")
     write_table(tp.topic_sizes(scored), f"{out}/topic_sizes")
     return scored
+
+
+def english_post_topics(
+    spark: SparkSession,
+    data_dir: str,
+    language: str = "en",
+    table: str = "english_posts",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Topics of the posts in the clusters whose most common language is ``language``.
+
+    All posts of those clusters are saved as the catalog table ``table``, and the topic
+    model reads them from there. Topic words and sizes are saved as in
+    :func:`topic_model_posts`. Without such a cluster, table and result are empty.
+    """
+    clusters = fit_post_clusters(spark, data_dir).assignments
+    labels = read_table(spark, data_dir, "fb_post_languages")
+    purity = cl.language_purity(clusters, labels)
+    chosen = [r.cluster for r in purity.where(F.col("top_language") == language).collect()]
+    saved = cl.export_clusters(clusters, chosen, table, columns=("post_id", "page_id", "message", "cluster"))
+    if chosen:
+        topics = topic_model_posts(spark, data_dir, table, out_dir)
+    else:
+        topics = spark.createDataFrame([], "post_id bigint, topics array<double>, dominant_topic int")
+    return saved.join(topics, "post_id").select("post_id", "page_id", "cluster", "topics", "dominant_topic")

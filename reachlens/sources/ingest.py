@@ -20,7 +20,9 @@ from reachlens.sources.tables import (
     FB_POSTS_SCHEMA,
     INFLUENCERS_SCHEMA,
     POSTING_HISTORY_SCHEMA,
+    name_table,
     read_declared,
+    save_as_table,
 )
 
 SPAN_START = dt.date(2018, 1, 1)
@@ -72,6 +74,15 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, path, "reason string").drop(BATCH_COLUMN)
 
 
+def name_history(spark: SparkSession, name: str, path: str, extra: str = "") -> None:
+    """Makes ``name`` in the catalog the history table at ``path``, which may still be without any row."""
+    rows = _stored(spark, path, extra)
+    if rows.isEmpty():
+        save_as_table(rows, name)
+    else:
+        name_table(spark, name, path)
+
+
 def load_posting_history(
     spark: SparkSession, source: str, clean_path: str, quarantine_path: str
 ) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Declared schemas of the four input tables.
+from reachlens import config
+
+# Declared schemas of the input tables.
 _STRINGS = ArrayType(StringType())
 
 INFLUENCERS_SCHEMA = StructType(
@@ -46,6 +48,9 @@ FB_PAGES_SCHEMA = StructType(
         StructField("created_time", TimestampType()),
     ]
 )
+FB_POST_LANGUAGES_SCHEMA = StructType(
+    [StructField("post_id", LongType()), StructField("language", StringType())]
+)
 FB_POSTS_SCHEMA = StructType(
     [
         StructField("post_id", LongType()),
@@ -60,6 +65,7 @@ SCHEMAS = {
     "posting_history": POSTING_HISTORY_SCHEMA,
     "fb_pages": FB_PAGES_SCHEMA,
     "fb_posts": FB_POSTS_SCHEMA,
+    "fb_post_languages": FB_POST_LANGUAGES_SCHEMA,
 }
 
 
@@ -154,8 +160,33 @@ def write_table(df: DataFrame, path: str, n_files: int | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def save_as_table(df: DataFrame, name: str, n_files: int | None = None) -> DataFrame:
-    """Creates or replaces the catalog table ``name`` and returns it read back."""
-    out = rebalance(df, n_files) if n_files else df
-    out.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def name_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Makes ``name`` in the session's catalog the table of the Parquet files at ``path``.
+
+    Whatever table ``name`` stood for before is replaced in the catalog, but its files stay,
+    so a job that is still reading them isn't disturbed. A table that owns its files
+    (a managed one) would lose them, so it is left alone and a ``ValueError`` raised.
+    """
+    if "." not in name:
+        # Else a temporary view of that name would be meant.
+        name = f"{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table or a view; choose another name or drop it first")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, source="parquet")
+    table = spark.table(name)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return table
+
+
+def save_as_table(df: DataFrame, name: str, n_files: int | None = None, path: str | None = None) -> DataFrame:
+    """Writes ``df`` and makes it the catalog table ``name``, replacing the one of an earlier run.
+
+    The files go to ``path``, by default a new folder below the shared one, and the name changes over
+    only when they are complete. Returns the table read by its name.
+    """
+    path = path or config.run_path(df.sparkSession, f"tables/{name}")
+    write_table(df, path, n_files)
+    return name_table(df.sparkSession, name, path)

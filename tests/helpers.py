@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("influencers", "posting_history", "fb_pages", "fb_posts")
+TABLES = ("influencers", "posting_history", "fb_pages", "fb_posts", "fb_post_languages")
 
 
 def data_root() -> str:

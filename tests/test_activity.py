@@ -1,4 +1,6 @@
 import collections
+import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ CASES = [
     (plans.weekday_posting_profile, act.WEEKDAY_POSTING_PROFILE_SQL),
     (plans.ingestion_lag_histogram, act.INGESTION_LAG_HISTOGRAM_SQL),
     (plans.retention_curve, act.RETENTION_CURVE_SQL),
+    (plans.influencer_activity_summary, act.ACTIVITY_SUMMARY_SQL),
 ]
 
 
@@ -89,3 +92,31 @@ def test_table_profile_of_every_table(spark):
             assert (r.n_rows, r.n_nulls) == (total, nulls)
         if table == "influencers":
             assert rows[2].data_type == "array<string>" and rows[4].data_type == "int"
+
+
+def test_activity_summary_equals_a_walk_over_the_days(spark):
+    """Made-up histories, with posts without a date, repeated rows and a silent influencer."""
+    rng = random.Random(4)
+    start = dt.date(2018, 1, 1)
+    rows = []
+    for i in range(30):
+        days = rng.sample(range(60), rng.randint(0, 45)) if i else []
+        rows += [(i * 1000 + j, i, start + dt.timedelta(days=d)) for j, d in enumerate(days * rng.randint(1, 2))]
+        rows += [(i * 1000 + 999, i, None)] * (i % 3)
+    people = spark.createDataFrame([(i,) for i in range(30)], "influencer_id bigint")
+    history = spark.createDataFrame(rows + rows[::3], "post_id bigint, influencer_id bigint, post_date date")
+    for r in act.activity_summary(people, history).collect():
+        own = {row for row in rows if row[1] == r.influencer_id}
+        days = {row[2] for row in own if row[2]}
+        streak = pause = 0
+        best, longest, seen = 0, None, False
+        for d in (start + dt.timedelta(days=n) for n in range(60)):
+            if d in days:
+                if seen:
+                    longest = max(longest or 0, pause)
+                streak, pause, seen = streak + 1, 0, True
+                best = max(best, streak)
+            else:
+                streak, pause = 0, pause + 1
+        want = (len(own), len(days), min(days, default=None), max(days, default=None), best, longest)
+        assert tuple(r)[1:] == want, r.influencer_id

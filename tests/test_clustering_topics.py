@@ -77,24 +77,85 @@ def test_cluster_vocabulary_runs(spark):
     assert df.count() == tx.kept_posts(spark.read.parquet(f"{d}/fb_posts.parquet")).count()
 
 
-def test_export_reads_back(spark, scratch_dir):
-    d = data_dir("sf0.001")
-    out = plans.cluster_and_export_posts(spark, d, clusters=(0, 1), out_dir=f"{scratch_dir}/export")
-    files = [f for f in __import__("os").listdir(f"{scratch_dir}/export/selected_posts") if f.endswith(".parquet")]
-    assert len(files) <= 32
-    assert set(r.cluster for r in out.collect()) <= {0, 1}
-
-
-def test_topic_job_finds_the_latest_export_by_name(spark):
-    d = data_dir("sf0.001")
+def test_topic_job_reads_the_latest_export_by_name(spark):
+    d = data_dir("sf0.01")
     plans.cluster_and_export_posts(spark, d, clusters=(0, 1))
-    latest = plans.cluster_and_export_posts(spark, d, clusters=(0,))
+    latest = plans.cluster_and_export_posts(spark, d, clusters=(1,))
+    assert {r.cluster for r in latest.collect()} == {1}
+    assert len(latest.inputFiles()) == 32
     topics = topic_plans.topic_model_posts(spark, d, posts=plans.SELECTED_POSTS)
     assert {r.post_id for r in topics.select("post_id").collect()} == {
         r.post_id for r in latest.select("post_id").collect()
     }
 
 
+def test_english_post_topics_has_the_saved_posts_in_both_runs(spark):
+    d = data_dir("sf0.01")
+    runs = []
+    for _ in range(2):
+        found = {r.post_id: r for r in topic_plans.english_post_topics(spark, d, table="english_test").collect()}
+        saved = spark.table("english_test")
+        assert len(saved.inputFiles()) == 32
+        assert sorted(found) == sorted(r.post_id for r in saved.collect())
+        runs.append(sorted(found))
+        for r in found.values():
+            assert abs(sum(r.topics) - 1) < 1e-6 or not any(r.topics)
+            assert r.dominant_topic == r.topics.index(max(r.topics))
+    assert runs[0] == runs[1] != []
+    none = topic_plans.english_post_topics(spark, d, language="xx", table="english_test")
+    assert none.count() == spark.table("english_test").count() == 0
+
+
+def test_language_purity_of_made_up_labels(spark):
+    posts = [(i, i // 6) for i in range(18)]
+    labels = ["en", "en-GB", "EN ", "cs", None, "de"] + ["cs", "de", "", "-", " ", None] + [None] * 6
+    rows = [(i, label) for i, label in enumerate(labels)] * 2 + [(99, "en")]
+    del rows[5]
+    found = cl.language_purity(
+        spark.createDataFrame(posts, "post_id bigint, cluster int"),
+        spark.createDataFrame(rows, "post_id bigint, language string"),
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 6, 5, "en", 0.6), (1, 6, 2, "cs", 0.5), (2, 6, 0, None, None)
+    ]
+
+
+def test_clusters_follow_language_more_than_all_posts_do(spark):
+    d = data_dir("sf0.01")
+    kept = tx.kept_posts(spark.read.parquet(f"{d}/fb_posts.parquet"))
+    labels = cl.post_languages(spark.read.parquet(f"{d}/fb_post_languages.parquet"))
+    rows = plans.cluster_language_purity(spark, d).collect()
+    assert sum(r.n_posts for r in rows) == kept.count()
+    most = max(r["count"] for r in kept.join(labels, "post_id").groupBy("language").count().collect())
+    assert sum(r.purity * r.n_labelled for r in rows) >= most - 1e-6
+
+
+def test_new_posts_get_the_nearest_saved_centre_whatever_comes_with_them(spark, scratch_dir):
+    d = data_dir("sf0.01")
+    posts = spark.read.parquet(f"{d}/fb_posts.parquet")
+    out = f"{scratch_dir}/assign"
+    found = {r.post_id: r for r in plans.assign_new_posts(spark, d, out_dir=out).collect()}
+    saved = cl.load_clustering(spark, f"{out}/post_clusters")
+    new = posts.where("created_time is null or created_time >= '2018-07-01'")
+    assert sorted(found) == sorted(r.post_id for r in tx.kept_posts(new).collect())
+    centers = {r.cluster: np.array(r.center) for r in saved.centers.collect()}
+    vectors = saved.features_model.transform(cl.prepared_posts(new)).select("post_id", "features")
+    for r in vectors.collect():
+        far = {c: float(np.linalg.norm(r.features.toArray() - m)) for c, m in centers.items()}
+        row = found[r.post_id]
+        assert abs(row.distance - far[row.cluster]) < 1e-9 and row.distance <= min(far.values()) + 1e-9
+    some = cl.assign_posts(new.where("post_id % 7 = 0"), saved).collect()
+    assert some and all(found[r.post_id] == r for r in some)
+
+
+def test_the_length_filter_tokenises_once(spark):
+    posts = spark.read.parquet(f"{data_dir('sf0.001')}/fb_posts.parquet")
+    counting = cl.PipelineModel(cl.feature_stages()[:4])
+    for df in (tx.kept_posts(posts), counting.transform(cl.prepared_posts(posts)).select("post_id", "tf")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("UDF(message") == 1
+
+
 def test_topic_model_laws(spark):
     d = data_dir("sf0.001")
     posts = topic_plans.topic_input(spark, d)

@@ -1,5 +1,3 @@
-import pytest
-
 from reachlens import config
 
 
@@ -16,12 +14,3 @@ def test_checkpoint_cuts_lineage(spark):
     cut = config.checkpoint(df)
     assert sorted(r.x for r in cut.collect()) == list(range(0, 20, 2))
 
-
-def test_published_table_is_the_latest(spark):
-    for n in (3, 5):
-        path = config.run_path(spark, "numbers")
-        spark.range(n).write.parquet(path)
-        config.publish(spark, "numbers", path)
-    assert config.published(spark, "numbers").count() == 5
-    with pytest.raises(LookupError):
-        config.published(spark, "unheard of")

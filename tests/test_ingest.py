@@ -55,14 +55,17 @@ def test_merge_replay_changes_nothing(spark, scratch_dir):
     assert len(ids) == len(set(ids))
 
 
-def test_catalog_sink_round_trip(spark):
-    from reachlens.sources.tables import save_as_table
-
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "page_id bigint, message string")
-    back = save_as_table(df, "exported_posts_test", n_files=2)
-    assert sorted(back.collect()) == sorted(df.collect())
-    again = save_as_table(df.limit(1), "exported_posts_test")
-    assert again.count() == 1
+def test_loads_are_catalog_tables(spark):
+    for folder in ("odd", "sf0.001", "sf0.001"):
+        d = data_dir(folder)
+        for load, table in (
+            (plans.load_posting_history, "clean_posting_history"),
+            (plans.load_influencers, "influencer_profiles"),
+            (plans.load_fb_posts, "page_posts"),
+        ):
+            loaded = load(spark, d)
+            named = spark.table(table).select(loaded.columns)
+            assert sorted(map(str, named.collect())) == sorted(map(str, loaded.collect()))
 
 
 def _history(spark, days):

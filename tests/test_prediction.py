@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reachlens.operators import audience
 from reachlens.operators import features as ft
 from reachlens.operators import prediction as pr
 from reachlens.plans import prediction as plans
@@ -142,3 +143,72 @@ def test_labels_of_one_class_still_give_probabilities(spark):
     trained = pr.fit_and_score(examples, pr.BASIC_FEATURES, pr.forest(num_trees=2))
     assert {r.probability for r in trained.scored.collect()} == {0.0}
     assert trained.n_test == 10 and trained.test_auc is None
+
+
+def test_dated_examples_equal_those_of_each_date(spark):
+    d = data_dir("odd")
+    people, history = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("influencers", "posting_history"))
+    dates = [dt.date(2018, 2, 28), dt.date(2018, 5, 30), dt.date(2018, 7, 31)]
+    found = ft.dated_examples(people, history, dates, 3, ("age",))
+    columns = ["influencer_id", "label", *pr.HISTORY_FEATURES]
+    for date in dates:
+        want = ft.training_examples(people, history, date, 3).where("n_posts > 0")
+        got = found.where(F.col("date") == F.lit(date))
+        assert sorted(got.select(columns).collect()) == sorted(want.select(columns).collect())
+        ages = {r.influencer_id: -1.0 if r.age is None else r.age for r in want.collect()}
+        assert {r.influencer_id: r.age for r in got.collect()} == ages
+
+
+def test_backtest_scores_ignore_later_posts(spark):
+    d = data_dir("sf0.01")
+    people, history = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("influencers", "posting_history"))
+    cutoff = dt.date(2018, 5, 31)
+    before = cutoff - dt.timedelta(days=1)
+
+    def scores(posts, *dates):
+        rows = ft.dated_examples(people, posts, [before, cutoff, *dates])
+        model = pr.fit_at(rows, before, pr.HISTORY_FEATURES)
+        found = pr.score(model, rows.where(F.col("date") == F.lit(cutoff)))
+        return {r.influencer_id: r.probability for r in found.collect()}
+
+    whole = scores(history, dt.date(2018, 7, 31))
+    assert whole and whole == scores(history.where(F.col("post_date") <= F.lit(cutoff)))
+
+
+def test_backtest_counts_and_quality(spark):
+    d = data_dir("sf0.1")
+    rows = plans.backtest_next_day_prediction(spark, d, ("2018-07-31", "2018-03-31", "2017-01-01")).collect()
+    assert [r.cutoff.isoformat() for r in rows] == ["2017-01-01", "2018-03-31", "2018-07-31"]
+    assert tuple(rows[0])[1:] == (0, 0, 0, None)
+    for r in rows[1:]:
+        assert r.n_test >= 1000 and r.test_auc >= 0.8 and 0 < r.n_positive < r.n_test
+
+
+def test_backtest_with_one_label(spark):
+    """Made-up examples: all alike on the first date, both labels on the second."""
+    rows = [(dt.date(2018, 1, day), i, int(day > 1 and i % 2), 1, 1, i, 3) for day in (1, 2) for i in range(20)]
+    names = "date date, influencer_id bigint, label int, num_interests int, num_languages int, "
+    examples = spark.createDataFrame(rows, names + "days_since_last_post int, n_posts bigint")
+    first, second = dt.date(2018, 1, 1), dt.date(2018, 1, 2)
+    assert pr.backtest(examples, first, second, pr.HISTORY_FEATURES) == (20, 20, 10, 0.5)
+    assert pr.backtest(examples, second, first, pr.HISTORY_FEATURES) == (20, 20, 0, None)
+
+
+def test_tuned_prediction_at_another_cutoff(spark, scratch_dir):
+    d = data_dir("sf0.01")
+    out = f"{scratch_dir}/tuned"
+    rows = plans.predict_tuned(spark, d, out, "2018-06-30", 2, depths=(3,), trees=(5, 10))
+    examples = ft.training_examples(*plans._inputs(spark, d), "2018-06-30", 2)
+    tested = examples.where("n_posts > 0 and split = 'test'").select("influencer_id", "label")
+    assert sorted(rows.select("influencer_id", "label").collect()) == sorted(tested.collect())
+    assert pr.auc(rows) > 0.7
+    assert spark.read.parquet(f"{out}/grid_search_scores").where("is_best").count() == 1
+
+
+def test_silent_influencers_are_kept_on_request(spark):
+    people = spark.createDataFrame([(1,), (2,)], "influencer_id bigint")
+    history = spark.createDataFrame([(5, 1, dt.date(2018, 7, 1))], "post_id bigint, influencer_id bigint, post_date date")
+    found = ft.history_features(people, history, keep_inactive=True).collect()
+    assert sorted(map(tuple, found)) == [(1, 30, 1), (2, None, 0)]
+    counted = audience.with_post_counts(people, history, keep_inactive=True)
+    assert sorted(map(tuple, counted.collect())) == [(1, 1), (2, 0)]

@@ -84,3 +84,9 @@ def test_split_and_min_token_golden(spark):
     posts = spark.createDataFrame([(1, 1, nine), (2, 1, ten)], "post_id bigint, page_id bigint, message string")
     kept = {r.post_id: r.n_tokens for r in tx.kept_posts(posts).collect()}
     assert kept == {2: 10}
+
+
+def test_tokens_without_empty_ones(spark):
+    posts = spark.createDataFrame([(1, " A  b\t\n"), (2, "")], "post_id bigint, message string")
+    found = {r.post_id: r.tokens for r in tx.tokenize(posts, drop_empty=True).collect()}
+    assert found == {1: ["a", "b"], 2: []}
