@@ -6,13 +6,14 @@ column block by column block, with bounds that follow from the set sizes:
 
 * two similar sets of sizes s and t share at least ``similarity * max(s, t)``
   n-grams, so in one order of all n-grams their first
-  ``s - ceil(similarity * s) + k`` and ``t - ceil(similarity * t) + k``
-  columns share at least k. Only those columns are multiplied;
-* overlaps are summed per pair, and pairs with fewer than k are discarded;
+  ``s - ceil(similarity * s) + 1`` and ``t - ceil(similarity * t) + 1``
+  columns have one in common. Only documents that share one of those are multiplied;
+* blocks of documents that share a column are multiplied as bit rows of fixed width, which bound the
+  overlap from above, and pairs below what their sizes require are discarded;
 * the rest are compared exactly on their whole sets.
 
-The order puts the n-grams that very many documents have last, so a passage
-that occurs everywhere doesn't pair up documents that share nothing else. It
+The order puts rare n-grams first, by counts over the whole corpus in a table of fixed size. So a
+passage that many documents share doesn't pair them up if they have enough of their own. The order
 affects the cost only, never the result.
 """
 
@@ -25,23 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.llm.linking import block_count, linked_components, posting_blocks, similar_pairs
+from reachlens.llm.linking import block_count, linked_components, posting_blocks, similar_pairs, sketch
 from reachlens.llm.storage import lookup_side, stored
 from reachlens.llm.wordscan import shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-# Common n-grams moved to the end of the order: 8 bytes each in every task.
-COMMON_NGRAMS = 1 << 20
-
-
-def _slack(size):
-    """k, the overlap that the multiplied columns must reach, for a set of this size."""
-    return 1 + size // 40
-
-
-def _batch(columns: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
+# Counters for the n-grams' frequencies: a byte each in every task, two while they are counted.
+COUNTER_BITS = 24
+COUNTER_PARTS = 64
 
 
 def _node(ngrams: np.ndarray) -> int:
@@ -50,76 +43,71 @@ def _node(ngrams: np.ndarray) -> int:
 
 
 def ngram_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without its text: ``node`` names the set of n-grams, ``n_shingles`` counts it.
+    """``docs`` without its text: ``node`` names the set of n-grams, ``n_shingles`` counts it, ``sketch`` outlines it.
 
     A document without words has ``node`` null and ``n_shingles`` 0.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, sketches = [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 nodes.append(_node(s) if len(s) else None)
+                sketches.append(sketch(s) if len(s) else None)
+            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())],
-                ["doc_id", "node", "n_shingles"],
+                [batch.column("doc_id"), *columns], ["doc_id", "node", "n_shingles", "sketch"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, node long, n_shingles long")
+    return docs.select("doc_id", "text").mapInArrow(
+        scan, "doc_id long, node long, n_shingles long, sketch binary"
+    )
 
 
-def common_ngrams(docs: DataFrame, words: int, at_most: int = COMMON_NGRAMS) -> np.ndarray:
-    """At most ``at_most`` of the n-grams that occur in the most documents, as sorted hashes.
+def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
+    """The size class (number of binary digits) of how many documents have an n-gram.
 
-    Each task counts its own documents and reports the n-grams that reach half
-    of the share which a member of the list must have over all documents.
+    The counters are addressed by the first :data:`COUNTER_BITS` bits of an n-gram's hash, so rare
+    n-grams may seem more frequent than they are, but never the other way round.
     """
+    shift = np.uint64(64 - COUNTER_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint16)
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1000):
+                sets = [s >> shift for s in shingle_sets(batch.column("text").slice(low, 1000), words)]
+                at, n = np.unique(np.concatenate(sets), return_counts=True)
+                counters[at] = np.minimum(counters[at] + n, 0xFFFF)
+        parts = [part.tobytes() for part in np.split(counters, COUNTER_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts)], ["part", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            sets = [s for s in shingle_sets(batch.column("text"), words) if len(s)]
-            if not sets:
-                continue
-            every = np.sort(np.concatenate(sets))
-            at = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-            n = np.diff(np.append(at, len(every)))
-            often = n >= max(3, len(every) / at_most / 2)
-            yield _batch({"ngram": every[at[often]].view(np.int64), "n": n[often]})
-            yield _batch({"ngram": pa.array([None], pa.int64()), "n": [len(every)]})
-
-    counts = docs.select("text").mapInArrow(count, "ngram long, n long")
-    counts = stored(counts.groupBy("ngram").agg(F.sum("n").alias("n")))
-    total = counts.where("ngram is null").agg(F.sum("n")).first()[0] or 0
-    # No more than at_most n-grams can reach this share of the total.
-    often = counts.where((F.col("n") * at_most >= total) & F.col("ngram").isNotNull())
-    found = often.select("ngram").toPandas()["ngram"].to_numpy(np.int64)
-    return np.sort(found.view(np.uint64))
-
-
-class _Common:
-    """Tells the common n-grams of a set, most often from one bit per n-gram."""
-
-    def __init__(self, ngrams: np.ndarray) -> None:
-        self.ngrams = ngrams
-        self.maybe = np.zeros(1 << 24, dtype=bool)
-        self.maybe[ngrams >> np.uint64(40)] = True
-
-    def among(self, s: np.ndarray) -> np.ndarray:
-        found = self.maybe[s >> np.uint64(40)]
-        at = np.flatnonzero(found)
-        if len(at):
-            place = np.minimum(np.searchsorted(self.ngrams, s[at]), len(self.ngrams) - 1)
-            found[at] = self.ngrams[place] == s[at]
-        return found
+            for part, n in zip(batch.column("part").to_pylist(), batch.column("n")):
+                counters = np.frombuffer(n.as_buffer(), np.uint16).astype(np.int64)
+                totals[part] = totals[part] + counters if part in totals else counters
+        for part, total in totals.items():
+            classes = np.frexp(total.astype(np.float64))[1].astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([classes.tobytes()])], ["part", "n"])
+
+    kind = "part int, n binary"
+    counted = docs.select("text").mapInArrow(count, kind).repartition(COUNTER_PARTS, "part").mapInArrow(add, kind)
+    found = np.zeros((COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS), dtype=np.uint8)
+    for row in counted.collect():
+        found[row.part] = np.frombuffer(row.n, np.uint8)
+    return found.ravel()
 
 
 def _postings(docs: DataFrame, words: int, similarity: float, blocks: int) -> DataFrame:
-    """Blocks of postings: the columns of each document that have to be multiplied."""
-    last = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, words))
+    """Blocks of postings: the columns in which each document has to meet those similar to it."""
+    frequencies = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs, words))
+    shift = np.uint64(64 - COUNTER_BITS)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, seen = _Common(last.value), set()
+        classes, seen = frequencies.value, set()
         for batch in batches:
             keys, nodes, sizes = [], [], []
             for s in shingle_sets(batch.column("text"), words):
@@ -128,11 +116,9 @@ def _postings(docs: DataFrame, words: int, similarity: float, blocks: int) -> Da
                 if len(s) == 0 or node in seen:
                     continue
                 seen.add(node)
-                late = common.among(s)
-                s = np.concatenate([s[~late], s[late]])
                 n = len(s)
-                s = s[: n - int(np.ceil(similarity * n - 1e-9)) + _slack(n)]
-                keys.append(s)
+                rarest = np.argsort(classes[s >> shift], kind="stable")
+                keys.append(s[rarest[: n - int(np.ceil(similarity * n - 1e-9)) + 1]])
                 nodes.append(node)
                 sizes.append(n)
             if keys:
@@ -171,9 +157,11 @@ def near_duplicates(
     hundredths = round(100 * similarity)
 
     low, high = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    possible = (100 * low >= hundredths * high) & (F.col("n_shared") >= 1 + F.floor(low / 40))
+    possible = 100 * low >= hundredths * high
     sets = stored(ngram_sets(docs, words))
-    firsts = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    firsts = sets.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")
+    )
     firsts = stored(firsts)
 
     def texts(nodes: DataFrame) -> DataFrame:
@@ -187,8 +175,10 @@ def near_duplicates(
         blocks,
         lambda pairs: similar_pairs(pairs, texts, lambda t: shingle_sets(t, words), hundredths),
         possible,
+        firsts.select("node", "sketch"),
+        hundredths,
     )
-    nodes = firsts.join(groups, "node", "left")
+    nodes = firsts.drop("sketch").join(groups, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     nodes = nodes.join(names, "component").select("node", "component_id")

@@ -16,19 +16,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-# Words whose pieces, and pairs whose verdict, a task keeps; beyond that it starts over.
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 1_000_000
+# Bytes of the words whose pieces, and of the pairs whose verdict, a worker keeps; beyond that it starts over.
+KEPT_WORD_BYTES = 24 << 20
+KEPT_PAIR_BYTES = 16 << 20
+# What a dictionary needs for an entry besides its text and its ids.
+ENTRY_BYTES = 200
 
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
@@ -57,23 +60,17 @@ class PieceModel:
         self.bytes = {}
         self.ids: dict[str, int] = {}
         self.scores: list[float] = []
-        self.surface: list[bytes] = []
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(model.pieces):
             text = piece.piece
             self.scores.append(piece.score)
             if piece.type == _BYTE:
-                value = int(text[3:5], 16)
-                self.bytes[value] = i
-                self.surface.append(bytes([value]))
+                self.bytes[int(text[3:5], 16)] = i
             elif piece.type in (_NORMAL, _USER_DEFINED):
                 if re.search(f"[^{SPACE}]{SPACE}", text):
                     raise ValueError("pieces that span words are not supported")
                 self.ids[text] = i
-                self.surface.append(text.replace(SPACE, " ").encode())
                 self.automaton.add_word(text, (i, len(text), piece.score))
-            else:
-                self.surface.append(" ⁇ ".encode() if i == self.unknown else b"")
         self.automaton.make_automaton()
         self.characters = {text for text in self.ids if len(text) == 1}
         if not self.characters.issuperset("".join(self.ids)):
@@ -149,7 +146,7 @@ class _Apart(dict):
         self.model = model
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= KEPT_PAIRS:
+        if len(self) * ENTRY_BYTES >= KEPT_PAIR_BYTES:
             self.clear()
         texts = [self.model.texts[i] for i in pair]
         self[pair] = result = self.model.merged("".join(texts)) == texts
@@ -161,56 +158,92 @@ class _Words(dict):
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
+        self.bytes = 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
         ids = np.array(self.model.encode(word.replace(" ", SPACE)), dtype=np.int32).tobytes()
-        self[word] = ids
+        size = ENTRY_BYTES + 2 * len(word) + len(ids)
+        if self.bytes + size > KEPT_WORD_BYTES:
+            self.clear()
+            self.bytes = 0
+        if size <= KEPT_WORD_BYTES:
+            self[word] = ids
+            self.bytes += size
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> tuple[str, _Words]:
+    """The text that goes before each document, and the words' ids; kept for a worker's next tasks."""
+    pieces = PieceModel(model)
+    return pieces.prefix, _Words(pieces)
+
+
 _WORD = re.compile(r"[ ▁]*[^ ▁]+|[ ▁]+")
 
 
+def _ids_of(texts: pa.Array, prefix: str, words: _Words) -> pa.Array:
+    """The token ids of each text, one text at a time."""
+    parts, lengths = [], []
+    for text in texts:
+        text = text.as_py()
+        ids = b"".join([words[w] for w in _WORD.findall(prefix + text)]) if text else b""
+        parts.append(ids)
+        lengths.append(None if text is None else len(ids) // 4)
+    ends = np.cumsum([n or 0 for n in lengths]).tolist()
+    # A null offset makes its list null; the last one closes the last list.
+    starts = [None if n is None else end - n for n, end in zip(lengths, ends)]
+    offsets = pa.array([*starts, ends[-1] if ends else 0], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(parts), np.int32)))
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with ``token_ids``, the piece ids of the whole ``text``.
 
     The ids equal those of the SentencePiece library for the same model file.
-    An empty text has no ids, a null text a null array. Other columns
-    pass through; one named ``token_ids`` is replaced.
+    An empty text has no ids, a null text a null array. A text of any length is encoded word by word. Other
+    columns pass through; one named ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = PieceModel(shared.value)
-        words = _Words(pieces)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        prefix, words = _encoder(shared.value)
         for texts in batches:
-            yield texts.map(
-                lambda t: None
-                if t is None
-                else np.frombuffer(
-                    b"".join([words[w] for w in _WORD.findall(pieces.prefix + t if t else t)]),
-                    np.int32,
-                )
-            )
+            yield _ids_of(texts, prefix, words)
 
     return docs.withColumn("token_ids", encode("text"))
 
 
+def piece_bytes(model: bytes) -> tuple[list[bytes], int]:
+    """What each piece id stands for, and how many bytes to leave out at a text's start."""
+    proto = model_pb2.ModelProto()
+    proto.ParseFromString(model)
+    surface = []
+    for i, piece in enumerate(proto.pieces):
+        if piece.type == _BYTE:
+            surface.append(bytes([int(piece.piece[3:5], 16)]))
+        elif piece.type in (_NORMAL, _USER_DEFINED):
+            surface.append(piece.piece.replace(SPACE, " ").encode())
+        else:
+            surface.append(" ⁇ ".encode() if i == proto.trainer_spec.unk_id else b"")
+    return surface, int(proto.normalizer_spec.add_dummy_prefix)
+
+
 def decode_tokens(token_ids: Column, model: bytes) -> Column:
     """The text of an array of piece ids; null for a null array."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = PieceModel(model)
-        surface, skip = pieces.surface, len(pieces.prefix)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        surface, skip = piece_bytes(model)
         for lists in batches:
-            yield lists.map(
-                lambda ids: None
-                if ids is None
-                else b"".join([surface[i] for i in ids.tolist()])[skip:].decode("utf-8", "replace")
-            )
+            texts = []
+            for ids in lists:
+                if ids.is_valid:
+                    parts = [surface[i] for i in ids.values.to_numpy().tolist()]
+                    texts.append(b"".join(parts)[skip:].decode("utf-8", "replace"))
+                else:
+                    texts.append(None)
+            yield pa.array(texts, pa.string())
 
     return decode(token_ids)

@@ -298,3 +298,65 @@ def test_pipeline_stages_keep_the_columns(spark):
     assert set(left.columns) == {*docs.columns, "token_ids", "n_tokens"} - {"text"}
     assert 0.8 * docs.count() < left.count() < docs.count()
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_lines_that_differ_in_a_year_or_in_length_are_one(spark):
+    """Made-up documents with the lines that sites repeat with small changes."""
+    rows = [
+        (1, "Copyright 2019 Example Press, all rights reserved.\nfirst text"),
+        (2, "second text\nCopyright 2020 Example Press, all rights reserved."),
+        (3, "-" * 100 + "\nthird text"),
+        (4, "fourth text\n" + "-" * 400),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
+    assert kept == {1: rows[0][1], 2: "second text", 3: rows[2][1], 4: "fourth text"}
+
+
+def test_similar_lines_are_found(spark):
+    """Recall in groups of made-up lines, each a copy of one with a few words changed."""
+    rng = random.Random(21)
+    words = ["".join(rng.choice("aeioubcdfglmnprst") for _ in range(rng.randint(2, 9))) for _ in range(2000)]
+    lines = []
+    for _ in range(60):
+        base = [rng.choice(words) for _ in range(rng.randint(8, 40))]
+        for _ in range(rng.choice([2, 3, 10])):
+            copy = list(base)
+            for at in rng.sample(range(len(base)), rng.randint(0, len(base) // 8)):
+                copy[at] = rng.choice(words)
+            lines.append(" ".join(copy))
+    size = line_dedup.SHINGLE_CHARACTERS
+    sets = [{line[i : i + size] for i in range(len(line) - size + 1)} for line in lines]
+    groups = _groups(range(len(lines)), sets, lambda both, any_: both >= line_dedup.SIMILARITY * any_)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.dedup_lines(docs).collect() if r.removed_lines}
+    wanted = {i for i, first in enumerate(groups) if first != i}
+    assert removed <= wanted
+    assert len(removed) >= 0.9 * len(wanted)
+
+
+def test_groups_of_near_copies_lose_no_link(spark):
+    """Made-up copies of one text that are partly too far apart, in blocks of a few rows."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    base = [rng.choice(words) for _ in range(120)]
+    texts = []
+    for _ in range(150):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randint(0, 9)):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    sets = [_shingles(t) for t in texts]
+    groups = _groups(range(150), sets, lambda both, any_: 100 * both >= 75 * any_)
+    assert len(set(groups)) > 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(150)] == groups
+
+
+def test_token_ids_replace_a_column_of_that_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id int, text string, token_ids string")
+    model = queries.tokenizer_model()
+    found = pieces.encode_texts(docs, model).collect()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert [r.token_ids for r in found] == [library.encode("a b"), None]
