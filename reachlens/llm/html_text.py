@@ -24,7 +24,8 @@ from reachlens.llm.storage import lookup_side, stored
 # Comments, elements whose content is no text, tags and declarations.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|textarea|select|title|math|object|video|audio)\b"
+    r"|<(?:svg|iframe|object|video|audio)(?=[\s/>])[^>]*/>"
+    r"|<(script|style|template|noscript|svg|iframe|textarea|select|title|object|video|audio)(?=[\s/>])"
     r"[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>",
@@ -53,9 +54,9 @@ _FURNITURE_NAME = re.compile(
 )
 # The same for what may also head an article.
 _HEADING_NAME = re.compile(r"(?:^|(?<=[\s_-]))(?:banner|header|masthead)(?=$|[\s_-])", re.I)
-# A marked container with the page's main heading is no furniture if it has more than this
-# share of the text, and one without if it has more than the second share.
-HELD_WITH_HEADING, HELD = 0.5, 0.9
+# Names that tell something about a page's layout, not what a container holds.
+_LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no)-\S+|\S+-(?:open|closed|enabled|disabled)(?!\S)", re.I)
+_COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
 # Ends the element of the same name that is still open.
 _SELF_ENDING = {"p": "p", "li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 
@@ -64,26 +65,33 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
     """``(path, text, linked)`` of each block of readable text in page order.
 
     ``path`` names the containers around it, ``linked`` counts its characters in links.
-    Containers marked as furniture by their names are left out, unless they hold most of the text.
+    Containers marked as furniture by their names are left out, unless the article itself lies in them: an
+    article or main element, or the page's main heading with more than half of the text that isn't
+    furniture. Comments are kept for neither their length nor their markup.
     """
-    blocks = list(_marked_blocks(page))
+    around: set[int] = set()
+    blocks = list(_marked_blocks(page, around))
     if not any(marks for *_, marks, _ in blocks):
         return [block[:3] for block in blocks]
+    headed = {mark for *_, marks, heading in blocks if heading for mark in marks}
     held: Counter[int] = Counter()
-    headed: set[int] = set()
     total = 0
-    for _, text, linked, marks, heading in blocks:
-        total += len(text) - min(linked, len(text))
-        for mark in marks:
-            held[mark] += len(text) - min(linked, len(text))
-        if heading:
-            headed.update(marks)
-    kept = {m for m, n in held.items() if n > total * (HELD_WITH_HEADING if m in headed else HELD)}
+    for _, text, linked, marks, _ in blocks:
+        if headed.union(around).issuperset(marks):
+            size = len(text) - min(linked, len(text))
+            total += size
+            for mark in marks:
+                held[mark] += size
+    kept = around | {m for m in headed if 2 * held[m] > total}
     return [block[:3] for block in blocks if kept.issuperset(block[3])]
 
 
-def _marked_blocks(page: str) -> Iterator[tuple[str, str, int, tuple[int, ...], bool]]:
-    """Blocks with the marked containers around them (by position), and whether they are a main heading."""
+def _marked_blocks(page: str, around: set[int]) -> Iterator[tuple[str, str, int, tuple[int, ...], bool]]:
+    """Blocks with the marked containers around them (by position), and whether they are a main heading.
+
+    ``around`` gets the marked containers with an article or main element that has no mark of its own.
+    """
+    comments: set[int] = set()
     # Open elements: name, whether it is furniture, path, marked containers.
     open_: list[tuple[str, bool, str, tuple[int, ...]]] = [("", False, "", ())]
     parts: list[str] = []
@@ -138,9 +146,13 @@ def _marked_blocks(page: str) -> Iterator[tuple[str, str, int, tuple[int, ...],
         if name in _CONTAINERS:
             path += f"/{name}" + "".join(f".{re.sub(r'[0-9/]+', '', n)}" for n in sorted(names.split()))
         furniture = furniture or name in _FURNITURE or (name == "header" and not within)
-        telling = _HEADING_NAME.sub("", names) if within else names
+        telling = _LAYOUT_NAME.sub("", _HEADING_NAME.sub("", names) if within else names)
         if name == "form" or (telling and name not in ("html", "body") and _FURNITURE_NAME.search(telling)):
             marks = (*marks, token.start())
+            if _COMMENT_NAME.search(telling):
+                comments.add(token.start())
+        elif name in _WHOLE and comments.isdisjoint(marks):
+            around.update(marks)
         open_.append((name, furniture, path, marks))
     if at < len(page) and not open_[-1][1]:
         if not parts:
@@ -214,7 +226,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     adverts, forms, scripts, markup and comments: character references
     decoded, white space within a block as one space, blocks joined by newlines. It is
     empty for null and empty pages and those without text. Pages without a host
-    vote together. Repeated pages each have their row.
+    vote together. Repeated pages each have their row. Very long pages are read whole, one at a
+    time; only the three columns named are read, so others can't clash.
     """
     paths = stored(host_paths(pages))
 

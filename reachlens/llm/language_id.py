@@ -9,24 +9,20 @@ fewest bytes wins. Results below a margin over the next best can be rejected.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 32 * 1024
-# Texts sampled per language, and characters taken from each.
+# Texts sampled per language.
 SAMPLE_TEXTS = 500
-SAMPLE_CHARACTERS = 1000
 # Share of bytes that the best language must save over the second best.
 MARGIN = 0.002
-# Shorter word lists are compressed with a slower, finer search.
-SHORT_BYTES = 400
 
 _LETTER = regex.compile(r"\p{L}")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -40,47 +36,36 @@ def _words(text: str) -> list[str]:
 def language_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A dictionary of ``size`` bytes at most for each language in ``labelled`` (text, lang).
 
-    It is made from at most :data:`SAMPLE_TEXTS` texts per language, chosen by hash
-    and so the same however the table is partitioned. Rows without text or
-    language are not used.
+    It is made from the whole of at most :data:`SAMPLE_TEXTS` texts per language, chosen by hash
+    and so the same however the table is partitioned. It has the words that the most texts have, the
+    commonest last, where a compressor finds them soonest. Rows without text or language are not used.
     """
     known = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    hashed = known.select(
-        "lang",
-        F.xxhash64("text").alias("h"),
-        F.substring("text", 1, SAMPLE_CHARACTERS).alias("piece"),
-    )
+    hashed = known.select("lang", F.xxhash64("text").alias("h"), "text")
     # One text per language and bin: the one with the smallest hash.
     sample = hashed.groupBy("lang", F.pmod("h", F.lit(SAMPLE_TEXTS)).alias("bin")).agg(
-        F.min(F.struct("h", "piece")).alias("first")
+        F.min(F.struct("h", "text")).alias("first")
     )
-    counts: dict[str, Counter] = {}
-    for row in sample.collect():
-        counts.setdefault(row.lang, Counter()).update(_words(row.first.piece))
-    dictionaries = {}
-    for lang, found in sorted(counts.items()):
-        frequent = sorted(found, key=lambda w: (-found[w], w))
-        kept, used = [], 1
-        for word in frequent:
-            used += len(word.encode()) + 1
-            if used > size:
-                break
-            kept.append(word)
-        dictionaries[lang] = f" {' '.join(reversed(kept))} ".encode()
-    return dictionaries
-
-
-def _coders(dictionaries: dict[str, bytes], fine: bool) -> list:
-    search = {"strategy": zstandard.STRATEGY_BTLAZY2} if fine else {"strategy": zstandard.STRATEGY_LAZY}
+    words = F.array_distinct(F.split(F.lower("first.text"), r"[^\p{L}\p{M}]+"))
+    counts = sample.select("lang", F.explode(words).alias("word")).where("word != ''").groupBy("lang", "word").count()
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    used = F.sum(F.octet_length("word") + 1).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    dictionaries: dict[str, list[str]] = {}
+    for row in counts.withColumn("used", used).where(F.col("used") < size).orderBy("lang", "used").collect():
+        dictionaries.setdefault(row.lang, []).append(row.word)
+    return {lang: f" {' '.join(reversed(kept))} ".encode() for lang, kept in dictionaries.items()}
+
+
+def _coders(dictionaries: dict[str, bytes]) -> list:
     options = zstandard.ZstdCompressionParameters(
         window_log=17,
-        hash_log=14 if fine else 15,
+        hash_log=14,
         chain_log=15,
-        search_log=4 if fine else 3,
-        min_match=3 if fine else 5,
+        search_log=4,
+        min_match=3,
         target_length=32,
         write_content_size=0,
-        **search,
+        strategy=zstandard.STRATEGY_BTLAZY2,
     )
     coders = []
     for lang, sample in dictionaries.items():
@@ -102,15 +87,14 @@ def predict_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, margin double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        long, short = _coders(dictionaries, fine=False), _coders(dictionaries, fine=True)
+        coders = _coders(dictionaries)
         for texts in batches:
             rows = []
             for text in texts:
-                if not long or text is None or not _LETTER.search(text):
+                if not coders or text is None or not _LETTER.search(text):
                     rows.append((UNDETERMINED, 0.0, 0.0))
                     continue
                 data = f"{' '.join(_words(text))} ".encode()
-                coders = short if len(data) < SHORT_BYTES else long
                 sizes = sorted((len(coder.compress(data)), lang) for lang, coder in coders)
                 margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
                 score = 1.0 if len(sizes) == 1 else margin / (margin + 0.02)

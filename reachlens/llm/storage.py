@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reachlens.config import run_path
 
-# Most rows that a side of a join may have to be broadcast (ids, or short names).
-BROADCAST_ROWS = 2_000_000
+# Most bytes of values that a side of a join may have to be broadcast.
+BROADCAST_BYTES = 32 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -23,9 +23,12 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
-    """A stored table of short rows as the smaller side of a join with texts.
+    """A stored table of names or numbers as the smaller side of a join with texts.
 
-    Up to :data:`BROADCAST_ROWS` rows are broadcast, so that the texts are not
-    shuffled; with more, Spark joins by a shuffle.
+    Up to :data:`BROADCAST_BYTES` are broadcast, so that the texts are not
+    shuffled; with more, Spark joins by a shuffle. Values that aren't strings count as 8 bytes.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    strings = [name for name, kind in df.dtypes if kind == "string"]
+    sizes = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in strings]
+    size = sum(sizes, F.count("*") * 8 * len(df.columns))
+    return F.broadcast(df) if df.agg(size).first()[0] <= BROADCAST_BYTES else df

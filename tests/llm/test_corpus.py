@@ -360,3 +360,37 @@ def test_token_ids_replace_a_column_of_that_name(spark):
     found = pieces.encode_texts(docs, model).collect()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     assert [r.token_ids for r in found] == [library.encode("a b"), None]
+
+
+def test_main_text_loses_nothing_to_its_neighbours(spark):
+    """Made-up pages with elements that look like others, and with furniture longer than the article."""
+    comments = "<div class='comments'>" + "<article><p>Nice!</p></article>" * 12 + "</div>"
+    notice = f"<div class='cookie-notice'>{'We use cookies. ' * 40}</div>"
+    pages = {
+        "<p>One</p><video-js id=v></video-js><p>Two</p>": "One\nTwo",
+        "<p>One <svg viewBox='0 0 1 1'/> more</p><p>Two</p><svg><text>no</text></svg>": "One more\nTwo",
+        "<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then</p>": "If x=2 then",
+        f"<article><h1>Head</h1><p>Short.</p></article>{comments}{notice}": "Head\nShort.",
+        f"<div class=text><p>Short.</p></div>{notice}{comments}": "Short.",
+        f"<div class='page has-sidebar'><p>Short.</p>{comments}</div>": "Short.",
+        "<div class='sidebar-layout'><main><p>Story.</p></main></div>": "Story.",
+    }
+    rows = [(i, f"http://{i}.test/", f"<body>{page}</body>", "x") for i, page in enumerate(pages)]
+    rows += [rows[0], rows[0]]
+    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string, host string")
+    got = html_text.extract_main_text(frame)
+    assert [r.text for r in got.orderBy("page_id").collect()] == ["One\nTwo"] * 2 + list(pages.values())
+    assert html_text.extract_main_text(frame.limit(0)).count() == 0
+
+
+def test_languages_of_odd_texts(spark):
+    """Made-up texts in two languages; the whole of a learned text counts, not just its start."""
+    start = "12 34 " * 500
+    known = [(start + "the cat and the dog are here " * 9, "en"), (start + "der hund und die katze sind da " * 9, "de")]
+    labelled = spark.createDataFrame([*known, (None, "en"), ("x", None)], "text string, lang string")
+    docs = [(1, "the dog and the cat are here", "a"), (2, "der hund und die katze sind da", "b"), (3, None, "c"), (4, "", "d"), (5, "12 !", "e"), (1, "the dog and the cat are here", "a")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, score string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(frame, labelled).collect()}
+    assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+    one = language_id.identify_languages(frame, labelled.where("lang = 'en'")).collect()
+    assert {r.lang_pred for r in one if r.score} == {"en"} and len(one) == 6
