@@ -28,8 +28,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
 # Bytes of the words whose pieces, and of the pairs whose verdict, a worker keeps; beyond that it starts over.
-KEPT_WORD_BYTES = 24 << 20
-KEPT_PAIR_BYTES = 16 << 20
+KEPT_WORD_BYTES = 96 << 20
+KEPT_PAIR_BYTES = 64 << 20
 # What a dictionary needs for an entry besides its text and its ids.
 ENTRY_BYTES = 200
 
