@@ -32,7 +32,7 @@ from reachlens.llm.wordscan import shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-# Counters for the n-grams' frequencies: a byte each in every task, two while they are counted.
+# Counters for the n-grams' frequencies: a byte each in every task.
 COUNTER_BITS = 24
 COUNTER_PARTS = 64
 
@@ -74,12 +74,13 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     shift = np.uint64(64 - COUNTER_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint16)
+        # Enough for a task: what is frequent in the corpus is so in many tasks.
+        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 sets = [s >> shift for s in shingle_sets(batch.column("text").slice(low, 1000), words)]
                 at, n = np.unique(np.concatenate(sets), return_counts=True)
-                counters[at] = np.minimum(counters[at] + n, 0xFFFF)
+                counters[at] = np.minimum(counters[at] + n, 0xFF)
         parts = [part.tobytes() for part in np.split(counters, COUNTER_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts)], ["part", "n"])
 
@@ -87,7 +88,7 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, n in zip(batch.column("part").to_pylist(), batch.column("n")):
-                counters = np.frombuffer(n.as_buffer(), np.uint16).astype(np.int64)
+                counters = np.frombuffer(n.as_buffer(), np.uint8).astype(np.int64)
                 totals[part] = totals[part] + counters if part in totals else counters
         for part, total in totals.items():
             classes = np.frexp(total.astype(np.float64))[1].astype(np.uint8)
