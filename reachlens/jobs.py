@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachlens.plans import activity, audience, clustering, ingest, prediction, text, topics
+from reachlens.plans import activity, audience, clustering, ingest, pages, prediction, text, topics
 
-_MODULES = (audience, activity, text, prediction, clustering, topics, ingest)
+_MODULES = (audience, activity, text, prediction, clustering, topics, pages, ingest)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

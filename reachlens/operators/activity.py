@@ -91,6 +91,25 @@ def activity_summary(influencers: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def silent_influencers(days: DataFrame, day) -> DataFrame:
+    """``(influencer_id, last_post_date, silent_days, longest_pause)``: who has been silent longer than ever.
+
+    ``days`` has the columns ``influencer_id`` and ``post_date``; repeats, null dates and dates after ``day``
+    don't matter. A pause is the number of days without a post between two active days; the silence is
+    that since the last one, up to and including ``day``. With one active day there is no pause to compare.
+    """
+    day = F.lit(as_date(day))
+    active = days.where(F.col("post_date") <= day).select("influencer_id", "post_date").distinct()
+    before = F.lag("post_date").over(Window.partitionBy("influencer_id").orderBy("post_date"))
+    pauses = active.withColumn("pause", F.datediff("post_date", before) - 1).groupBy("influencer_id").agg(
+        F.max("post_date").alias("last_post_date"), F.max("pause").alias("longest_pause")
+    )
+    silent = pauses.withColumn("silent_days", F.datediff(day, "last_post_date"))
+    return silent.where("silent_days > longest_pause").select(
+        "influencer_id", "last_post_date", "silent_days", "longest_pause"
+    )
+
+
 def row_repeats(df: DataFrame) -> DataFrame:
     """``(n_rows, n_distinct, n_repeated)`` with whole-row equality, nulls equal.
 
@@ -391,3 +410,14 @@ SELECT i.influencer_id, coalesce(c.n, 0) AS n_posts, coalesce(a.n_days, 0) AS n_
 FROM influencers i LEFT JOIN counts c USING (influencer_id) LEFT JOIN active a USING (influencer_id)
 LEFT JOIN streaks s USING (influencer_id)
 """
+
+SILENT_INFLUENCERS_SQL = """
+WITH days AS (
+  SELECT influencer_id, post_date,
+         post_date - lag(post_date) OVER (PARTITION BY influencer_id ORDER BY post_date) - 1 AS pause
+  FROM (SELECT DISTINCT influencer_id, post_date FROM posting_history WHERE post_date <= DATE '2018-08-01')
+)
+SELECT influencer_id, max(post_date) AS last_post_date,
+       CAST(DATE '2018-08-01' - max(post_date) AS INTEGER) AS silent_days, CAST(max(pause) AS INTEGER) AS longest_pause
+FROM days GROUP BY influencer_id HAVING DATE '2018-08-01' - max(post_date) > max(pause)
+"""

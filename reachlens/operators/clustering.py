@@ -267,27 +267,27 @@ def post_languages(labels: DataFrame) -> DataFrame:
     return named.where("language != ''").dropDuplicates(["post_id"])
 
 
-def language_purity(assigned: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(cluster, n_posts, n_labelled, top_language, purity)``: does a cluster follow a language?
+def language_purity(assigned: DataFrame, labels: DataFrame, group: str = "cluster") -> DataFrame:
+    """``(group, n_posts, n_labelled, top_language, purity)``: does a group of posts follow a language?
 
     ``purity`` is the share of the most common language (of equal ones the first in code-point order) in the
-    cluster's labelled posts. Without any, it and ``top_language`` are null.
+    group's labelled posts. Without any, it and ``top_language`` are null.
     """
     counts = (
-        assigned.select("post_id", "cluster")
+        assigned.select("post_id", group)
         .join(post_languages(labels), "post_id", "left")
-        .groupBy("cluster", "language")
+        .groupBy(group, "language")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     labelled = F.col("language").isNotNull()
     top = F.min(F.when(labelled, F.struct((-F.col("n")).alias("less"), "language")))
-    found = counts.groupBy("cluster").agg(
+    found = counts.groupBy(group).agg(
         F.sum("n").alias("n_posts"),
         F.coalesce(F.sum(F.when(labelled, F.col("n"))), F.lit(0)).cast("bigint").alias("n_labelled"),
         top.alias("top"),
     )
     return found.select(
-        "cluster",
+        group,
         "n_posts",
         "n_labelled",
         F.col("top.language").alias("top_language"),

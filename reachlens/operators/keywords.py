@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachlens.functions.dates import utc_month
 from reachlens.operators import text as tx
 
 # Gains are rounded to this many places, so that ties don't hang on the last bit.
@@ -60,9 +61,7 @@ def trending_words(posts: DataFrame, n: int = 10) -> DataFrame:
     Months are those of ``created_time`` in UTC, named by their first day. A word appears only if its share
     of the month's posts rose. A month whose preceding calendar month has no posts gives no rows.
     """
-    # Whole days since 1970 don't depend on the session's time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_micros("created_time") / 86_400_000_000).cast("int"))
-    dated = posts.where(F.col("created_time").isNotNull()).withColumn("month", F.trunc(day, "month"))
+    dated = posts.where(F.col("created_time").isNotNull()).withColumn("month", utc_month("created_time"))
     months = tx.posts_with_messages(dated).groupBy("month").agg(F.count(F.lit(1)).alias("size"))
     before = months.select(F.add_months("month", 1).alias("month"), F.col("size").alias("previous_size"))
     months = months.join(before, "month")

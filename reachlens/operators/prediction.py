@@ -22,7 +22,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.operators.features import FOLD_SEED, hash_bucket
@@ -209,6 +209,25 @@ def backtest(examples: DataFrame, fitted_at, scored_at, inputs: list[str]) -> tu
     return train.n, n, positive, value
 
 
+def shortlist(scores: DataFrame, profiles: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` likeliest influencers of every pair of an interest and a language.
+
+    ``(interest, language, rank, influencer_id, handle, probability, n_candidates)``; ties go to the smaller id.
+    An influencer with a probability in ``scores`` is a candidate for each pair of its distinct interests and
+    languages in ``profiles``; ``n_candidates`` counts all of a pair's.
+    """
+    people = scores.select("influencer_id", "probability").join(profiles, "influencer_id")
+    candidates = people.select(
+        "influencer_id", "handle", "probability", "languages", F.explode("interests").alias("interest")
+    ).select("interest", F.explode("languages").alias("language"), "influencer_id", "handle", "probability")
+    pair = ["interest", "language"]
+    sizes = candidates.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_candidates"))
+    # Counted apart, because Spark cuts a pair's rows to n before the shuffle only if the rank is all it needs.
+    order = Window.partitionBy(*pair).orderBy(F.col("probability").desc(), F.col("influencer_id").asc())
+    best = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return best.join(sizes, pair).select(*pair, "rank", "influencer_id", "handle", "probability", "n_candidates")
+
+
 def with_folds(train: DataFrame, folds: int = 3, seed: int = FOLD_SEED) -> DataFrame:
     """Adds ``fold`` = md5 bucket of the key (own seed) modulo ``folds``."""
     return train.withColumn("fold", F.pmod(hash_bucket("influencer_id", seed), F.lit(folds)).cast("int"))

@@ -277,18 +277,18 @@ low AS (
 
 
 _KMEANS_TOKENS = _POSTS_CTE + _tokens_cte("message", _STOP)
-_TOPIC_TOKENS = _POSTS_CTE + _tokens_cte(
+TOPIC_TOKENS = _POSTS_CTE + _tokens_cte(
     "translate(message, '().|?,:;!><', '           ')", _STOP
 )
 # The topic job's tokens with the month of each post, for comparisons between months.
-DATED_TOPIC_TOKENS = _TOPIC_TOKENS.replace(
+DATED_TOPIC_TOKENS = TOPIC_TOKENS.replace(
     "post_id, page_id, message", "post_id, month, message"
 ).replace(
     "SELECT DISTINCT post_id, month, message FROM fb_posts WHERE message IS NOT NULL",
     "SELECT DISTINCT post_id, CAST(date_trunc('month', created_time) AS DATE) AS month, message\n"
     "  FROM fb_posts WHERE message IS NOT NULL AND created_time IS NOT NULL",
 )
-_VOCAB_CTE = _TOPIC_TOKENS + """,
+_VOCAB_CTE = TOPIC_TOKENS + """,
 rows AS (SELECT post_id, unnest(tokens) AS term FROM kept),
 stats AS (
   SELECT term, count(*) AS total_count, count(DISTINCT post_id) AS doc_count

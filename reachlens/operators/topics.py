@@ -14,10 +14,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens import config
+from reachlens.functions.dates import utc_month
 from reachlens.operators import text as tx
 from reachlens.operators.sampling import global_rank
 
@@ -160,6 +161,25 @@ def rank_by_topic(mixtures: DataFrame, posts: DataFrame, topic: int = 0) -> Data
     )
 
 
+def topic_trends(dated: DataFrame, words: DataFrame) -> DataFrame:
+    """``(month, topic, words, n_posts, share, change)``: how much of each month's posts every topic takes up.
+
+    ``dated`` has ``created_time`` and ``topics`` of each post; posts without a time or with all topics 0 are left
+    out. ``share`` is the mean of a topic over the month's ``n_posts`` posts, ``change`` its difference from the
+    calendar month before, null if that has none. ``words`` are those of :func:`topic_words`, heaviest first.
+    """
+    usable = dated.where(F.col("created_time").isNotNull() & (F.array_max("topics") > 0))
+    parts = usable.select(utc_month("created_time").alias("month"), F.posexplode("topics").alias("topic", "value"))
+    shares = parts.groupBy("month", "topic").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("value").alias("share"))
+    # One row per month and topic.
+    months = Window.partitionBy("topic").orderBy("month")
+    follows = F.lag("month").over(months) == F.add_months("month", -1)
+    shares = shares.withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(months)))
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "term")))
+    lists = words.groupBy("topic").agg(ranked["term"].alias("words"))
+    return shares.join(lists, "topic", "left").select("month", "topic", "words", "n_posts", "share", "change")
+
+
 def with_topics(mixtures: DataFrame) -> DataFrame:
     """``(post_id, topics, dominant_topic)``."""
     return mixtures.select("post_id", "topics", dominant_index(F.col("topics")).alias("dominant_topic"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reachlens import config
 from reachlens.operators import features as ft
 from reachlens.operators import prediction as pr
+from reachlens.operators.profiles import clean_profiles
 from reachlens.sources.tables import read_table, write_table
 
 LABEL_DAY_CUTOFF = ft.CUTOFF
@@ -408,3 +409,32 @@ def backtest_next_day_prediction(
     return spark.createDataFrame(
         found, "cutoff date, n_train bigint, n_test bigint, n_positive bigint, test_auc double"
     )
+
+
+def campaign_shortlist(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff=SCORING_CUTOFF,
+    horizon_days: int = 1,
+    n: int = 10,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Whom to ask for a campaign: by interest and language, who is likeliest to post within the horizon.
+
+    The forest is that of :func:`backtest_next_day_prediction` at ``cutoff``. The probability of every influencer
+    with a post by then is saved as a table. Without any influencer to learn from, the list is empty.
+    """
+    out = out_dir or config.run_path(spark, "campaign_shortlist")
+    influencers, history = _inputs(spark, data_dir)
+    cutoff = ft.as_date(cutoff)
+    fitted_at = cutoff - dt.timedelta(days=horizon_days)
+    # Later posts would only be labels at the cutoff, which nothing reads.
+    known = history.where(F.col("post_date") <= F.lit(cutoff))
+    rows = config.checkpoint(ft.dated_examples(influencers, known, (fitted_at, cutoff), horizon_days))
+    if rows.where(F.col("date") == F.lit(fitted_at)).isEmpty():
+        scores = spark.createDataFrame([], "influencer_id bigint, probability double")
+    else:
+        model = pr.fit_at(rows, fitted_at, pr.HISTORY_FEATURES)
+        scores = pr.score(model, rows.where(F.col("date") == F.lit(cutoff)), keep=("influencer_id",))
+    scores = write_table(scores.select("influencer_id", "probability"), f"{out}/probabilities")
+    return pr.shortlist(scores, clean_profiles(influencers), n)

@@ -83,3 +83,21 @@ def english_post_topics(
     else:
         topics = spark.createDataFrame([], "post_id bigint, topics array<double>, dominant_topic int")
     return saved.join(topics, "post_id").select("post_id", "page_id", "cluster", "topics", "dominant_topic")
+
+
+def english_topic_trends(
+    spark: SparkSession,
+    data_dir: str,
+    language: str = "en",
+    table: str = "english_posts",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """What part of the posts of :func:`english_post_topics` each topic takes up from month to month."""
+    out = out_dir or config.run_path(spark, "english_topic_trends")
+    topics = english_post_topics(spark, data_dir, language, table, out)
+    created = tx.distinct_posts(read_table(spark, data_dir, "fb_posts")).select("post_id", "created_time")
+    if topics.isEmpty():
+        words = spark.createDataFrame([], "topic int, rank int, term string")
+    else:
+        words = spark.read.parquet(f"{out}/topic_words")
+    return tp.topic_trends(topics.join(created, "post_id"), words)

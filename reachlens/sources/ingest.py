@@ -4,8 +4,9 @@ The clean posting-history table is a Parquet folder partitioned by
 ``ingest_batch``: the initial load is one batch, and every later merge or
 stream micro-batch adds its own. A batch is written with dynamic partition
 overwrite, so Spark stages it and moves it into place when the write commits.
-Replaying a batch rewrites the same partition with the same rows, which also
-mends one that was stopped while it was moved.
+A replayed merge finds its rows in place and writes nothing, so stopping it does
+no harm. A replayed stream batch rewrites its partition; if it is stopped while
+that is moved, the stream replays it again when it restarts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.sources.tables import (
@@ -55,6 +56,18 @@ def write_batch(df: DataFrame, path: str, batch: str) -> None:
     )
 
 
+def _contents(df: DataFrame) -> Row:
+    """The number of rows and a sum of their hashes: equal for equal rows in any order."""
+    return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()
+
+
+def _merge_batch(df: DataFrame, table: DataFrame, path: str, batch: str) -> None:
+    """:func:`write_batch`, unless ``table``, read from ``path``, holds the same rows as this batch already."""
+    before = table.where(F.col(BATCH_COLUMN) == batch).select(df.columns)
+    if before.isEmpty() or _contents(before) != _contents(df):
+        write_batch(df, path, batch)
+
+
 def _stored(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
     """A batch-partitioned history table, which may still be without any file.
 
@@ -123,20 +136,20 @@ def merge_posting_history(
 
     The batch is validated like the load. A post already in the table (in any
     other batch) stays as it is; new posts are written as partition
-    ``batch_name``. Replaying the same batch name rewrites that partition with
-    the same rows, so it changes nothing.
+    ``batch_name``, which appears at once when its files are complete. Replaying
+    a batch changes nothing; other rows under its name replace it.
     """
     spark = batch.sparkSession
     tagged = batch.dropDuplicates(["post_id"]).withColumn("reason", invalid_reason())
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     valid, quarantined = tagged.where("reason is null"), tagged.where("reason is not null")
-    existing = _stored(spark, clean_path).where(F.col(BATCH_COLUMN) != batch_name)
-    fresh = valid.join(existing.select("post_id"), "post_id", "left_anti").select(*HISTORY_COLUMNS)
-    held = _stored(spark, quarantine_path).where(F.col(BATCH_COLUMN) != batch_name)
-    new_held = quarantined.join(held.select("post_id"), "post_id", "left_anti")
+    clean, held = _stored(spark, clean_path), _stored(spark, quarantine_path, "reason string")
+    other = F.col(BATCH_COLUMN) != batch_name
+    fresh = valid.join(clean.where(other).select("post_id"), "post_id", "left_anti").select(*HISTORY_COLUMNS)
+    new_held = quarantined.join(held.where(other).select("post_id"), "post_id", "left_anti")
     try:
-        write_batch(fresh, clean_path, batch_name)
-        write_batch(new_held, quarantine_path, batch_name)
+        _merge_batch(fresh, clean, clean_path, batch_name)
+        _merge_batch(new_held, held, quarantine_path, batch_name)
     finally:
         tagged.unpersist()
     return read_clean(spark, clean_path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,19 +90,26 @@ def _signature(schema: StructType) -> list[tuple[str, str]]:
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads Parquet at ``path`` with ``schema``; fails if the stored schema differs.
+    """Reads Parquet at ``path`` with ``schema``; fails if any file there has another one."""
+    # Only lists the files: their content isn't selected.
+    files = spark.read.format("binaryFile").load(path).select("path")
+    check_files(spark, [r.path for r in files.collect()], schema)
+    return spark.read.schema(schema).parquet(path)
+
 
-    Only the file footers are read to compare column names and types, so the
-    check costs no scan. Nullability is not compared: Parquet writers mark
-    every column nullable.
+def check_files(spark: SparkSession, files: Iterable[str], schema: StructType) -> None:
+    """Raises :class:`SchemaMismatchError` if one of the Parquet ``files`` hasn't exactly the columns of ``schema``.
+
+    Each file is looked at by itself, since Spark takes the schema of a folder from one of its files and
+    fills columns that others lack with nulls. Only footers are read, so the check costs no scan.
+    Nullability is not compared: Parquet writers mark every column nullable.
     """
-    stored = spark.read.parquet(path).schema
-    if _signature(stored) != _signature(schema):
-        raise SchemaMismatchError(
-            f"{path}: stored schema {stored.simpleString()} "
-            f"differs from declared {schema.simpleString()}"
-        )
-    return spark.read.schema(schema).parquet(path)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, stored in pool.map(lambda f: (f, spark.read.parquet(f).schema), files):
+            if _signature(stored) != _signature(schema):
+                raise SchemaMismatchError(
+                    f"{file}: stored schema {stored.simpleString()} differs from declared {schema.simpleString()}"
+                )
 
 
 def table_profile(df: DataFrame) -> DataFrame:

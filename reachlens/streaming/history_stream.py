@@ -1,6 +1,6 @@
 """Structured Streaming ingestion of posting history.
 
-Both jobs read Parquet files of raw history records as they arrive and keep
+All jobs read Parquet files of raw history records as they arrive and keep
 their progress and state in a checkpoint folder, so a stopped query resumes
 where it left off. Each micro-batch is written with ``foreachBatch`` as its
 own table partition keyed by the batch id: a batch replayed after a failure
@@ -9,12 +9,15 @@ rewrites the same partition, so nothing is lost and nothing is written twice.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reachlens.operators.activity import silent_influencers
 from reachlens.sources import ingest
-from reachlens.sources.tables import POSTING_HISTORY_SCHEMA
+from reachlens.sources.tables import POSTING_HISTORY_SCHEMA, check_files
 
 BATCH = "stream_batch"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -65,18 +68,24 @@ def start_clean_history(
     Cross-batch deduplication is Spark's streaming ``dropDuplicates`` on
     ``post_id``, whose state lives in the checkpoint. There is no watermark:
     a record may arrive any number of days late and is still accepted (or
-    still recognised as a repeat).
+    still recognised as a repeat). A file that lacks a declared column or has
+    others fails the query before any of its rows is written, unless all of its
+    rows repeat posts that other files delivered.
     """
-    deduped = history_stream(spark, source_dir, files_per_batch).dropDuplicates(["post_id"])
+    stream = history_stream(spark, source_dir, files_per_batch).select("*", F.col("_metadata.file_path").alias("file"))
+    deduped = stream.dropDuplicates(["post_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", ingest.invalid_reason()).persist()
         name = f"{batch_id:012d}"
-        ingest.write_batch(
-            tagged.where(F.col("reason").isNull()).select(*ingest.HISTORY_COLUMNS), clean_path, name
-        )
-        ingest.write_batch(tagged.where(F.col("reason").isNotNull()), quarantine_path, name)
-        tagged.unpersist()
+        try:
+            files = [unquote(r.file) for r in tagged.select("file").distinct().collect()]
+            check_files(spark, files, POSTING_HISTORY_SCHEMA)
+            valid = tagged.where(F.col("reason").isNull()).select(*ingest.HISTORY_COLUMNS)
+            ingest.write_batch(valid, clean_path, name)
+            ingest.write_batch(tagged.where(F.col("reason").isNotNull()).drop("file"), quarantine_path, name)
+        finally:
+            tagged.unpersist()
 
     return _start(deduped, write, checkpoint, available_now)
 
@@ -111,6 +120,36 @@ def start_daily_counts(
     return _start(counts, write, checkpoint, available_now, mode="update")
 
 
+def start_active_days(
+    spark: SparkSession,
+    source_dir: str,
+    days_path: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keeps a table of the days on which each influencer posted, each once, however late a record arrives.
+
+    The state holds a row per influencer and active day, not per post.
+    """
+    stream = history_stream(spark, source_dir, files_per_batch).where(F.col("post_date").isNotNull())
+    days = stream.select("influencer_id", "post_date").dropDuplicates()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ingest.write_batch(batch, days_path, f"{batch_id:012d}")
+
+    return _start(days, write, checkpoint, available_now)
+
+
+def now_silent(spark: SparkSession, days_path: str, day=ingest.SPAN_END) -> DataFrame:
+    """The influencers silent on ``day`` for longer than ever before, by the days recorded so far.
+
+    The list follows from the recorded days whenever it is read, so a late record corrects it.
+    """
+    schema = f"influencer_id bigint, post_date date, {ingest.BATCH_COLUMN} string"
+    return silent_influencers(spark.read.schema(schema).parquet(days_path), day)
+
+
 def daily_counts(spark: SparkSession, changes_path: str) -> DataFrame:
     """``(influencer_id, post_date, n_posts)``: the latest total of every day."""
     changes = spark.read.parquet(changes_path)

@@ -120,3 +120,16 @@ def test_activity_summary_equals_a_walk_over_the_days(spark):
                 streak, pause = 0, pause + 1
         want = (len(own), len(days), min(days, default=None), max(days, default=None), best, longest)
         assert tuple(r)[1:] == want, r.influencer_id
+
+
+def test_silent_influencers(spark):
+    """Made-up days: 1 is silent for longest now, 2 was silent longer before, 3 posted once, 4 only later."""
+    days = {1: ["07-20", "07-22", "07-25", "07-25"], 2: ["01-01", "07-25", "07-26"], 3: ["07-01"], 4: ["08-02", "08-09"]}
+    rows = [(i, dt.date.fromisoformat(f"2018-{d}")) for i, found in days.items() for d in found] + [(1, None)]
+    posted = spark.createDataFrame(rows, "influencer_id bigint, post_date date")
+    found = act.silent_influencers(posted, "2018-08-01").collect()
+    assert list(map(tuple, found)) == [(1, dt.date(2018, 7, 25), 7, 2)]
+    for folder in ("odd", "sf0.01"):
+        history = spark.read.parquet(f"{data_dir(folder)}/posting_history.parquet")
+        silent = act.silent_influencers(history, "2018-08-01")
+        assert_same_rows(silent, act.SILENT_INFLUENCERS_SQL, data_dir(folder))

@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 import numpy as np
@@ -211,3 +212,39 @@ def test_identical_posts_get_identical_mixtures(spark):
     model = tp.fit_topics(posts, k=3, seed=4)
     mix = {r.post_id: r.topics for r in model.mixtures.collect()}
     assert mix[100] == mix[101]
+
+
+def test_topic_trends_of_made_up_mixtures(spark):
+    """January and February follow each other, April has no month before it; one post is undated, one has no topic."""
+    days = ["2018-01-05", "2018-01-31", "2018-02-01", "2018-04-30", None, "2018-04-01"]
+    shares = [0.25, 0.75, 1.0, 0.5, 0.9, None]
+    rows = [
+        (day and dt.datetime.fromisoformat(day), [0.0, 0.0] if s is None else [s, 1 - s]) for day, s in zip(days, shares)
+    ]
+    words = [(t, rank, f"{w}{t}") for t in (0, 1) for rank, w in ((2, "a"), (1, "b"))]
+    found = tp.topic_trends(
+        spark.createDataFrame(rows, "created_time timestamp, topics array<double>"),
+        spark.createDataFrame(words, "topic int, rank int, term string"),
+    )
+    first, second, fourth = (dt.date(2018, month, 1) for month in (1, 2, 4))
+    assert sorted(map(tuple, found.collect())) == [
+        (first, 0, ["b0", "a0"], 2, 0.5, None),
+        (first, 1, ["b1", "a1"], 2, 0.5, None),
+        (second, 0, ["b0", "a0"], 1, 1.0, 0.5),
+        (second, 1, ["b1", "a1"], 1, 0.0, -0.5),
+        (fourth, 0, ["b0", "a0"], 1, 0.5, None),
+        (fourth, 1, ["b1", "a1"], 1, 0.5, None),
+    ]
+
+
+def test_english_topic_trends(spark):
+    rows = topic_plans.english_topic_trends(spark, data_dir("sf0.01")).collect()
+    months = {r.month: [] for r in rows}
+    for r in rows:
+        months[r.month].append(r)
+        assert len(r.words) == 10
+    saved = spark.table("english_posts").select("post_id").distinct().count()
+    for parts in months.values():
+        assert sorted(r.topic for r in parts) == list(range(7)) and abs(sum(r.share for r in parts) - 1) < 1e-6
+        assert len({r.n_posts for r in parts}) == 1
+    assert 0 < sum(parts[0].n_posts for parts in months.values()) <= saved

@@ -2,11 +2,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reachlens.plans import ingest as plans
 from reachlens.sources import ingest
 from reachlens.sources.tables import SchemaMismatchError, read_declared, POSTING_HISTORY_SCHEMA
+from reachlens.streaming import history_stream as hs
 from tests.helpers import assert_same_rows, data_dir, duck_rows
 
 
@@ -87,3 +89,38 @@ def test_merge_after_a_load_without_valid_or_invalid_rows(spark, scratch_dir, fi
         )
         assert merged.count() == sum(d is not None for d in first + later)
         assert ingest.read_quarantine(spark, f"{out}/q").count() == sum(d is None for d in first + later)
+
+
+def _add_wrong_file(spark, folder):
+    """A made-up file without ``post_date``, next to a right one."""
+    posts = _history(spark, ["2018-02-01", "2018-02-02"])
+    posts.where("post_id = 0").coalesce(1).write.mode("append").parquet(folder)
+    posts.where("post_id = 1").drop("post_date").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_one_wrong_file_of_a_folder_fails_the_load(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "one wrong file")
+    _add_wrong_file(spark, folder)
+    with pytest.raises(SchemaMismatchError):
+        ingest.load_posting_history(spark, folder, f"{folder}-clean", f"{folder}-held")
+
+
+def test_one_wrong_file_fails_the_stream_before_it_writes(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "wrong stream")
+    _add_wrong_file(spark, f"{root}/source")
+    query = hs.start_clean_history(spark, f"{root}/source", f"{root}/clean", f"{root}/held", f"{root}/progress")
+    with pytest.raises(StreamingQueryException, match="differs from declared"):
+        query.awaitTermination()
+    assert not os.path.exists(f"{root}/clean")
+
+
+def test_replayed_merge_leaves_the_files_alone_and_a_corrected_one_replaces_them(spark, scratch_dir):
+    clean, held = (os.path.join(scratch_dir, f"replay-{name}") for name in ("clean", "held"))
+    batch = _history(spark, ["2018-02-01", "2018-02-02", None])
+    ingest.load_history_frame(batch.where("post_id = 0"), clean, held)
+    later = batch.where("post_id > 0")
+    files = [sorted(ingest.merge_posting_history(later, clean, held, "b").inputFiles()) for _ in range(2)]
+    assert files[0] == files[1]
+    corrected = later.withColumn("influencer_id", F.lit(8).cast("bigint"))
+    rows = ingest.merge_posting_history(corrected, clean, held, "b").collect()
+    assert sorted((r.post_id, r.influencer_id) for r in rows) == [(0, 7), (1, 8)]

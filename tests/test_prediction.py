@@ -212,3 +212,33 @@ def test_silent_influencers_are_kept_on_request(spark):
     assert sorted(map(tuple, found)) == [(1, 30, 1), (2, None, 0)]
     counted = audience.with_post_counts(people, history, keep_inactive=True)
     assert sorted(map(tuple, counted.collect())) == [(1, 1), (2, 0)]
+
+
+def test_shortlist_of_made_up_scores(spark):
+    scores = spark.createDataFrame([(i, p) for i, p in enumerate([0.5, 0.9, 0.5, 0.1, 0.99])], "influencer_id bigint, probability double")
+    people = [(0, "a", ["Food", "Art"], ["en"]), (1, "b", ["Food"], ["en", "cs"]), (2, "c", ["Food"], ["en"]),
+              (3, "d", ["Food"], ["en"]), (4, "e", ["Food"], None), (9, "f", ["Food"], ["en"])]
+    profiles = spark.createDataFrame(people, "influencer_id bigint, handle string, interests array<string>, languages array<string>")
+    assert sorted(map(tuple, pr.shortlist(scores, profiles, 2).collect())) == [
+        ("Art", "en", 1, 0, "a", 0.5, 1),
+        ("Food", "cs", 1, 1, "b", 0.9, 1),
+        ("Food", "en", 1, 1, "b", 0.9, 4),
+        ("Food", "en", 2, 0, "a", 0.5, 4),
+    ]
+
+
+def test_campaign_shortlist_saves_every_probability_and_ignores_later_posts(spark, scratch_dir):
+    d, out = data_dir("sf0.01"), f"{scratch_dir}/shortlist"
+    listed = plans.campaign_shortlist(spark, d, "2018-05-31", out_dir=out).collect()
+    saved = {r.influencer_id: r.probability for r in spark.read.parquet(f"{out}/probabilities").collect()}
+    history = spark.read.parquet(f"{d}/posting_history.parquet")
+    people = spark.read.parquet(f"{d}/influencers.parquet")
+    known = history.where("post_date <= '2018-05-31'").join(people, "influencer_id").select("influencer_id").distinct()
+    assert set(saved) == {r.influencer_id for r in known.collect()}
+    assert listed and all(saved[r.influencer_id] == r.probability and r["rank"] <= 10 <= max(10, r.n_candidates) for r in listed)
+    dates = [dt.date(2018, 5, 30), dt.date(2018, 5, 31)]
+    rows = ft.dated_examples(people, history, [*dates, dt.date(2018, 7, 31)])
+    model = pr.fit_at(rows, dates[0], pr.HISTORY_FEATURES)
+    scored = pr.score(model, rows.where(F.col("date") == F.lit(dates[1]))).collect()
+    assert {r.influencer_id: r.probability for r in scored} == saved
+    assert plans.campaign_shortlist(spark, d, "2017-01-01").count() == 0
