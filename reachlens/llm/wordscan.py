@@ -122,7 +122,7 @@ def scan_words(
         yield low, high, np.searchsorted(starts, at), hashes
 
 
-def _sorted_unique(values: np.ndarray) -> np.ndarray:
+def sorted_unique(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     keep = np.ones(len(values), dtype=bool)
     np.not_equal(values[1:], values[:-1], out=keep[1:])
@@ -143,7 +143,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         runs = mix64(runs)
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             if b - a >= size:
-                yield _sorted_unique(runs[a : b - size + 1])
+                yield sorted_unique(runs[a : b - size + 1])
             elif b > a:
                 whole = b - a
                 for word in words[a:b].tolist():
