@@ -8,12 +8,20 @@ falls under topic 0 with probability 0.0.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import combinations
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,24 +47,31 @@ class TopicModel:
         return self.pipeline.stages[-1]
 
 
-def fit_topics(
-    posts: DataFrame,
-    k: int = DEFAULT_TOPICS,
-    max_iter: int = 10,
-    vocab_size: int = tx.DEFAULT_VOCAB_SIZE,
-    seed: int = DEFAULT_SEED,
-    weighting: str = "tfidf",
-    subsampling_rate: float = 0.05,
-) -> TopicModel:
-    """Fits online LDA on the cleaned posts' vocabulary weights.
+@dataclass
+class TopicFeatures:
+    """Posts ready for topic models: their tokens, their weighted vectors and the stages that made them."""
+
+    stages: list
+    vocabulary: DataFrame
+    tokens: DataFrame
+    vectors: DataFrame
 
-    ``weighting="tfidf"`` feeds L2-normalised TF-IDF, ``"count"`` raw
+
+def topic_features(
+    posts: DataFrame, vocab_size: int = tx.DEFAULT_VOCAB_SIZE, weighting: str = "tfidf"
+) -> TopicFeatures:
+    """The cleaned posts' vocabulary weights.
+
+    ``weighting="tfidf"`` gives L2-normalised TF-IDF, ``"count"`` raw
     vocabulary counts. The vocabulary (at most ``vocab_size`` terms) is built
-    deterministically, by count then term, and the weighted vectors are
-    checkpointed before the LDA iterations read them.
+    deterministically, by count then term. Tokens and vectors are checkpointed:
+    the vocabulary, the document frequencies and the vectors all need the
+    tokens, and every iteration of a model reads the vectors.
     """
+    if weighting not in ("tfidf", "count"):
+        raise ValueError(f"unknown weighting {weighting!r}")
     tokens = tx.topic_tokens(posts).select("post_id", "tokens")
-    tokens = tokens.sortWithinPartitions("post_id")
+    tokens = config.checkpoint(tokens.sortWithinPartitions("post_id"))
     vocab = tx.local_vocabulary(tx.vocabulary(tokens, vocab_size))
     terms = tx.vocabulary_terms(vocab)
     stages = [CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts")]
@@ -66,21 +81,91 @@ def fit_topics(
         norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
         stages += [idf, norm]
         vectors = norm.transform(idf.transform(vectors))
-    elif weighting == "count":
+    else:
         vectors = vectors.withColumnRenamed("counts", "features")
         stages[0].setOutputCol("features")
-    else:
-        raise ValueError(f"unknown weighting {weighting!r}")
-    features = config.checkpoint(vectors.select("post_id", "features"))
+    return TopicFeatures(stages, vocab, tokens, config.checkpoint(vectors.select("post_id", "features")))
+
+
+def fit_lda(
+    features: TopicFeatures,
+    k: int = DEFAULT_TOPICS,
+    max_iter: int = 10,
+    seed: int = DEFAULT_SEED,
+    subsampling_rate: float = 0.05,
+) -> TopicModel:
+    """Fits online LDA with ``k`` topics on prepared posts."""
     lda = LDA(
         k=k, maxIter=max_iter, seed=seed, optimizer="online",
         subsamplingRate=subsampling_rate, featuresCol="features",
-    ).fit(features)
-    pipeline = PipelineModel(stages=stages + [lda])
-    mixtures = lda.transform(features).select(
+    ).fit(features.vectors)
+    mixtures = lda.transform(features.vectors).select(
         "post_id", vector_to_array("topicDistribution").alias("topics")
     )
-    return TopicModel(pipeline, vocab, mixtures)
+    return TopicModel(PipelineModel(stages=features.stages + [lda]), features.vocabulary, mixtures)
+
+
+def fit_topics(
+    posts: DataFrame,
+    k: int = DEFAULT_TOPICS,
+    max_iter: int = 10,
+    vocab_size: int = tx.DEFAULT_VOCAB_SIZE,
+    seed: int = DEFAULT_SEED,
+    weighting: str = "tfidf",
+    subsampling_rate: float = 0.05,
+) -> TopicModel:
+    """:func:`fit_lda` on the :func:`topic_features` of ``posts``."""
+    features = topic_features(posts, vocab_size, weighting)
+    return fit_lda(features, k, max_iter, seed, subsampling_rate)
+
+
+def document_pair_counts(features: TopicFeatures) -> np.ndarray:
+    """How many posts hold both of two vocabulary terms, as a matrix by term index.
+
+    The diagonal counts the posts with one term. It is the product of the posts' 0/1 term
+    vectors with themselves: each task adds up its own posts, and only the sums travel,
+    whose size depends on the vocabulary alone.
+    """
+    terms = tx.vocabulary_terms(features.vocabulary)
+    present = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="present").setBinary(True)
+    rows = present.transform(features.tokens).select("present")
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(rows, "present")).computeGramianMatrix().toArray()
+
+
+def coherence(terms: list[int], together: np.ndarray) -> float | None:
+    """How well terms belong together: the mean of ln((D(a, b) + 1) / D(a)) over each a and later b.
+
+    ``D`` are the counts of :func:`document_pair_counts`. None for fewer than two terms.
+    """
+    pairs = [math.log((together[a, b] + 1) / together[a, a]) for a, b in combinations(terms, 2)]
+    return math.fsum(pairs) / len(pairs) if pairs else None
+
+
+def compare_topic_counts(
+    features: TopicFeatures, counts: Iterable[int], n_words: int = 10, parallelism: int = 4
+) -> tuple[DataFrame, TopicModel]:
+    """Fits a model for each number of topics; their topics' coherence, and the most coherent model.
+
+    The table is ``(n_topics, topic, words, coherence, chosen)``. The chosen count has the
+    highest mean coherence over its topics, ties go to the smaller one. Iterations on
+    samples of the posts are short jobs, so ``parallelism`` models are fitted at a time.
+    """
+    spark = features.vectors.sparkSession
+    counts = sorted(set(counts))
+    together = document_pair_counts(features)
+    terms = tx.vocabulary_terms(features.vocabulary)
+    with ThreadPool(parallelism) as pool:
+        models = pool.map(inheritable_thread_target(spark)(lambda k: fit_lda(features, k)), counts, chunksize=1)
+    rows, means = [], []
+    for k, model in zip(counts, models):
+        topics = model.lda.describeTopics(n_words).orderBy("topic").collect()
+        scores = [coherence(t.termIndices, together) for t in topics]
+        known = [s for s in scores if s is not None]
+        means.append(math.fsum(known) / len(known) if known else -math.inf)
+        rows += [(k, t.topic, [terms[i] for i in t.termIndices], s) for t, s in zip(topics, scores)]
+    best = means.index(max(means))
+    schema = "n_topics int, topic int, words array<string>, coherence double, chosen boolean"
+    return spark.createDataFrame([(*row, row[0] == counts[best]) for row in rows], schema), models[best]
 
 
 def topic_words(model: LocalLDAModel, vocab: DataFrame, n: int = 10) -> DataFrame:

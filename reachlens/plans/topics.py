@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,28 @@ def topic_model_posts(
     return scored
 
 
+def choose_topic_count(
+    spark: SparkSession,
+    data_dir: str,
+    posts: DataFrame | str | None = None,
+    counts: Iterable[int] = range(4, 11),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Which number of topics suits the posts: each model's topics, their ten words and coherence.
+
+    ``posts`` are as in :func:`topic_model_posts`. The model with the most coherent topics is
+    marked ``chosen`` and saved.
+    """
+    if isinstance(posts, str):
+        posts = spark.table(posts)
+    source = tx.posts_with_messages(posts) if posts is not None else topic_input(spark, data_dir)
+    features = tp.topic_features(source)
+    compared, best = tp.compare_topic_counts(features, counts)
+    out = out_dir or config.run_path(spark, "choose_topic_count")
+    best.pipeline.write().overwrite().save(f"{out}/topic_model")
+    return compared
+
+
 def english_post_topics(
     spark: SparkSession,
     data_dir: str,

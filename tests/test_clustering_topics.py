@@ -1,7 +1,11 @@
 import datetime as dt
+import math
 import random
+from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
 
 from reachlens.operators import clustering as cl
 from reachlens.operators import text as tx
@@ -248,3 +252,41 @@ def test_english_topic_trends(spark):
         assert sorted(r.topic for r in parts) == list(range(7)) and abs(sum(r.share for r in parts) - 1) < 1e-6
         assert len({r.n_posts for r in parts}) == 1
     assert 0 < sum(parts[0].n_posts for parts in months.values()) <= saved
+
+
+def test_topic_count_is_chosen_by_the_coherence_of_its_words(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    out = f"{scratch_dir}/topic_count"
+    rows = topic_plans.choose_topic_count(spark, d, counts=[4, 2, 3], out_dir=out).collect()
+    assert sorted((r.n_topics, r.topic) for r in rows) == [(k, t) for k in (2, 3, 4) for t in range(k)]
+    posts = [set(r.tokens) for r in tx.topic_tokens(spark.read.parquet(f"{d}/fb_posts.parquet")).collect()]
+    means = {}
+    for r in rows:
+        assert len(r.words) == 10
+        pairs = [
+            math.log((sum(a in p and b in p for p in posts) + 1) / sum(a in p for p in posts))
+            for a, b in combinations(r.words, 2)
+        ]
+        assert r.coherence == pytest.approx(sum(pairs) / len(pairs))
+        assert r.coherence <= math.log(2)
+        means.setdefault(r.n_topics, []).append(r.coherence)
+    best = max(means, key=lambda k: (sum(means[k]) / k, -k))
+    assert {r.n_topics for r in rows if r.chosen} == {best}
+    assert all(r.chosen for r in rows if r.n_topics == best)
+    assert PipelineModel.load(f"{out}/topic_model").stages[-1].getK() == best
+
+
+def test_topic_count_models_are_those_of_the_topic_job(spark):
+    d = data_dir("sf0.001")
+    rows = topic_plans.choose_topic_count(spark, d, counts=[7]).collect()
+    words = {}
+    for r in topic_plans.topic_words(spark, d).orderBy("topic", "rank").collect():
+        words.setdefault(r.topic, []).append(r.term)
+    assert {r.topic: r.words for r in rows} == words
+
+
+def test_topics_of_one_word_have_no_coherence_and_ties_go_to_fewer_topics(spark):
+    posts = spark.createDataFrame([(1, "harbour"), (2, "harbour harbour"), (3, None)], "post_id bigint, message string")
+    rows = topic_plans.choose_topic_count(spark, "", posts=posts, counts=[3, 2]).collect()
+    assert {(tuple(r.words), r.coherence) for r in rows} == {(("harbour",), None)}
+    assert {r.n_topics for r in rows if r.chosen} == {2}
