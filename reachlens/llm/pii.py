@@ -4,8 +4,9 @@ Detected values are e-mail addresses, phone numbers, long account and card
 numbers, IP addresses, secret keys and names after a title. A keyed hash
 picks each replacement, so a value gets the same one wherever it
 occurs. It keeps the original's format: digits stay digits, letters keep
-their case and script, separators and a phone's country code stay, and a name
-keeps the gender of its title.
+their case and script, separators and a phone's country code stay, and a Latin, Cyrillic
+or Greek name keeps the gender of its title. Names in other scripts become as many
+random letters of their own script.
 
 Given names and surnames are replaced one by one, so "Mr John Smith" and "Mr Smith"
 stay one person. Once a text has a name after a title, its other mentions there
@@ -23,7 +24,9 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -50,24 +53,37 @@ LONGER_FROM = 4
 _FEMALE, _MALE = "female", "male"
 TITLES = {
     "Mrs": _FEMALE, "Ms": _FEMALE, "Miss": _FEMALE, "Frau": _FEMALE, "Mme": _FEMALE, "Madame": _FEMALE,
-    "Señora": _FEMALE, "Sra": _FEMALE, "Госпожа": _FEMALE,
-    "Mr": _MALE, "Herr": _MALE, "Monsieur": _MALE, "Señor": _MALE, "Sr": _MALE, "Господин": _MALE,
+    "Señora": _FEMALE, "Sra": _FEMALE, "Госпожа": _FEMALE, "Κυρία": _FEMALE,
+    "Mr": _MALE, "Herr": _MALE, "Monsieur": _MALE, "Señor": _MALE, "Sr": _MALE, "Господин": _MALE, "Κύριος": _MALE,
 }
 GIVEN_NAMES = {
     ("latin", _FEMALE): "Ada Alma Clara Edith Elena Emma Eva Flora Greta Hanna Ida Irene Julia Laura Lena Lucia Maria Nina Nora Olga Paula Rosa Sara Vera".split(),
     ("latin", _MALE): "Adam Albert Anton Bruno Carl David Emil Erik Felix Georg Hugo Ivan Jakob Jonas Julian Leo Martin Max Oskar Otto Paul Simon Tomas Viktor".split(),
     ("cyrillic", _FEMALE): "Алла Анна Вера Галина Дарья Елена Ирина Лидия Мария Нина Ольга Софья".split(),
     ("cyrillic", _MALE): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Максим Олег Павел Роман".split(),
+    ("greek", _FEMALE): "Άννα Βασιλική Ελένη Ειρήνη Ζωή Κατερίνα Μαρία Νίκη Σοφία Χριστίνα".split(),
+    ("greek", _MALE): "Αλέξης Γιάννης Δημήτρης Κώστας Μάριος Νίκος Πέτρος Σπύρος Στέλιος Φώτης".split(),
 }
 _SYLLABLES = {
     "latin": "bar bel dor fen gar hol kel lan mar nor pel ran sel tor vel win".split(),
     "cyrillic": "бар бел дор фен гар хол кел лан мар нор пел ран сел тор вел вин".split(),
+    "greek": "βαρ βελ γαρ δορ ζαν καλ κελ λαν μαρ νορ πελ ραν σελ τορ φεν χολ".split(),
 }
+# The letters of alphabets in plain order; other scripts follow Unicode's.
+_ALPHABETS = [("a", "z"), ("а", "я"), ("α", "ω")]
+def _script(letter: str) -> str:
+    """The first word of a letter's Unicode name, such as "greek"."""
+    return unicodedata.name(letter, "latin").split()[0].lower()
+
+
 # Words between a title or given name and the surname, which stay.
 _DEGREE = r"(?:(?:Dr|Prof|Dipl|Ing|Mag)\b\.? )"
 _PARTICLE = r"(?:(?:(?:von|van|zu)(?: de[rmn]?)?|vom|zur|de(?: l[ao]s?)?|del|della|di|da|dos|du|bin|ten|ter) |[dl]['’])"
-_LOWER = "".join(c for c in map(chr, range(0x10000)) if c.islower())
-_LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
+# Georgian words start with the letters that Unicode calls lower-case, in names too.
+_LOWER = "".join(c for c in map(chr, range(0x10000)) if c.islower() and _script(c) != "georgian")
+# Accents and vowel signs, which follow the letter that they belong to.
+_MARKS = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Mn", "Mc"))
+_LETTER = rf"(?:[^\W\d_]|[{_MARKS}])"
 _TITLE = "|".join(sorted(TITLES, key=len, reverse=True))
 # A capital (or a letter of a script without case) and more letters, but no title and no "Jr".
 _NAME_WORD = rf"(?!(?:{_TITLE}|Jr|II|III|IV)\b)(?![{_LOWER}])[^\W\d_]{_LETTER}*(?:['’](?!s\b){_LETTER}+)*"
@@ -190,18 +206,34 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         draw += 1_000_003
 
 
+@lru_cache(maxsize=4096)
+def _letters_like(letter: str) -> str:
+    """The alphabet of a lower-case letter; in other scripts, the letters among its 128 neighbours."""
+    for first, last in _ALPHABETS:
+        if first <= letter <= last:
+            return "".join(map(chr, range(ord(first), ord(last) + 1)))
+    start = ord(letter) & ~127
+    near = [c for c in map(chr, range(start, start + 128)) if c.isalpha() and c == c.lower() and len(c.upper()) == 1]
+    alike = "".join(c for c in near if _script(c) == _script(letter))
+    return alike if letter in alike and len(alike) > 1 else _letters_like("a")
+
+
 def _initial(key: bytes, letter: str) -> str:
     """Another letter; different letters of an alphabet get different ones."""
-    first, n = ("а", 32) if "а" <= letter <= "я" else ("a", 26)
-    shift = 1 + _Stream(key, "initial", first).below(n - 1)
-    return chr(ord(first) + (ord(letter) - ord(first) + shift) % n)
+    letters = _letters_like(letter)
+    shift = 1 + _Stream(key, "initial", letters[0]).below(len(letters) - 1)
+    return letters[(letters.find(letter) + shift) % len(letters)]
 
 
 def _surrogate(random: _Stream, kind: str, value: str, attempt: int) -> str:
     if kind == "initial":
         return _initial(random.key, value)
     if kind == "surname" or kind.startswith("given"):
-        script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
+        script = _script(value[0])
+        if script not in _SYLLABLES:
+            longer = value + value[0] * (2 * attempt)
+            alphabets = [_letters_like(c) if c.isalpha() else c for c in longer]
+            return "".join(letters[random.below(len(letters))] for letters in alphabets)
         syllables = _SYLLABLES[script]
         start, more = "", 4 + 2 * attempt
         if kind != "surname":
@@ -227,14 +259,10 @@ def _surrogate(random: _Stream, kind: str, value: str, attempt: int) -> str:
             made.append(digit.upper() if value.isupper() else digit)
         elif "0" <= c <= "9":
             made.append(str(random.below(10)))
-        elif "a" <= c.lower() <= "z":
-            letter = chr(97 + random.below(26))
-            made.append(letter.upper() if c.isupper() else letter)
-        elif "а" <= c.lower() <= "я":
-            letter = chr(ord("а") + random.below(32))
-            made.append(letter.upper() if c.isupper() else letter)
         elif c.isalpha():
-            made.append(chr(97 + random.below(26)))
+            letters = _letters_like(c.lower()[0])
+            letter = letters[random.below(len(letters))]
+            made.append(letter.upper() if c.isupper() else letter)
         else:
             made.append(c)
     return "".join(made)

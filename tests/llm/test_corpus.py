@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -188,6 +189,30 @@ def test_misspelled_and_quoted_terms():
     assert score(None, matcher) == score("", matcher) == 0
 
 
+def test_surrogates_keep_the_script_of_a_name(spark):
+    # Made-up people.
+    names = {
+        "GREEK": "Παπαδόπουλος", "ARABIC": "الحسن", "HEBREW": "כהן", "DEVANAGARI": "शर्मा", "GEORGIAN": "ქავთარაძე",
+        "KATAKANA": "コバヤシ", "CJK": "山田", "HANGUL": "김민수", "CYRILLIC": "Иванов", "LATIN": "Dvořák",
+    }
+    rows = [(7, script, f"Mr {name} called. Then {name} left.") for script, name in names.items()]
+    docs = spark.createDataFrame(rows * 2, "type int, value string, text string")
+    got = pii.replace_personal_data(docs, b"k").collect()
+    assert Counter((r.type, r.value) for r in got) == {(7, script): 2 for script in names}
+    assert len({r.text for r in got}) == len(names)
+    for r in got:
+        first, second = re.fullmatch(r"Mr (.+) called\. Then (.+) left\.", r.text).groups()
+        assert first == second != names[r.value]
+        assert {unicodedata.name(c).split()[0] for c in first if c.isalpha()} == {r.value}
+
+
+def test_initials_of_an_alphabet_stay_different():
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"):
+        made = [pii.surrogate(b"k", "initial", letter) for letter in letters]
+        assert len(set(made)) == len(letters)
+        assert all(new != old for new, old in zip(made, letters))
+
+
 def test_surrogates_keep_type_and_tell_values_apart(spark):
     # Made-up personal data.
     rows = [(1, "Mail ann.lee@mail.test.org or +1 (212) 555-0101."), (2, "ann.lee@mail.test.org, 10.0.0.7"), (3, None), (4, "Mrs Ann Lee met Mr Lee")]
