@@ -51,3 +51,19 @@ def test_stream_restart_late_and_repeated_records(spark):
         (11, "2018-07-02"): 2,
         (12, "2018-08-09"): 1,
     }
+
+
+def test_state_has_few_partitions(spark):
+    """A session's many shuffle partitions would each keep a state that every micro-batch opens."""
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _drop(spark, f"{root}/source", _rows((1, 10, "2018-07-01"), (2, 10, "2018-07-02")))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        hs.start_active_days(spark, f"{root}/source", f"{root}/days", f"{root}/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(f"{root}/ck/state/0") if name.isdigit()]
+    assert len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{root}/days").count() == 2
