@@ -5,11 +5,10 @@ texts have in common (a signature band, a shingle), a node a distinct text. They
 travel in blocks of neighbouring keys. Texts are compared in two steps, so that a group of thousands of
 near copies never becomes all of its pairs:
 
-1. within each key every node is compared with one leader only, and, if there is no second step, with its
-   neighbour by size. Keys choose among many leaders of a group, so the links found join nearly all of it;
-2. where no link may be missed, the nodes that share a key, but not yet a component, are compared by
-   fixed-size sketches of their sets, block by block. The sketches bound the overlap from above, so only
-   pairs that can be similar leave the task, to be compared on their whole sets.
+1. within each key every node is compared with one leader only. Keys choose among several leaders of a
+   group, so the links found join nearly all of it;
+2. the nodes that share a key, but not yet a component, are compared by fixed-size sketches of their
+   sets, block by block. Only pairs that can be similar leave the task, to be compared on their whole sets.
 
 Common keys are cut into blocks, and a task works on one pair of blocks.
 """
@@ -20,78 +19,149 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.llm.storage import lookup_side, stored
+from reachlens.llm.storage import stored
 from reachlens.llm.wordscan import mix64
 
-# Text bytes whose keys make one block: some hundred thousand postings of 20 bytes.
+# Text bytes whose keys make one block: some hundred thousand postings of 14 bytes.
 BLOCK_BYTES = 16 << 20
 BLOCK_ROWS = 4096
 LEADERS = 64
+# Of a key with more nodes, each is compared with this many others where not all pairs are asked for.
+MORE_LEADERS = 4
 PAIRS_PER_BATCH = 1 << 18
 # Bits of a sketch, and pairs of sketches compared at once.
 SKETCH_BITS = 1024
 SKETCH_PAIRS = 1 << 15
 PAIRS_PER_SLICE = 2048
 
-_SHARED = "key long, node long, size int, leader long, leader_size int, near long, near_size int"
-_PAIRS = "a long, b long, a_size int, b_size int"
+_SHARED = "key long, node long, size int, leader long, leader_size int, sketch binary"
+# Tells by arrays of sketches, one row of 64-bit words each, which pairs can be similar.
+Possible = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [c.to_numpy(zero_copy_only=False) for c in batch.columns]
 
 
-_POSTING = np.dtype([("key", "<u8"), ("node", "<i8"), ("size", "<i4")])
+_POSTING = np.dtype([("key", "<u8"), ("node", "<i8"), ("size", "<u2")])
+# What a block stores of its postings, column by column: its number implies the upper half of a key.
+_STORED = {"key": "<u4", "node": "<i8", "size": "<u2"}
+MAX_SIZE = 0xFFFF
 
 
 def posting_blocks(
     keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, blocks: int
 ) -> pa.RecordBatch:
-    """Postings (unsigned keys) as one row ``(block, postings)`` for each block of the key space."""
-    packed = np.empty(len(keys), dtype=_POSTING)
-    packed["key"], packed["node"], packed["size"] = keys, nodes, sizes
+    """Postings (unsigned keys) as one row ``(block, postings)`` for each block of the key space.
+
+    Sizes above :data:`MAX_SIZE` count as that. Two keys of a block whose lower halves are equal become
+    one, which costs a comparison and loses nothing.
+    """
     block = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(block, kind="stable")
-    packed, block = packed[order], block[order]
-    cuts = np.flatnonzero(np.diff(block)) + 1
-    parts = np.split(packed, cuts)
-    names = block[np.concatenate([[0], cuts]).astype(np.int64)]
+    block = block[order]
+    # Equal nodes stay neighbours, so the columns compress well.
+    columns = [
+        (keys & np.uint64(0xFFFFFFFF)).astype(_STORED["key"])[order],
+        nodes.astype(_STORED["node"], copy=False)[order],
+        np.minimum(sizes, MAX_SIZE).astype(_STORED["size"])[order],
+    ]
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1]).astype(np.int64)
+    ends = np.append(cuts[1:], len(block))
+    parts = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(cuts.tolist(), ends.tolist())]
     return pa.RecordBatch.from_arrays(
-        [pa.array(names), pa.array([part.tobytes() for part in parts], pa.binary())],
-        ["block", "postings"],
+        [pa.array(block[cuts]), pa.array(parts, pa.binary())], ["block", "postings"]
     )
 
 
+def sketch_blocks(nodes: np.ndarray, sketches: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Sketches (a row of 64-bit words for each node) to be dealt like :func:`posting_blocks`.
+
+    Their blocks have negative numbers, which the nodes decide, so that all copies of a sketch meet.
+    """
+    rows = np.column_stack([nodes.view(np.uint64), sketches])
+    block = (nodes.view(np.uint64) % np.uint64(blocks)).astype(np.int32)
+    order = np.argsort(block, kind="stable")
+    rows, block = rows[order], block[order]
+    cuts = np.flatnonzero(np.diff(block)) + 1
+    names = -1 - block[np.concatenate([[0], cuts]).astype(np.int64)]
+    width = np.array([rows.shape[1]], dtype=np.uint64).tobytes()
+    parts = [width + part.tobytes() for part in np.split(rows, cuts)]
+    return pa.RecordBatch.from_arrays([pa.array(names), pa.array(parts, pa.binary())], ["block", "postings"])
+
+
+def _distinct_sketches(parts: list[pa.Scalar]) -> Iterator[pa.RecordBatch]:
+    """Each node's sketch once, as rows without a key."""
+    if not parts:
+        return
+    words = [np.frombuffer(part.as_buffer(), np.uint64) for part in parts]
+    rows = np.concatenate([w[1:].reshape(-1, int(w[0])) for w in words])
+    rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
+    for i in range(0, len(rows), PAIRS_PER_BATCH):
+        part = rows[i : i + PAIRS_PER_BATCH]
+        none = pa.nulls(len(part), pa.int64())
+        sketches = np.ascontiguousarray(part[:, 1:])
+        offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * sketches.shape[1] * 8)
+        packed = pa.Array.from_buffers(pa.binary(), len(part), [None, offsets.buffers()[1], pa.py_buffer(sketches)])
+        small = pa.nulls(len(part), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [none, pa.array(part[:, 0].view(np.int64)), small, none, small, packed],
+            ["key", "node", "size", "leader", "leader_size", "sketch"],
+        )
+
+
+def _unpacked(block: int, stored_part: pa.Scalar) -> np.ndarray:
+    """The postings of one row of :func:`posting_blocks`."""
+    data = stored_part.as_buffer()
+    n = data.size // sum(np.dtype(kind).itemsize for kind in _STORED.values())
+    rows, at = np.empty(n, dtype=_POSTING), 0
+    for name, kind in _STORED.items():
+        rows[name] = np.frombuffer(data, kind, n, at)
+        at += n * np.dtype(kind).itemsize
+    rows["key"] |= np.uint64(block << 32)
+    return rows
+
+
 def block_count(docs: DataFrame) -> int:
     """Blocks for the keys of all texts, one for each :data:`BLOCK_BYTES` of text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return 1 + size // BLOCK_BYTES
 
 
-def sketch(members: np.ndarray) -> bytes:
-    """A set of hashes as one bit for each residue that occurs."""
+def sketch(members: np.ndarray) -> np.ndarray:
+    """A set of hashes as one bit for each residue that occurs, and its size."""
     bits = np.zeros(SKETCH_BITS, dtype=bool)
     bits[members % np.uint64(SKETCH_BITS)] = True
-    return np.packbits(bits).tobytes()
+    return np.append(np.packbits(bits).view(np.uint64), np.uint64(len(members)))
 
 
-def may_be_similar(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, hundredths: int) -> np.ndarray:
-    """Whether the sets behind two arrays of sketches (rows of words) can have the similarity.
+def may_be_similar(x: np.ndarray, y: np.ndarray, hundredths: int) -> np.ndarray:
+    """Whether the sets behind two arrays of :func:`sketch` rows can have the similarity.
 
     A bit that only one of them has stands for a member that the other lacks.
     """
+    n_x, n_y = x[:, -1].astype(np.int64), y[:, -1].astype(np.int64)
+    x, y = x[:, :-1], y[:, :-1]
     only_x = np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
     only_y = np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64)
     both = np.minimum(n_x - only_x, n_y - only_y)
-    return (100 + hundredths) * both >= hundredths * (n_x.astype(np.int64) + n_y)
+    return (100 + hundredths) * both >= hundredths * (n_x + n_y)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The postings of keys that at least two nodes have, each with its key's leader and its neighbour by size."""
-    parts = [np.frombuffer(p.as_buffer(), _POSTING) for b in batches for p in b.column("postings")]
+    """The postings of keys that at least two nodes have, each with its key's leader; and the sketches."""
+    parts, sketches = [], []
+    for batch in batches:
+        for block, part in zip(batch.column("block").to_pylist(), batch.column("postings")):
+            if block < 0:
+                sketches.append(part)
+            else:
+                parts.append(_unpacked(block, part))
+    yield from _distinct_sketches(sketches)
+    sketches.clear()
     if not parts:
         return
     rows = np.concatenate(parts)
@@ -118,22 +188,23 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     leader = np.repeat(at, length)
     several = np.repeat(length > 1, length)
     rows, lead = rows[several], rows[leader][several]
-    by_size = np.lexsort((rows["size"], rows["key"]))
-    rows, lead = rows[by_size], lead[by_size]
-    # The first of a key has no smaller neighbour and names itself.
-    near = rows.copy()
-    near[1:] = np.where(rows["key"][1:] == rows["key"][:-1], rows[:-1], rows[1:])
     for i in range(0, len(rows), PAIRS_PER_BATCH):
-        part, its, by = (x[i : i + PAIRS_PER_BATCH] for x in (rows, lead, near))
-        columns = (part["key"].view(np.int64), part["node"], part["size"], its["node"], its["size"], by["node"], by["size"])
+        part, its = (x[i : i + PAIRS_PER_BATCH] for x in (rows, lead))
+        columns = (
+            part["key"].view(np.int64),
+            part["node"],
+            part["size"].astype(np.int32),
+            its["node"],
+            its["size"].astype(np.int32),
+        )
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.ascontiguousarray(c)) for c in columns],
-            ["key", "node", "size", "leader", "leader_size", "near", "near_size"],
+            [*(pa.array(np.ascontiguousarray(c)) for c in columns), pa.nulls(len(part), pa.binary())],
+            ["key", "node", "size", "leader", "leader_size", "sketch"],
         )
 
 
 def shared_postings(postings: DataFrame, blocks: int) -> DataFrame:
-    """``(key, node, size, leader, leader_size, near, near_size)`` of keys that several nodes have.
+    """``(key, node, size, leader, leader_size)`` of keys that several nodes have, and ``(node, sketch)`` of all.
 
     A task sorts the postings of a block as arrays, so single postings never
     become rows of a shuffle.
@@ -152,14 +223,14 @@ def _starts_of(*cols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[group], np.append(at[1:], len(change))[group]
 
 
-def _possible_pairs(rows: pa.RecordBatch, hundredths: int) -> Iterator[pa.RecordBatch]:
+def _possible_pairs(rows: pa.RecordBatch, possible: Possible) -> Iterator[pa.RecordBatch]:
     """Pairs of nodes from different components within each run of (key, left, right).
 
     A run's rows are sorted by side and component. With one block in the run,
     a row meets all rows after its own component; with two, a row of the left
     block meets every row of the right one.
     """
-    key, left, right, side, part, node, size = _columns(rows.drop_columns(["sketch"]))
+    key, left, right, side, part, node = _columns(rows.drop_columns(["sketch"]))
     sketches = _outlines(rows.column("sketch"))
     _, run_end = _starts_of(key, left, right)
     _, part_end = _starts_of(key, left, right, side, part)
@@ -177,7 +248,7 @@ def _possible_pairs(rows: pa.RecordBatch, hundredths: int) -> Iterator[pa.Record
         low = high
         keep = part[x] != part[y]
         x, y = x[keep], y[keep]
-        keep = may_be_similar(sketches[x], sketches[y], size[x], size[y], hundredths)
+        keep = possible(sketches[x], sketches[y])
         x, y = x[keep], y[keep]
         if len(x):
             a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
@@ -186,36 +257,46 @@ def _possible_pairs(rows: pa.RecordBatch, hundredths: int) -> Iterator[pa.Record
 
 def _outlines(column: pa.Array) -> np.ndarray:
     """Sketches as rows of 64-bit words."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), SKETCH_BITS // 64)
+    if len(column) == 0:
+        return np.zeros((0, 1), np.uint64)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
-def without_impossible(pairs: DataFrame, sketches: DataFrame, hundredths: int) -> DataFrame:
-    """The pairs ``(a, b, a_size, b_size)`` whose sketches allow the similarity, as ``(a, b)``."""
+def without_impossible(pairs: DataFrame, sketches: DataFrame, possible: Possible) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches allow the similarity."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = _outlines(batch.column("x")), _outlines(batch.column("y"))
-            n_x, n_y = (batch.column(c).to_numpy() for c in ("a_size", "b_size"))
-            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(x, y, n_x, n_y, hundredths)))
+            if batch.num_rows:
+                x, y = _outlines(batch.column("x")), _outlines(batch.column("y"))
+                yield batch.select(["a", "b"]).filter(pa.array(possible(x, y)))
 
     for node, name in (("a", "x"), ("b", "y")):
         pairs = pairs.join(sketches.select(F.col("node").alias(node), F.col("sketch").alias(name)), node)
-    return pairs.select("a", "b", "a_size", "b_size", "x", "y").mapInArrow(keep, "a long, b long")
+    return pairs.select("a", "b", "x", "y").mapInArrow(keep, "a long, b long")
 
 
-def pairs_between(shared: DataFrame, labels: DataFrame, sketches: DataFrame, hundredths: int) -> DataFrame:
+def pairs_between(
+    shared: DataFrame, labels: DataFrame, sketches: DataFrame, possible: Possible, all_pairs_of: int | None = None
+) -> DataFrame:
     """Distinct pairs ``(a, b)`` that share a key but not a component and can be similar.
 
-    ``sketches`` are (node, sketch) of all nodes.
+    ``sketches`` are (node, sketch) of all nodes. In keys of more than ``all_pairs_of`` nodes, each node is
+    paired with :data:`MORE_LEADERS` of them only, so pairs don't grow with the square of a key's nodes.
     """
-    known = shared.select("key", "node", "size").join(
+    known = shared.select("key", "node").join(
         labels.withColumnRenamed("component", "part"), "node", "left"
     )
     known = stored(known.withColumn("part", F.coalesce("part", "node")))
     mixed = known.groupBy("key").agg(
         F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")
     )
-    mixed = mixed.where("low < high").select(
+    mixed = mixed.where("low < high")
+    large = None
+    if all_pairs_of is not None:
+        large = _pairs_with_leaders(known.join(mixed.where(F.col("n") > all_pairs_of).select("key"), "key"))
+        mixed = mixed.where(F.col("n") <= all_pairs_of)
+    mixed = mixed.select(
         "key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")
     )
     rows = known.join(mixed, "key").join(sketches, "node")
@@ -228,7 +309,6 @@ def pairs_between(shared: DataFrame, labels: DataFrame, sketches: DataFrame, hun
         F.expr("int(block > other)").alias("side"),
         "part",
         "node",
-        "size",
         "sketch",
     )
     run = ["key", "left", "right"]
@@ -244,12 +324,28 @@ def pairs_between(shared: DataFrame, labels: DataFrame, sketches: DataFrame, hun
             # The last run may go on in the next batch.
             last = int(_starts_of(*_columns(batch.select(run)))[0][-1])
             if last:
-                yield from _possible_pairs(batch.slice(0, last), hundredths)
+                yield from _possible_pairs(batch.slice(0, last), possible)
             held = batch.slice(last)
         if held is not None:
-            yield from _possible_pairs(held, hundredths)
+            yield from _possible_pairs(held, possible)
 
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+    pairs = dealt.mapInArrow(compare, "a long, b long")
+    if large is not None:
+        pairs = pairs.union(without_impossible(large, sketches, possible))
+    return pairs.distinct()
+
+
+def _pairs_with_leaders(known: DataFrame) -> DataFrame:
+    """Distinct pairs of each node (key, node, part) with its key's leaders from other components."""
+    # Keys choose differently, so a node meets other leaders in each.
+    drawn = F.xxhash64("node", F.col("key") % LEADERS)
+    leaders = known.groupBy("key", F.pmod(drawn, F.lit(MORE_LEADERS)).alias("slot")).agg(
+        F.min_by(F.struct("node", "part"), drawn).alias("leader")
+    )
+    met = known.join(leaders, "key").where(F.col("part") != F.col("leader.part"))
+    return met.select(
+        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
+    ).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -288,20 +384,17 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_pairs(
     pairs: DataFrame,
-    texts: Callable[[DataFrame], DataFrame],
+    texts: DataFrame,
     sets: Callable[[pa.Array], Iterator[np.ndarray]],
     hundredths: int,
 ) -> DataFrame:
     """The pairs ``(a, b)`` whose texts' sets have a Jaccard similarity of ``hundredths`` / 100.
 
-    ``texts`` takes the nodes in question and returns ``(node, text)``, where other
-    nodes and repeats may occur; ``sets`` gives each text's set as sorted distinct numbers.
+    ``texts`` has one row ``(node, text)`` for each node in question, and maybe others;
+    ``sets`` gives each text's set as sorted distinct numbers.
     """
-    nodes = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-    needed = texts(nodes).join(lookup_side(nodes), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    needed = stored(needed)
-    both = pairs.join(needed.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
-    both = both.join(needed.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
+    both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
+    both = both.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -325,37 +418,24 @@ def linked_components(
     postings: DataFrame,
     blocks: int,
     verify: Callable[[DataFrame], DataFrame],
-    possible: Column,
-    sketches: DataFrame | None = None,
-    hundredths: int = 0,
+    possible: Possible,
+    hundredths: int,
+    all_pairs_of: int | None = None,
 ) -> DataFrame:
     """``(node, component)`` of every node linked with another one.
 
-    ``postings`` are rows of :func:`posting_blocks` with ``blocks`` blocks.
-    ``verify`` takes distinct pairs ``(a, b)`` and returns the truly similar
-    ones. ``possible`` is a condition on ``a_size`` and ``b_size`` which every
-    similar pair meets. With ``sketches`` (node, sketch), no pair of nodes that share a key and have a
-    similarity of ``hundredths`` / 100 is missed; without, a node must be similar to one of those it is
-    compared with.
+    ``postings`` are rows of :func:`posting_blocks` and :func:`sketch_blocks` with ``blocks`` blocks;
+    sizes may be 0 where they aren't known. ``verify`` takes distinct pairs ``(a, b)`` and returns those
+    with a similarity of ``hundredths`` / 100. All such pairs that share a key and that
+    ``possible`` lets pass are linked; with ``all_pairs_of``, only those that share a key of at most so many nodes
+    are sure to be.
     """
-    shared = shared_postings(postings, blocks)
-    # Neighbours by size only serve where the second step is left out.
-    shared = stored(shared if sketches is None else shared.drop("near", "near_size"))
-
-    def compared(other: str, other_size: str) -> DataFrame:
-        swapped = F.col(other) > F.col("node")
-        return shared.where(F.col(other) != F.col("node")).select(
-            F.least(other, "node").alias("a"),
-            F.greatest(other, "node").alias("b"),
-            F.when(swapped, F.col("size")).otherwise(F.col(other_size)).alias("a_size"),
-            F.when(swapped, F.col(other_size)).otherwise(F.col("size")).alias("b_size"),
-        )
-
-    pairs = compared("leader", "leader_size")
-    if sketches is None:
-        pairs = pairs.union(compared("near", "near_size")).where(possible).select("a", "b").distinct()
-        return components(stored(verify(stored(pairs))))
-    pairs = without_impossible(pairs.where(possible).distinct(), sketches, hundredths)
-    links = stored(verify(stored(pairs)))
-    more = stored(pairs_between(shared, components(links), sketches, hundredths))
+    dealt = stored(shared_postings(postings, blocks))
+    shared = dealt.where("key is not null")
+    sketches = dealt.where("sketch is not null").select("node", "sketch")
+    low, high = F.least("size", "leader_size"), F.greatest("size", "leader_size")
+    pairs = shared.where((F.col("leader") != F.col("node")) & (100 * low >= hundredths * high))
+    pairs = pairs.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
+    links = stored(verify(stored(without_impossible(pairs.distinct(), sketches, possible))))
+    more = stored(pairs_between(shared, components(links), sketches, possible, all_pairs_of))
     return components(links.union(stored(verify(more))))

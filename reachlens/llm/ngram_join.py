@@ -26,7 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.llm.linking import block_count, linked_components, posting_blocks, similar_pairs, sketch
+from reachlens.llm.linking import (
+    block_count,
+    linked_components,
+    may_be_similar,
+    posting_blocks,
+    similar_pairs,
+    sketch,
+    sketch_blocks,
+)
 from reachlens.llm.storage import lookup_side, stored
 from reachlens.llm.wordscan import shingle_sets
 
@@ -43,26 +51,21 @@ def _node(ngrams: np.ndarray) -> int:
 
 
 def ngram_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without its text: ``node`` names the set of n-grams, ``n_shingles`` counts it, ``sketch`` outlines it.
+    """``docs`` without its text: ``node`` names the set of n-grams, ``n_shingles`` counts it.
 
     A document without words has ``node`` null and ``n_shingles`` 0.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, sketches = [], [], []
+            sizes, nodes = [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 nodes.append(_node(s) if len(s) else None)
-                sketches.append(sketch(s) if len(s) else None)
-            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns], ["doc_id", "node", "n_shingles", "sketch"]
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, node long, n_shingles long, sketch binary"
-    )
+            columns = [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, node long, n_shingles long")
 
 
 def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
@@ -110,7 +113,7 @@ def _postings(docs: DataFrame, words: int, similarity: float, blocks: int) -> Da
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, seen = frequencies.value, set()
         for batch in batches:
-            keys, nodes, sizes = [], [], []
+            keys, nodes, sizes, sketches = [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 node = _node(s)
                 # Copies of a text are one node; each task reports it once.
@@ -122,11 +125,13 @@ def _postings(docs: DataFrame, words: int, similarity: float, blocks: int) -> Da
                 keys.append(s[rarest[: n - int(np.ceil(similarity * n - 1e-9)) + 1]])
                 nodes.append(node)
                 sizes.append(n)
+                sketches.append(sketch(s))
             if keys:
                 each = [len(k) for k in keys]
                 yield posting_blocks(
                     np.concatenate(keys), np.repeat(nodes, each), np.repeat(sizes, each), blocks
                 )
+                yield sketch_blocks(np.array(nodes), np.array(sketches), blocks)
 
     return docs.select("text").mapInArrow(select, "block int, postings binary")
 
@@ -156,30 +161,29 @@ def near_duplicates(
     ``doc_id`` and ``text`` are read, so other columns can't clash.
     """
     hundredths = round(100 * similarity)
-
-    low, high = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    possible = 100 * low >= hundredths * high
     sets = stored(ngram_sets(docs, words))
     firsts = sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("first_id")
     )
     firsts = stored(firsts)
 
-    def texts(nodes: DataFrame) -> DataFrame:
+    def verify(pairs: DataFrame) -> DataFrame:
+        nodes = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
         # One document for each node is enough.
-        ids = firsts.join(nodes, "node").select(F.col("first_id").alias("doc_id")).distinct()
-        return _texts(docs.join(lookup_side(stored(ids)), "doc_id", "left_semi"), words)
+        ids = stored(firsts.join(nodes, "node").select(F.col("first_id").alias("doc_id")).distinct())
+        found = _texts(docs.join(lookup_side(ids), "doc_id", "left_semi"), words)
+        found = found.join(lookup_side(nodes), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+        return similar_pairs(pairs, stored(found), lambda t: shingle_sets(t, words), hundredths)
 
     blocks = block_count(docs)
     groups = linked_components(
         _postings(docs, words, similarity, blocks),
         blocks,
-        lambda pairs: similar_pairs(pairs, texts, lambda t: shingle_sets(t, words), hundredths),
-        possible,
-        firsts.select("node", "sketch"),
+        verify,
+        lambda x, y: may_be_similar(x, y, hundredths),
         hundredths,
     )
-    nodes = firsts.drop("sketch").join(groups, "node", "left")
+    nodes = firsts.join(groups, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     nodes = nodes.join(names, "component").select("node", "component_id")

@@ -419,3 +419,22 @@ def test_languages_of_odd_texts(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
     one = language_id.identify_languages(frame, labelled.where("lang = 'en'")).collect()
     assert {r.lang_pred for r in one if r.score} == {"en"} and len(one) == 6
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    """Pairs of made-up lines, each with single characters changed until they are hardly similar enough."""
+    rng = random.Random(8)
+    size = line_dedup.SHINGLE_CHARACTERS
+    lines = []
+    while len(lines) < 1200:
+        line = [rng.choice("abcdefghijklmnopqrstuvwxyz  ") for _ in range(rng.choice([30, 80, 200, 400]))]
+        copy = list(line)
+        for at in rng.sample(range(len(line)), max(1, len(line) // 28)):
+            copy[at] = "0"
+        a, b = ({"".join(t[i : i + size]) for i in range(len(t) - size + 1)} for t in (line, copy))
+        if line_dedup.SIMILARITY <= len(a & b) / len(a | b) < 0.76:
+            lines += ["".join(line), "".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.dedup_lines(docs).collect() if r.removed_lines}
+    assert removed <= set(range(1, len(lines), 2))
+    assert len(removed) >= 0.99 * len(lines) / 2
