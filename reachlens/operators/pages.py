@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reachlens.config import checkpoint
@@ -12,9 +14,11 @@ from reachlens.operators import text as tx
 from reachlens.operators.clustering import language_purity
 from reachlens.operators.keywords import PLACES, group_keywords
 
-BLOCK_PAGES = 500
+BLOCK_PAGES = 1000
 # Words multiplied at a time; with BLOCK_PAGES it bounds the dense slices of a task to 16 MB each.
-SLICE_WORDS = 4096
+SLICE_WORDS = 2048
+# Groups of blocks, each of which meets each: a page's best matches are shuffled once for every group.
+MOST_GROUPS = 32
 
 
 def page_overview(pages: DataFrame, posts: DataFrame, labels: DataFrame, n_keywords: int = 5) -> DataFrame:
@@ -52,25 +56,36 @@ def page_word_weights(posts: DataFrame) -> DataFrame:
     return weights.join(norms, "page_id").select("page_id", "word", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def _products(rows: pd.DataFrame, left: int, right: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pages of two blocks and the products of their vectors, summed over slices of the words."""
+def _packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for a block of pages: its page ids, and the page's position, word and weight of each entry by word."""
     rows = rows.sort_values("word")
-    word = np.unique(rows["word"], return_inverse=True)[1]
-    sides = []
-    for block in (left, right):
-        mine = (rows["block"] == block).to_numpy()
-        pages, page = np.unique(rows["page_id"][mine], return_inverse=True)
-        sides.append((pages, page, word[mine], rows["weight"].to_numpy()[mine]))
-    total = np.zeros((len(sides[0][0]), len(sides[1][0])))
-    for start in range(0, len(rows) and word[-1] + 1, SLICE_WORDS):
+    pages, page = np.unique(rows["page_id"], return_inverse=True)
+    columns = (pages, page.astype(np.int32), rows["word"].to_numpy(), rows["weight"].to_numpy())
+    return pd.DataFrame([(key[0], *(c.tobytes() for c in columns))], columns=["block", "pages", "page", "word", "weight"])
+
+
+def _unpacked(block: Row) -> tuple[np.ndarray, ...]:
+    kinds = {"pages": np.int64, "page": np.int32, "word": np.int64, "weight": np.float64}
+    return tuple(np.frombuffer(block[name], kind) for name, kind in kinds.items())
+
+
+def _products(left: Row, right: Row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pages of two blocks and the products of their vectors, summed over slices of the words that both have."""
+    (ours, *_), (theirs, *_) = sides = _unpacked(left), _unpacked(right)
+    shared = np.intersect1d(sides[0][2], sides[1][2])
+    total = np.zeros((len(ours), len(theirs)))
+    for start in range(0, len(shared), SLICE_WORDS):
+        words = shared[start : start + SLICE_WORDS]
         dense = []
-        for pages, page, number, weight in sides:
-            first, last = np.searchsorted(number, (start, start + SLICE_WORDS))
-            part = np.zeros((len(pages), SLICE_WORDS))
-            part[page[first:last], number[first:last] - start] = weight[first:last]
+        for pages, page, word, weight in sides:
+            first, last = np.searchsorted(word, words[0], "left"), np.searchsorted(word, words[-1], "right")
+            at = np.searchsorted(words, word[first:last])
+            known = words[at] == word[first:last]
+            part = np.zeros((len(pages), len(words)))
+            part[page[first:last][known], at[known]] = weight[first:last][known]
             dense.append(part)
         total += dense[0] @ dense[1].T
-    return sides[0][0], sides[1][0], total
+    return ours, theirs, total
 
 
 def _nearest(pages: np.ndarray, others: np.ndarray, products: np.ndarray, n: int) -> pd.DataFrame:
@@ -88,7 +103,8 @@ def similar_pages(posts: DataFrame, pages: DataFrame, n: int = 5, block_pages: i
 
     ``similarity`` is the cosine of the pages' TF-IDF weights, rounded, ties to the smaller id. Almost every two
     pages share a word, so each page is compared with all others: blocks of pages are multiplied as
-    matrices, and a task returns only the best ``n`` per page, never the pairs.
+    matrices, and a task returns only the best ``n`` per page, never the pairs. Tasks read the blocks they
+    compare from the checkpoint, so no weight is shuffled more than once, however many blocks there are.
     """
     weights = checkpoint(page_word_weights(posts))
     n_blocks = -(-weights.select("page_id").distinct().count() // block_pages) or 1
@@ -99,23 +115,33 @@ def similar_pages(posts: DataFrame, pages: DataFrame, n: int = 5, block_pages: i
         F.xxhash64("word").alias("word"),
         "weight",
     )
-    partner = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("partner")
-    rows = rows.select("*", partner).select(
-        "page_id", "block", "word", "weight",
-        F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right"),
-    )
-
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        left, right = key
-        ours, theirs, products = _products(group, left, right)
-        products = np.round(products, PLACES)
-        if left == right:
-            np.fill_diagonal(products, 0)
-            return _nearest(ours, theirs, products, n)
-        return pd.concat([_nearest(ours, theirs, products, n), _nearest(theirs, ours, products.T, n)])
-
-    found = rows.groupBy("left", "right").applyInPandas(
-        compare, "page_id bigint, similar_page_id bigint, similarity double"
+    dealt = rows.repartition(min(n_blocks, MOST_GROUPS), "block")
+    blocks = checkpoint(
+        dealt.groupBy("block").applyInPandas(_packed, "block int, pages binary, page binary, word binary, weight binary")
+    ).rdd
+
+    def compare(pairs: Iterator[tuple[Row, Row]]) -> Iterator[tuple]:
+        best = pd.DataFrame()
+        for left, right in pairs:
+            # Both orders of two blocks come up. Odd sums take one and even sums the other, so that all tasks have work.
+            if left.block != right.block and (left.block < right.block) == (left.block + right.block) % 2:
+                continue
+            ours, theirs, products = _products(left, right)
+            products = np.round(products, PLACES)
+            if left.block == right.block:
+                np.fill_diagonal(products, 0)
+                found = [_nearest(ours, theirs, products, n)]
+            else:
+                found = [_nearest(ours, theirs, products, n), _nearest(theirs, ours, products.T, n)]
+            best = pd.concat([best, *found])
+            best = best.sort_values(["page_id", "similarity", "similar_page_id"], ascending=[True, False, True])
+            best = best.groupby("page_id").head(n)
+        return zip(*(best[c].tolist() for c in best.columns))
+
+    found = posts.sparkSession.createDataFrame(
+        blocks.cartesian(blocks).mapPartitions(compare),
+        "page_id bigint, similar_page_id bigint, similarity double",
+        verifySchema=False,
     )
     order = Window.partitionBy("page_id").orderBy(F.col("similarity").desc(), F.col("similar_page_id").asc())
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)

@@ -32,3 +32,11 @@ def test_similar_pages_of_made_up_posts(spark):
     found = pages.similar_pages(spark.createDataFrame([*rows, rows[0]], POSTS), names).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2, None, 1.0), (2, 1, 1, "one", 1.0)]
     assert pages.similar_pages(spark.createDataFrame([], POSTS), names).count() == 0
+
+
+def test_more_blocks_shuffle_no_more_weights(spark):
+    d = data_dir("sf0.001")
+    posts, names = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("fb_posts", "fb_pages"))
+    plan = pages.similar_pages(posts, names, block_pages=2)._jdf.queryExecution().toString()
+    # A row of weights for every block that its page meets would be made by an explode.
+    assert "explode" not in plan and "Window" in plan
