@@ -18,6 +18,8 @@ from reachlens.sources.tables import read_table, write_table
 LABEL_DAY_CUTOFF = ft.CUTOFF
 SCORING_CUTOFF = dt.date(2018, 8, 1)
 MONTH_ENDS = tuple(dt.date(2018, month, 1) - dt.timedelta(days=1) for month in range(3, 9))
+# Forests keep a number per tree for every row of a task, so tables of more rows get more tasks.
+ROWS_PER_TASK = 50_000
 EXAMPLE_COLUMNS = [
     "influencer_id", "label", "num_interests", "num_languages", "first_interest",
     "days_since_last_post", "n_posts", "split",
@@ -28,10 +30,22 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "influencers"), read_table(spark, data_dir, "posting_history")
 
 
+def _checkpointed(rows: DataFrame, influencers: DataFrame) -> DataFrame:
+    """The checkpoint of a training table with a row per influencer, at most about :data:`ROWS_PER_TASK` in a partition.
+
+    A shuffle's own partitions are as few as the cluster has cores, and grow with the table.
+    """
+    n = -(-influencers.count() // ROWS_PER_TASK)
+    if n > rows.sparkSession.sparkContext.defaultParallelism:
+        # Trees sample by partition and row, so the order is fixed as well.
+        rows = rows.repartition(n, "influencer_id").sortWithinPartitions("influencer_id")
+    return config.checkpoint(rows)
+
+
 def examples(spark: SparkSession, data_dir: str, cutoff=LABEL_DAY_CUTOFF, horizon_days: int = 1) -> DataFrame:
     """The checkpointed training table: one row per influencer (age kept for extra features)."""
     influencers, history = _inputs(spark, data_dir)
-    return config.checkpoint(ft.training_examples(influencers, history, cutoff, horizon_days))
+    return _checkpointed(ft.training_examples(influencers, history, cutoff, horizon_days), influencers)
 
 
 def history_population(rows: DataFrame) -> DataFrame:
@@ -89,8 +103,8 @@ def label_examples(
 
     Of the posting history only the days of the label are read.
     """
-    history = read_table(spark, data_dir, "posting_history")
-    return config.checkpoint(ft.with_labels(_profiles(spark, data_dir), history, cutoff, horizon_days))
+    influencers, history = _inputs(spark, data_dir)
+    return _checkpointed(ft.with_labels(_profiles(spark, data_dir), history, cutoff, horizon_days), influencers)
 
 
 def interest_index(spark: SparkSession, data_dir: str) -> DataFrame:

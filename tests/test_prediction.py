@@ -242,3 +242,11 @@ def test_campaign_shortlist_saves_every_probability_and_ignores_later_posts(spar
     scored = pr.score(model, rows.where(F.col("date") == F.lit(dates[1]))).collect()
     assert {r.influencer_id: r.probability for r in scored} == saved
     assert plans.campaign_shortlist(spark, d, "2017-01-01").count() == 0
+
+
+def test_larger_training_tables_have_more_partitions(spark, monkeypatch):
+    d = data_dir("sf0.01")
+    n, cores = spark.read.parquet(f"{d}/influencers.parquet").count(), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(plans, "ROWS_PER_TASK", n // (3 * cores))
+    for rows in (plans.examples(spark, d), plans.label_examples(spark, d)):
+        assert rows.count() == n and rows.rdd.getNumPartitions() >= 3 * cores
