@@ -90,3 +90,12 @@ def test_tokens_without_empty_ones(spark):
     posts = spark.createDataFrame([(1, " A  b\t\n"), (2, "")], "post_id bigint, message string")
     found = {r.post_id: r.tokens for r in tx.tokenize(posts, drop_empty=True).collect()}
     assert found == {1: ["a", "b"], 2: []}
+
+
+def test_terms_are_counted_without_a_row_per_post(spark):
+    rows = [(1, ["a", "b", "a"]), (2, ["a", ""]), (3, [])]
+    counts = tx.token_document_counts(spark.createDataFrame(rows, "post_id bigint, tokens array<string>"))
+    assert sorted(map(tuple, counts.collect())) == [("", 1, 1), ("a", 3, 2), ("b", 1, 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("post_id" in line for line in groups)
