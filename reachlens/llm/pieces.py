@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-# Bytes of the words whose pieces, and of the pairs whose verdict, a worker keeps; beyond that it starts over.
+# Bytes of the words whose pieces, and of the pairs whose verdict, a task keeps; beyond that it starts over.
 KEPT_WORD_BYTES = 96 << 20
 KEPT_PAIR_BYTES = 64 << 20
 # What a dictionary needs for an entry besides its text and its ids.
@@ -171,10 +171,16 @@ class _Words(dict):
             self.bytes += size
         return ids
 
+    def forget(self) -> None:
+        """Frees the kept words and pairs; the model stays."""
+        self.clear()
+        self.bytes = 0
+        self.model._apart.clear()
+
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> tuple[str, _Words]:
-    """The text that goes before each document, and the words' ids; kept for a worker's next tasks."""
+    """The text that goes before each document, and the words' ids. The model is kept for a worker's next tasks."""
     pieces = PieceModel(model)
     return pieces.prefix, _Words(pieces)
 
@@ -209,8 +215,12 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         prefix, words = _encoder(shared.value)
-        for texts in batches:
-            yield _ids_of(texts, prefix, words)
+        try:
+            for texts in batches:
+                yield _ids_of(texts, prefix, words)
+        finally:
+            # Workers live on, and other jobs' tasks on the same executor need the memory.
+            words.forget()
 
     return docs.withColumn("token_ids", encode("text"))
 

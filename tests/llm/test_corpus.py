@@ -438,3 +438,15 @@ def test_pairs_at_the_threshold_are_found(spark):
     removed = {r.doc_id for r in line_dedup.dedup_lines(docs).collect() if r.removed_lines}
     assert removed <= set(range(1, len(lines), 2))
     assert len(removed) >= 0.99 * len(lines) / 2
+
+
+def test_workers_keep_no_words_after_encoding(spark):
+    model = queries.tokenizer_model()
+    docs = spark.range(400).selectExpr("concat('word', id, ' and ', id * 7) AS text").repartition(8)
+    assert pieces.encode_texts(docs, model).where("size(token_ids) = 0").count() == 0
+
+    def kept(_):
+        words = pieces._encoder(model)[1]
+        yield len(words) + len(words.model._apart)
+
+    assert spark.sparkContext.parallelize(range(16), 16).mapPartitions(kept).collect() == [0] * 16
