@@ -1,7 +1,8 @@
 """Removal of lines that occur again, exactly or nearly, anywhere in a corpus.
 
 Distinct lines get MinHash signatures. Lines that agree in one of a signature's bands are compared,
-first on four bits of each hash, then on their whole sets of character shingles. Similar ones are joined
+first by sketches (four bits of each hash; where many lines share a band, a bit for each shingle), then on
+their whole sets of character shingles. However many lines share a band, no pair is skipped. Similar ones are joined
 by distributed union-find, and one line of each component stays.
 
 Any two long lines of a language have many shingles of :data:`SHINGLE_CHARACTERS` in common, so bands of
@@ -23,7 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.llm.linking import block_count, linked_components, posting_blocks, similar_pairs, sketch_blocks
+from reachlens.llm.linking import (
+    block_count,
+    linked_components,
+    posting_blocks,
+    similar_pairs,
+    sketch,
+    sketch_blocks,
+)
 from reachlens.llm.storage import lookup_side, stored
 from reachlens.llm.wordscan import line_shingles, mix64, sorted_unique
 
@@ -38,8 +46,6 @@ LONG_BANDS, LONG_ROWS = 24, 2
 # Of the 48 hashes, lines at the threshold have 35 or more (short) and 22 or more (long) in common on
 # average, four bits of each compared, and unrelated ones of one band about 6. These are 3 or more deviations lower.
 SHORT_AGREEING, LONG_AGREEING = 22, 12
-# Nodes of a band that are all compared with each other. Larger ones hold a common passage or a large group.
-ALL_PAIRS_OF = 32
 
 _HASHES = LONG_BANDS * LONG_ROWS
 _MULTIPLIERS = (mix64(np.arange(1, _HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -185,6 +191,17 @@ def _line_sets(size: int):
     return sets
 
 
+def _sketches(size: int):
+    """Lines ``(node, text)`` as ``(node, sketch)``, with the sketch of their whole set of shingles."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sketch(s).tobytes() for s in _line_sets(size)(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "sketch"])
+
+    return make
+
+
 def repeated_lines(
     docs: DataFrame, size: int = SHINGLE_CHARACTERS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -196,14 +213,19 @@ def repeated_lines(
     hundredths = round(100 * similarity)
     blocks = block_count(docs)
 
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        lines = _line_texts(docs).join(lookup_side(nodes), "node", "left_semi")
+        return lines.groupBy("node").agg(F.first("text").alias("text"))
+
     def verify(pairs: DataFrame) -> DataFrame:
         nodes = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-        lines = _line_texts(docs).join(lookup_side(nodes), "node", "left_semi")
-        lines = stored(lines.groupBy("node").agg(F.first("text").alias("text")))
-        return similar_pairs(pairs, lines, _line_sets(size), hundredths)
+        return similar_pairs(pairs, stored(texts_of(nodes)), _line_sets(size), hundredths)
+
+    def precise(nodes: DataFrame) -> DataFrame:
+        return stored(texts_of(nodes).mapInArrow(_sketches(size), "node long, sketch binary"))
 
     groups = linked_components(
-        _postings(docs, size, blocks), blocks, verify, _may_be_similar, hundredths, ALL_PAIRS_OF
+        _postings(docs, size, blocks), blocks, verify, _may_be_similar, hundredths, precise
     )
     places = stored(_places(docs))
     place = F.struct("doc_id", "row_key", "line")

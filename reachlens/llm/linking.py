@@ -9,6 +9,7 @@ near copies never becomes all of its pairs:
    group, so the links found join nearly all of it;
 2. the nodes that share a key, but not yet a component, are compared by fixed-size sketches of their
    sets, block by block. Only pairs that can be similar leave the task, to be compared on their whole sets.
+   Keys of many nodes can have more precise sketches, made for their nodes only.
 
 Common keys are cut into blocks, and a task works on one pair of blocks.
 """
@@ -29,8 +30,8 @@ from reachlens.llm.wordscan import mix64
 BLOCK_BYTES = 16 << 20
 BLOCK_ROWS = 4096
 LEADERS = 64
-# Of a key with more nodes, each is compared with this many others where not all pairs are asked for.
-MORE_LEADERS = 4
+# Nodes of a key from which on more precise sketches are worth their making.
+CROWDED = 32
 PAIRS_PER_BATCH = 1 << 18
 # Bits of a sketch, and pairs of sketches compared at once.
 SKETCH_BITS = 1024
@@ -276,30 +277,10 @@ def without_impossible(pairs: DataFrame, sketches: DataFrame, possible: Possible
     return pairs.select("a", "b", "x", "y").mapInArrow(keep, "a long, b long")
 
 
-def pairs_between(
-    shared: DataFrame, labels: DataFrame, sketches: DataFrame, possible: Possible, all_pairs_of: int | None = None
-) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that share a key but not a component and can be similar.
-
-    ``sketches`` are (node, sketch) of all nodes. In keys of more than ``all_pairs_of`` nodes, each node is
-    paired with :data:`MORE_LEADERS` of them only, so pairs don't grow with the square of a key's nodes.
-    """
-    known = shared.select("key", "node").join(
-        labels.withColumnRenamed("component", "part"), "node", "left"
-    )
-    known = stored(known.withColumn("part", F.coalesce("part", "node")))
-    mixed = known.groupBy("key").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")
-    )
-    mixed = mixed.where("low < high")
-    large = None
-    if all_pairs_of is not None:
-        large = _pairs_with_leaders(known.join(mixed.where(F.col("n") > all_pairs_of).select("key"), "key"))
-        mixed = mixed.where(F.col("n") <= all_pairs_of)
-    mixed = mixed.select(
-        "key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")
-    )
-    rows = known.join(mixed, "key").join(sketches, "node")
+def _pairs_within(known: DataFrame, keys: DataFrame, sketches: DataFrame, possible: Possible) -> DataFrame:
+    """Pairs ``(a, b)`` of the nodes that share one of ``keys`` (key, n) but no component, and can be similar."""
+    keys = keys.select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    rows = known.join(keys, "key").join(sketches, "node")
     rows = rows.withColumn("block", F.expr("int(pmod(xxhash64(node), blocks))"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     rows = rows.select(
@@ -329,23 +310,40 @@ def pairs_between(
         if held is not None:
             yield from _possible_pairs(held, possible)
 
-    pairs = dealt.mapInArrow(compare, "a long, b long")
-    if large is not None:
-        pairs = pairs.union(without_impossible(large, sketches, possible))
-    return pairs.distinct()
+    return dealt.mapInArrow(compare, "a long, b long")
 
 
-def _pairs_with_leaders(known: DataFrame) -> DataFrame:
-    """Distinct pairs of each node (key, node, part) with its key's leaders from other components."""
-    # Keys choose differently, so a node meets other leaders in each.
-    drawn = F.xxhash64("node", F.col("key") % LEADERS)
-    leaders = known.groupBy("key", F.pmod(drawn, F.lit(MORE_LEADERS)).alias("slot")).agg(
-        F.min_by(F.struct("node", "part"), drawn).alias("leader")
+def pairs_between(
+    shared: DataFrame,
+    labels: DataFrame,
+    sketches: DataFrame,
+    possible: Possible,
+    hundredths: int,
+    precise: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that share a key but not a component and can be similar.
+
+    ``sketches`` are (node, sketch) of all nodes. ``precise`` makes those of :func:`sketch` for a table of
+    nodes; keys of more than :data:`CROWDED` nodes are compared by these, since pairs grow with the square of
+    a key's nodes and rough sketches would let too many pass.
+    """
+    known = shared.select("key", "node").join(
+        labels.withColumnRenamed("component", "part"), "node", "left"
     )
-    met = known.join(leaders, "key").where(F.col("part") != F.col("leader.part"))
-    return met.select(
-        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
-    ).distinct()
+    known = stored(known.withColumn("part", F.coalesce("part", "node")))
+    mixed = known.groupBy("key").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")
+    )
+    mixed = mixed.where("low < high").select("key", "n")
+    if precise is None:
+        return _pairs_within(known, mixed, sketches, possible).distinct()
+    pairs = _pairs_within(known, mixed.where(F.col("n") <= CROWDED), sketches, possible)
+    crowded = mixed.where(F.col("n") > CROWDED)
+    nodes = stored(known.join(crowded, "key").select("node").distinct())
+    if not nodes.isEmpty():
+        among = _pairs_within(known, crowded, precise(nodes), lambda x, y: may_be_similar(x, y, hundredths))
+        pairs = pairs.union(among)
+    return pairs.distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -420,15 +418,14 @@ def linked_components(
     verify: Callable[[DataFrame], DataFrame],
     possible: Possible,
     hundredths: int,
-    all_pairs_of: int | None = None,
+    precise: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``(node, component)`` of every node linked with another one.
 
     ``postings`` are rows of :func:`posting_blocks` and :func:`sketch_blocks` with ``blocks`` blocks;
     sizes may be 0 where they aren't known. ``verify`` takes distinct pairs ``(a, b)`` and returns those
     with a similarity of ``hundredths`` / 100. All such pairs that share a key and that
-    ``possible`` lets pass are linked; with ``all_pairs_of``, only those that share a key of at most so many nodes
-    are sure to be.
+    ``possible`` lets pass are linked. ``precise`` is as in :func:`pairs_between`.
     """
     dealt = stored(shared_postings(postings, blocks))
     shared = dealt.where("key is not null")
@@ -437,5 +434,5 @@ def linked_components(
     pairs = shared.where((F.col("leader") != F.col("node")) & (100 * low >= hundredths * high))
     pairs = pairs.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
     links = stored(verify(stored(without_impossible(pairs.distinct(), sketches, possible))))
-    more = stored(pairs_between(shared, components(links), sketches, possible, all_pairs_of))
+    more = stored(pairs_between(shared, components(links), sketches, possible, hundredths, precise))
     return components(links.union(stored(verify(more))))

@@ -440,6 +440,22 @@ def test_pairs_at_the_threshold_are_found(spark):
     assert len(removed) >= 0.99 * len(lines) / 2
 
 
+def test_similar_lines_are_found_among_many_with_a_common_passage(spark):
+    """Made-up lines that all hold one long passage; each is similar to one other line only."""
+    rng = random.Random(5)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+
+    common, lines = letters(120), []
+    for _ in range(300):
+        shared = letters(12)
+        lines += [letters(24) + common + shared, letters(24) + common + shared]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.dedup_lines(docs).collect() if r.removed_lines}
+    assert removed == set(range(1, len(lines), 2))
+
+
 def test_workers_keep_no_words_after_encoding(spark):
     model = queries.tokenizer_model()
     docs = spark.range(400).selectExpr("concat('word', id, ' and ', id * 7) AS text").repartition(8)
