@@ -8,13 +8,14 @@ BPE models a segmentation is what the merges would leave, which holds exactly
 if no merge crosses any of its borders; so there a piece may follow another only
 if merging the two alone keeps them apart, and one segmentation is left.
 
-Pieces hold a space only at their start, so a text is cut before its
-words, and the result of frequent words is kept.
+Pieces hold a space only at their start, and most models keep letters and other characters apart. So a
+text is cut into words and the marks between them, and the result of frequent ones is kept.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -76,12 +77,31 @@ class PieceModel:
         if not self.characters.issuperset("".join(self.ids)):
             raise ValueError("every character of a piece must be a piece as well")
         self.texts = {i: text for text, i in self.ids.items()}
+        self.units = re.compile(self._units())
+        self._halves: dict[int, tuple[int, ...]] = {}
         self._apart = _Apart(self)
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces that merging leaves, best pair first and leftmost among equals."""
+    def _units(self) -> str:
+        """A pattern of what a text can be cut into: no piece reaches over a border between two matches.
+
+        Marks are the ASCII characters that aren't letters, and all that share a piece with one.
+        """
+        marks: set[str] = set()
+        # A run of unknown characters is one piece, whatever they are, unless they become bytes.
+        if self.bytes:
+            marks = {c for c in map(chr, range(128)) if not c.isalpha() and c != " "}
+            pieces = [set(text) - {SPACE} for text in self.ids if len(text) > 1]
+            while joined := [p for p in pieces if not marks.isdisjoint(p) and not marks.issuperset(p)]:
+                marks.update(*joined)
+        space = f" {SPACE}"
+        listed = re.escape("".join(sorted(marks)))
+        words = f"[{space}]*[^{space}{listed}]+|[{space}]+"
+        return f"[{space}]*[{listed}]+|{words}" if marks else words
+
+    def merged(self, text: str, left: int = 1) -> list[str]:
+        """The pieces that merging leaves, best pair first and leftmost among equals; it stops at ``left`` pieces."""
         parts = list(text)
-        while True:
+        while len(parts) > left:
             pairs = [
                 (-self.scores[i], k)
                 for k in range(len(parts) - 1)
@@ -91,9 +111,53 @@ class PieceModel:
                 return parts
             k = min(pairs)[1]
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        return parts
+
+    def halves(self, piece: int) -> tuple[int, ...]:
+        """The two pieces that the last merge of a piece joins; none for a character.
+
+        A piece that was added by hand may have merges of another order; it has itself alone.
+        """
+        found = self._halves.get(piece)
+        if found is None:
+            text = self.texts[piece]
+            found = tuple(self.ids[part] for part in self.merged(text, 2)) if len(text) > 1 else ()
+            earlier = (len(self.texts[i]) == 1 or self.scores[i] > self.scores[piece] for i in found)
+            if len(found) > 2 or not all(earlier):
+                found = (piece,)
+            self._halves[piece] = found
+        return found
+
+    def apart(self, a: int, b: int) -> bool:
+        """Whether merging the texts of two pieces leaves just these two.
+
+        Their merges are undone, last one first. At no time may a merge across the border have been the best.
+        """
+        scores, before, limit, ties = self.scores, (a, b), -np.inf, False
+        while True:
+            joined = self.ids.get(self.texts[a] + self.texts[b])
+            if joined is not None and (scores[joined] > limit or (ties and scores[joined] == limit)):
+                return False
+            x, y = self.halves(a), self.halves(b)
+            if not x and not y:
+                return True
+            # Among equals the leftmost goes first, so that of the right piece is the last.
+            ties = not x or (bool(y) and scores[b] <= scores[a])
+            undone, parts = (b, y) if ties else (a, x)
+            limit = scores[undone]
+            if len(parts) == 1:
+                texts = [self.texts[i] for i in before]
+                return self.merged("".join(texts)) == texts
+            if ties:
+                b = parts[0]
+            else:
+                a = parts[1]
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``, whose characters must all be known."""
+        whole = self.ids.get(text) if self.bpe else None
+        if whole is not None:
+            return [whole]
         n = len(text)
         last = [-1] * (n + 1)
         start_of = [0] * (n + 1)
@@ -104,7 +168,8 @@ class PieceModel:
                 if last[end] < 0:
                     start = end - length
                     if start == 0 or apart[last[start], piece]:
-                        last[end], start_of[end] = piece, start
+                        last[end] = piece
+                        start_of[end] = start
         else:
             best = [0.0] + [-np.inf] * n
             for end, (piece, length, score) in self.automaton.iter(text):
@@ -148,8 +213,7 @@ class _Apart(dict):
     def __missing__(self, pair: tuple[int, int]) -> bool:
         if len(self) * ENTRY_BYTES >= KEPT_PAIR_BYTES:
             self.clear()
-        texts = [self.model.texts[i] for i in pair]
-        self[pair] = result = self.model.merged("".join(texts)) == texts
+        self[pair] = result = self.model.apart(*pair)
         return result
 
 
@@ -161,7 +225,7 @@ class _Words(dict):
         self.bytes = 0
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.model.encode(word.replace(" ", SPACE)), dtype=np.int32).tobytes()
+        ids = array("i", self.model.encode(word.replace(" ", SPACE))).tobytes()
         size = ENTRY_BYTES + 2 * len(word) + len(ids)
         if self.bytes + size > KEPT_WORD_BYTES:
             self.clear()
@@ -185,15 +249,13 @@ def _encoder(model: bytes) -> tuple[str, _Words]:
     return pieces.prefix, _Words(pieces)
 
 
-_WORD = re.compile(r"[ ▁]*[^ ▁]+|[ ▁]+")
-
-
 def _ids_of(texts: pa.Array, prefix: str, words: _Words) -> pa.Array:
     """The token ids of each text, one text at a time."""
     parts, lengths = [], []
+    cut = words.model.units.findall
     for text in texts:
         text = text.as_py()
-        ids = b"".join([words[w] for w in _WORD.findall(prefix + text)]) if text else b""
+        ids = b"".join([words[w] for w in cut(prefix + text)]) if text else b""
         parts.append(ids)
         lengths.append(None if text is None else len(ids) // 4)
     ends = np.cumsum([n or 0 for n in lengths]).tolist()
@@ -240,20 +302,29 @@ def piece_bytes(model: bytes) -> tuple[list[bytes], int]:
     return surface, int(proto.normalizer_spec.add_dummy_prefix)
 
 
+def _texts_of(lists: pa.ListArray, surface: pa.Array, skip: int) -> pa.Array:
+    """The text of each list of piece ids, without its first ``skip`` bytes."""
+    offsets = lists.offsets.to_numpy()
+    pieces = surface.take(lists.values.slice(offsets[0], offsets[-1] - offsets[0]))
+    # The pieces lie one after the other, so a text is a part of their bytes.
+    ends = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, 8 * pieces.offset)
+    data = memoryview(pieces.buffers()[2] or b"")
+    borders = ends[offsets - offsets[0]].tolist()
+    texts = [
+        str(data[min(start + skip, end) : end], "utf-8", "replace") if valid else None
+        for start, end, valid in zip(borders, borders[1:], lists.is_valid().to_pylist())
+    ]
+    return pa.array(texts, pa.string())
+
+
 def decode_tokens(token_ids: Column, model: bytes) -> Column:
     """The text of an array of piece ids; null for a null array."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         surface, skip = piece_bytes(model)
+        known = pa.array(surface, pa.large_binary())
         for lists in batches:
-            texts = []
-            for ids in lists:
-                if ids.is_valid:
-                    parts = [surface[i] for i in ids.values.to_numpy().tolist()]
-                    texts.append(b"".join(parts)[skip:].decode("utf-8", "replace"))
-                else:
-                    texts.append(None)
-            yield pa.array(texts, pa.string())
+            yield _texts_of(lists, known, skip)
 
     return decode(token_ids)

@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -466,3 +467,22 @@ def test_workers_keep_no_words_after_encoding(spark):
         yield len(words) + len(words.model._apart)
 
     assert spark.sparkContext.parallelize(range(16), 16).mapPartitions(kept).collect() == [0] * 16
+
+
+def test_words_are_encoded_once_whatever_marks_follow():
+    model = queries.tokenizer_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    prefix, words = pieces._encoder(model)
+    texts = [f"old {a}houses{b}\n{b}².{a}7 ▁{b} été" for a in "(\"_'" for b in ",.;!?_)~"]
+    assert pieces._ids_of(pa.array(texts), prefix, words).to_pylist() == library.encode(texts)
+    assert sum("houses" in word for word in words) <= 2
+    words.forget()
+
+
+def test_pieces_stay_apart_as_merging_leaves_them():
+    model = pieces.PieceModel(queries.tokenizer_model())
+    rng = random.Random(8)
+    for _ in range(2000):
+        pair = rng.choices(sorted(model.texts), k=2)
+        texts = [model.texts[i] for i in pair]
+        assert model.apart(*pair) == (model.merged("".join(texts)) == texts)
