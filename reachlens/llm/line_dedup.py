@@ -47,6 +47,9 @@ LONG_BANDS, LONG_ROWS = 24, 2
 # average, four bits of each compared, and unrelated ones of one band about 6. These are 3 or more deviations lower.
 SHORT_AGREEING, LONG_AGREEING = 22, 12
 
+# Postings that a task holds before it passes them on.
+POSTINGS_AT_ONCE = 1 << 18
+
 _HASHES = LONG_BANDS * LONG_ROWS
 _MULTIPLIERS = (mix64(np.arange(1, _HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PASSAGE_STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -116,11 +119,20 @@ def _signed(part: dict, fresh: np.ndarray, size: int) -> Iterator[tuple[np.ndarr
 def _postings(docs: DataFrame, size: int, blocks: int) -> DataFrame:
     """Blocks of postings: each distinct line with its signature's bands."""
 
+    def packed(keys: list, nodes: list, named: list, outlines: list) -> Iterator[pa.RecordBatch]:
+        if sum(map(len, keys)):
+            joined = np.concatenate(nodes)
+            yield posting_blocks(np.concatenate(keys), joined, np.zeros(len(joined), np.int64), blocks)
+            yield sketch_blocks(np.concatenate(named), np.concatenate(outlines), blocks)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             keys, nodes, named, outlines = [], [], [], []
             for part in line_shingles(batch.column("text"), size):
+                if sum(map(len, keys)) >= POSTINGS_AT_ONCE:
+                    yield from packed(keys, nodes, named, outlines)
+                    keys, nodes, named, outlines = [], [], [], []
                 fresh = []
                 for i, node in enumerate(part["node"].tolist()):
                     if node not in seen:
@@ -134,10 +146,7 @@ def _postings(docs: DataFrame, size: int, blocks: int) -> DataFrame:
                     both[lines, kind] = outline
                 named.append(node[fresh])
                 outlines.append(both[fresh].reshape(len(fresh), _HASHES // 8))
-            if sum(map(len, keys)):
-                nodes = np.concatenate(nodes)
-                yield posting_blocks(np.concatenate(keys), nodes, np.zeros(len(nodes), np.int64), blocks)
-                yield sketch_blocks(np.concatenate(named), np.concatenate(outlines), blocks)
+            yield from packed(keys, nodes, named, outlines)
 
     return docs.select("text").mapInArrow(sign, "block int, postings binary")
 

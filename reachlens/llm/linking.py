@@ -27,7 +27,7 @@ from reachlens.llm.storage import stored
 from reachlens.llm.wordscan import mix64
 
 # Text bytes whose keys make one block: some hundred thousand postings of 14 bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 4096
 LEADERS = 64
 # Nodes of a key from which on more precise sketches are worth their making.
@@ -101,8 +101,8 @@ def _distinct_sketches(parts: list[pa.Scalar]) -> Iterator[pa.RecordBatch]:
     words = [np.frombuffer(part.as_buffer(), np.uint64) for part in parts]
     rows = np.concatenate([w[1:].reshape(-1, int(w[0])) for w in words])
     rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
-    for i in range(0, len(rows), PAIRS_PER_BATCH):
-        part = rows[i : i + PAIRS_PER_BATCH]
+    for i in range(0, len(rows), SKETCH_PAIRS):
+        part = rows[i : i + SKETCH_PAIRS]
         none = pa.nulls(len(part), pa.int64())
         sketches = np.ascontiguousarray(part[:, 1:])
         offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * sketches.shape[1] * 8)

@@ -486,3 +486,12 @@ def test_pieces_stay_apart_as_merging_leaves_them():
         pair = rng.choices(sorted(model.texts), k=2)
         texts = [model.texts[i] for i in pair]
         assert model.apart(*pair) == (model.merged("".join(texts)) == texts)
+
+
+def test_line_signatures_leave_a_task_in_small_parts(spark):
+    docs = spark.range(0, 1200, 1, 1).selectExpr(
+        "concat_ws('\\n', transform(sequence(1, 40), i -> sha2(concat(id, '-', i), 256))) AS text"
+    )
+    parts = line_dedup._postings(docs, 5, 1).where("block = 0").selectExpr("length(postings) / 14 AS n").collect()
+    assert sum(r.n for r in parts) > 1_000_000
+    assert max(r.n for r in parts) < 2 * line_dedup.POSTINGS_AT_ONCE
